@@ -106,6 +106,11 @@ def start_memory(
     def apply(batch: DataFrame, batch_id: int) -> None:
         merge_by_key(batch, table_path, ["conv_id"], "conv_id", CONV_BUCKETS)
 
-    writer = memory_updates(stream, k).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = (
+        memory_updates(stream, k)
+        .writeStream.outputMode("update")
+        .foreachBatch(apply)
+        .option("checkpointLocation", checkpoint)
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

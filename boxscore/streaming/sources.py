@@ -12,9 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from boxscore.sources.schemas import SCHEMAS
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` found at ``path`` under its fixed schema."""
+    """Stream the Parquet files of ``table`` at ``path`` under its fixed schema.
+
+    ``path`` is a folder that receives the table's delivery files, or a
+    single file; a single file is streamed from its folder with a file-name
+    filter, since the file source watches folders.
+    """
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder)
