@@ -10,6 +10,8 @@ position string with every other one.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -215,88 +217,140 @@ def _similarity_inputs(current: DataFrame, bios: DataFrame):
     return targets, cands
 
 
-def _band_bounds(band: Column, width: Column, radius: int) -> tuple[Column, Column]:
-    return (band - radius) * width, (band + radius + 1) * width
+# Coordinates of the search grid: the first three score terms, scaled so that
+# the squared grid distance never exceeds the score.
+GRID_AXES = [("pts", 1.0), ("trb", 1.5), ("ast", 1.5)]
 
 
 def similar_players_exact(
     current: DataFrame,
     bios: DataFrame,
     k: int = 5,
-    radii: tuple[int, ...] = (1, 4, 16),
-    band_rows: int = 256,
+    cell_rows: float = 64.0,
+    coarse_factor: int = 4,
+    max_cells: int = 343,
     exact: bool = True,
 ) -> DataFrame:
-    """Exact ``k`` nearest candidates of every player, unrounded.
+    """The ``k`` nearest candidates of every player, with unrounded scores.
 
     Columns: target, rank, player, similarity_score, ppg, rpg, apg.
 
     The score is ``dpts^2 + 1.5 dtrb^2 + 1.5 dast^2 + 2 dstl^2 + 2 dblk^2 +
-    0.5 (100 dts_pct)^2 + 3 dper^2``, so it is never smaller than ``dpts^2``.
-    Candidates are cut into bands of career points of a width chosen from the
-    data (about ``band_rows`` players per band around the mean).  A target
-    first compares only with candidates in its own and ``radius`` neighbouring
-    bands; every candidate outside them is at least ``margin`` points away,
-    so when the target already has ``k`` candidates scoring below
-    ``margin^2`` its top ``k`` is final.  Unresolved targets retry with wider
-    radii and finally with their whole cohort, so the result is exact while
-    most targets only ever see a few bands of candidates.
-
-    With ``exact=False`` a target is settled as soon as its bands hold ``k``
-    candidates, skipping the margin test: recall drops slightly for targets
-    near a band edge, in exchange for fewer retries.
+    0.5 (100 dts_pct)^2 + 3 dper^2``, so it is never below the squared
+    distance in the space ``u = (pts, sqrt(1.5) trb, sqrt(1.5) ast)``.
+    Candidates sit on two grids of cubes in that space -- a fine one of side
+    ``w`` (chosen from the data so that a cube holds about ``cell_rows``
+    players where they are dense) and a coarse one of side
+    ``coarse_factor * w`` -- keyed together with their position key, so
+    every step is an equi-join on (key, cube):
+
+    1. *Bound.*  A target scores the candidates of its own and the 26
+       neighbouring fine cubes.  If it finds ``k``, the ``k``-th score ``d``
+       bounds the true ``k``-th score from above.
+    2. *Search.*  Every candidate that can beat ``d`` lies within
+       ``sqrt(d)`` of the target on each axis: in the cubes at most
+       ``m = ceil(sqrt(d) / side)`` steps away.  When ``m`` is 1 on the fine
+       grid the bound step already scored that block and its top ``k`` is
+       final; otherwise the target is expanded over the block (fine grid if
+       it has at most ``max_cells`` cubes, else coarse) and scores it.
+    3. *Rest.*  Targets without a bound, or whose block is too large on both
+       grids, score their whole cohort.
+
+    Every path is exact.  With ``exact=False`` the bound step's top ``k`` is
+    kept as the answer for every target it found ``k`` candidates for.
+
+    The target and candidate tables (one row per player and position key)
+    and the bound step's top ``k`` are checkpointed into the session's
+    checkpoint folder: later steps read them several times, and the lineage
+    back to the season lines is cut so a lost executor recomputes only from
+    there.  These checkpoints run when the function is called.
     """
     targets, cands = _similarity_inputs(current, bios)
-    stats = cands.agg(
-        (F.stddev_pop("pts") * F.lit(float(band_rows)) / F.greatest(F.count("*"), F.lit(1))).alias("w")
+    players = cands.select("player", "pts").distinct()
+    spread = players.agg(
+        (
+            F.greatest(F.stddev_pop("pts"), F.lit(1e-6))
+            * F.pow(F.lit(float(cell_rows)) / F.greatest(F.count("*"), F.lit(1)), F.lit(1.0 / 3.0))
+        ).alias("w")
     )
-    width = F.greatest(F.coalesce(stats.scalar(), F.lit(1.0)), F.lit(1e-6))
-
-    t = targets.filter(_complete()).select(
-        F.col("player").alias("target"),
-        "_filtered",
-        "_key",
-        *[F.col(f).alias(f"t_{f}") for f in SIMILARITY_WEIGHTS],
-    )
-    t = t.withColumn("_w", width).withColumn("_band", F.floor(F.col("t_pts") / F.col("_w")))
-    c = cands.select(
-        "_filtered",
-        "_key",
-        F.col("player"),
-        *[F.col(f).alias(f"c_{f}") for f in SIMILARITY_WEIGHTS],
-    ).withColumn("_cband", F.floor(F.col("c_pts") / width))
-
+    fine = F.coalesce(spread.scalar(), F.lit(1.0))
+    sides = {0: fine, 1: fine * F.lit(float(coarse_factor))}
+    axes = range(len(GRID_AXES))
+
+    def grid(df: DataFrame, prefix: str) -> DataFrame:
+        for level, side in sides.items():
+            for i, (feat, weight) in enumerate(GRID_AXES):
+                u = F.col(f"{prefix}{feat}") * F.lit(math.sqrt(weight))
+                df = df.withColumn(f"_c{level}{i}", F.floor(u / side))
+        return df
+
+    feats = list(SIMILARITY_WEIGHTS)
+    t = grid(
+        targets.filter(_complete()).select(
+            F.col("player").alias("target"), "_filtered", "_key", *[F.col(f).alias(f"t_{f}") for f in feats]
+        ),
+        "t_",
+    ).withColumns({"_side0": sides[0], "_side1": sides[1]}).checkpoint()
+    c = grid(
+        cands.select("_filtered", "_key", "player", *[F.col(f).alias(f"c_{f}") for f in feats]), "c_"
+    ).checkpoint()
     rank_order = W.partitionBy("target").orderBy("similarity_score", "player")
-    per_target = W.partitionBy("target")
+    cols = ["target", "rank", "player", "similarity_score", "c_pts", "c_trb", "c_ast"]
 
     def top_k(pairs: DataFrame) -> DataFrame:
         scored = pairs.filter(F.col("player") != F.col("target")).withColumn(
             "similarity_score", _score("c_", "t_")
         )
-        ranked = scored.withColumn("rank", F.row_number().over(rank_order)).filter(F.col("rank") <= k)
-        return ranked.withColumns(
-            {"_found": F.count("*").over(per_target), "_kth": F.max("similarity_score").over(per_target)}
+        return scored.withColumn("rank", F.row_number().over(rank_order)).filter(F.col("rank") <= k)
+
+    def probe(df: DataFrame, level: int, reach: Column) -> DataFrame:
+        """Top k of each target over the cubes of ``level`` within ``reach`` steps."""
+        keep = ["target", "_filtered", "_key", *[f"t_{f}" for f in feats]]
+        cells = [f"_c{level}{i}" for i in axes]
+        df = df.select(*keep, *cells, reach.alias("_reach"))
+        for cell in cells:
+            df = df.withColumn(cell, F.explode(F.sequence(F.col(cell) - F.col("_reach"), F.col(cell) + F.col("_reach"))))
+        side = c.select("_filtered", "_key", "player", *[f"c_{f}" for f in feats], *cells)
+        return top_k(df.drop("_reach").join(side, ["_filtered", "_key", *cells]))
+
+    def bounds(found: DataFrame) -> DataFrame:
+        return (
+            found.groupBy("target")
+            .agg(F.count("*").alias("_found"), F.max("similarity_score").alias("_bound"))
+            .filter(F.col("_found") >= k)
         )
 
-    results = []
-    pending = t
-    for radius in radii:
-        probe = pending.withColumn(
-            "_cband", F.explode(F.sequence(F.col("_band") - radius, F.col("_band") + radius))
+    # 1. Bound from the fine cubes around each target.
+    first0 = probe(t, 0, F.lit(1)).checkpoint()
+    bound = bounds(first0)
+    unbounded = t.join(bound.select("target"), "target", "left_anti")
+    first = first0.join(bound.select("target"), "target", "left_semi").select(*cols)
+    if not exact:
+        settled = first.select(*cols)
+        rest = unbounded
+    else:
+        # 2. Search the block that must hold every candidate beating the bound.
+        tb = t.join(bound, "target")
+        root = F.sqrt(F.col("_bound"))
+        reach0 = F.ceil(root / F.col("_side0")).cast("int")
+        reach1 = F.ceil(root / F.col("_side1")).cast("int")
+        tb = tb.withColumns({"_m0": reach0, "_m1": reach1})
+        fits0 = F.pow(2 * F.col("_m0") + 1, F.lit(3.0)) <= F.lit(float(max_cells))
+        fits1 = F.pow(2 * F.col("_m1") + 1, F.lit(3.0)) <= F.lit(float(max_cells))
+        done = tb.filter(F.col("_m0") <= 1).select("target")
+        todo = tb.filter(F.col("_m0") > 1)
+        on_fine = todo.filter(fits0)
+        on_coarse = todo.filter(~fits0 & fits1)
+        rest = unbounded.unionByName(todo.filter(~fits0 & ~fits1).select(*t.columns))
+        settled = (
+            first.join(done, "target", "left_semi").select(*cols)
+            .unionByName(probe(on_fine, 0, F.col("_m0")).select(*cols))
+            .unionByName(probe(on_coarse, 1, F.col("_m1")).select(*cols))
         )
-        found = top_k(probe.join(c, ["_filtered", "_key", "_cband"]))
-        lo, hi = _band_bounds(F.col("_band"), F.col("_w"), radius)
-        margin = F.least(F.col("t_pts") - lo, hi - F.col("t_pts"))
-        done = (F.col("_found") >= k) & ((F.col("_kth") < margin * margin) | F.lit(not exact))
-        results.append(found.filter(done))
-        settled = found.filter(done).select("target").distinct()
-        pending = pending.join(settled, "target", "left_anti")
-    results.append(top_k(pending.join(c, ["_filtered", "_key"])))
-
-    cols = ["target", "rank", "player", "similarity_score", "c_pts", "c_trb", "c_ast"]
-    out = results[0].select(*cols)
-    for r in results[1:]:
-        out = out.unionByName(r.select(*cols))
+    # 3. Whole cohort for the rest.
+    cohort = c.select("_filtered", "_key", "player", *[f"c_{f}" for f in feats])
+    whole = top_k(rest.select("target", "_filtered", "_key", *[f"t_{f}" for f in feats]).join(cohort, ["_filtered", "_key"]))
+    out = settled.unionByName(whole.select(*cols))
     return out.select(
         "target",
         F.col("rank").cast("int").alias("rank"),
@@ -342,16 +396,14 @@ def similar_players(current: DataFrame, bios: DataFrame, k: int = 5) -> DataFram
     return found.unionByName(incomplete)
 
 
-def similar_players_approx(
-    current: DataFrame, bios: DataFrame, k: int = 5, radius: int = 1, band_rows: int = 256
-) -> DataFrame:
+def similar_players_approx(current: DataFrame, bios: DataFrame, k: int = 5, cell_rows: float = 64.0) -> DataFrame:
     """Approximate ``k`` nearest candidates with exact scores.
 
-    Columns: target, rank, player, similarity_score.  One probe of the
-    target's own and ``radius`` neighbouring point bands (see
-    :func:`similar_players_exact`) settles every target that finds ``k``
-    candidates there, without the margin test; the rest fall back to their
-    whole cohort, so every target with a qualifying candidate gets rows.
+    Columns: target, rank, player, similarity_score.  Only the bound step of
+    :func:`similar_players_exact` runs: a target that finds ``k`` candidates
+    in its own and the 26 neighbouring grid cubes keeps them; the rest score
+    their whole cohort, so every target with a qualifying candidate gets
+    rows.
     """
-    exact = similar_players_exact(current, bios, k, radii=(radius,), band_rows=band_rows, exact=False)
-    return exact.select("target", "rank", "player", "similarity_score")
+    found = similar_players_exact(current, bios, k, cell_rows=cell_rows, exact=False)
+    return found.select("target", "rank", "player", "similarity_score")
