@@ -102,9 +102,16 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a completed Parquet table (with a ``_SUCCESS`` marker) exists at ``path``."""
-    fs, hpath, jvm = _fs(spark, path)
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")))
+    """Whether a table with committed data exists at ``path``.
+
+    Dynamic partition overwrite moves partition folders into place only when
+    a write commits (and writes no root ``_SUCCESS`` marker), so any visible
+    data file or partition folder means committed data.
+    """
+    fs, hpath, _ = _fs(spark, path)
+    if not fs.exists(hpath):
+        return False
+    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
 
 
 def merge_by_key(updates: DataFrame, table_path: str, key: list[str], bucket_of: str, buckets: int) -> None:
