@@ -226,7 +226,7 @@ def similar_players_exact(
     current: DataFrame,
     bios: DataFrame,
     k: int = 5,
-    cell_rows: float = 64.0,
+    cell_rows: float = 4.0,
     coarse_factor: int = 4,
     max_cells: int = 343,
     exact: bool = True,
@@ -396,7 +396,7 @@ def similar_players(current: DataFrame, bios: DataFrame, k: int = 5) -> DataFram
     return found.unionByName(incomplete)
 
 
-def similar_players_approx(current: DataFrame, bios: DataFrame, k: int = 5, cell_rows: float = 64.0) -> DataFrame:
+def similar_players_approx(current: DataFrame, bios: DataFrame, k: int = 5, cell_rows: float = 4.0) -> DataFrame:
     """Approximate ``k`` nearest candidates with exact scores.
 
     Columns: target, rank, player, similarity_score.  Only the bound step of

@@ -14,6 +14,7 @@ Every analysis starts from one of three views defined here:
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from boxscore.sources.schemas import SCHEMAS, SEASON_DOUBLES
@@ -43,18 +44,17 @@ def nan_to_null(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
 def latest_per_row_id(lines: DataFrame) -> DataFrame:
     """Keep the version of each ``row_id`` with the greatest ``ingested_at``.
 
-    A hash aggregate with map-side partial aggregation rather than a window:
-    a ``row_id`` delivered very many times is reduced on each mapper before
-    the shuffle, so no single task receives all of its versions.  Versions
+    Written as ``row_number() == 1`` over a ``row_id`` window, which Spark
+    plans with a partial ``WindowGroupLimit`` before the shuffle: every map
+    task already keeps one version per ``row_id``, so a row_id delivered very
+    many times is reduced before it is shuffled.  Unlike an aggregate over a
+    struct of all columns, the window passes columns through untouched, so
+    Catalyst prunes the Parquet scan to the columns a query uses.  Versions
     that share ``row_id`` and ``ingested_at`` are identical copies, so which
-    one ``max_by`` keeps does not matter.
+    one is kept does not matter.
     """
-    cols = lines.columns
-    return (
-        lines.groupBy("row_id")
-        .agg(F.max_by(F.struct(*cols), F.col("ingested_at")).alias("_v"))
-        .select(*[F.col(f"_v.{c}").alias(c) for c in cols])
-    )
+    latest = W.partitionBy("row_id").orderBy(F.desc("ingested_at"))
+    return lines.withColumn("_v", F.row_number().over(latest)).filter(F.col("_v") == 1).drop("_v")
 
 
 def current_lines(lines: DataFrame) -> DataFrame:
