@@ -22,9 +22,13 @@ from boxscore.sources.tables import first_bios
 CAREER_FEATURES = ["pts", "trb", "ast", "stl", "blk", "ts_pct", "per", "ws"]
 
 
-def _restrict(lines: DataFrame, names: DataFrame | None) -> DataFrame:
-    """Semi-join the lines to the requested names before any aggregation."""
-    if names is None:
+def _restrict(lines: DataFrame, names: DataFrame | None, restrict: bool = True) -> DataFrame:
+    """Semi-join the lines to the requested names before any aggregation.
+
+    Worth it when the names are a small part of all players; for a request
+    that covers (nearly) every player, ``restrict=False`` skips the extra join.
+    """
+    if names is None or not restrict:
         return lines
     wanted = names.select(F.col("name").alias("_name")).distinct()
     return lines.join(wanted, lines["player"] == wanted["_name"], "left_semi")
@@ -48,7 +52,7 @@ def _with_names(names: DataFrame, result: DataFrame, key: str) -> DataFrame:
     return names.select(F.col("name").alias(key)).distinct().join(result, key, "left")
 
 
-def career_stats(current: DataFrame, names: DataFrame) -> DataFrame:
+def career_stats(current: DataFrame, names: DataFrame, restrict: bool = True) -> DataFrame:
     """Career season count and rounded means for every requested name.
 
     Columns: player, seasons, ppg, rpg, apg, fg_pct, fg3_pct, ft_pct,
@@ -57,7 +61,7 @@ def career_stats(current: DataFrame, names: DataFrame) -> DataFrame:
     without lines gets NULL values and ``No stats found for {name}.``.
     """
     agg = (
-        _restrict(current, names)
+        _restrict(current, names, restrict)
         .groupBy("player")
         .agg(
             F.countDistinct("season").alias("seasons"),
@@ -118,7 +122,7 @@ def player_profile(bios: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def season_progression(current: DataFrame, names: DataFrame) -> DataFrame:
+def season_progression(current: DataFrame, names: DataFrame, restrict: bool = True) -> DataFrame:
     """Every line of every requested player, numbered in year order.
 
     Columns: player, seq, season, team, games, ppg, rpg, apg, spg, bpg,
@@ -127,7 +131,7 @@ def season_progression(current: DataFrame, names: DataFrame) -> DataFrame:
     shooting fractions shown x100.  A name without lines gets one row with
     ``No season stats found for {name}.``.
     """
-    lines = _restrict(current, names).withColumn("_found", F.lit(True))
+    lines = _restrict(current, names, restrict).withColumn("_found", F.lit(True))
     order = W.partitionBy("player").orderBy(
         F.asc_nulls_first("season"), F.asc_nulls_first("team"), F.asc_nulls_first("row_id")
     )

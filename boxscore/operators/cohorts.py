@@ -198,7 +198,7 @@ def _similarity_inputs(current: DataFrame, bios: DataFrame):
     positions, and once under ``(false, '')``.  Targets whose first bio has a
     NULL position get no key and therefore no rows.
     """
-    feats = career_features(current).select("player", *SIMILARITY_WEIGHTS, "seasons")
+    feats = career_features(current).select("player", *SIMILARITY_WEIGHTS, "seasons").checkpoint()
     first = first_bios(bios).select(F.col("name").alias("player"), "position", F.lit(True).alias("_bio"))
     targets = feats.join(first, "player", "left")
     targets = targets.withColumns(
@@ -259,11 +259,11 @@ def similar_players_exact(
     Every path is exact.  With ``exact=False`` the bound step's top ``k`` is
     kept as the answer for every target it found ``k`` candidates for.
 
-    The target and candidate tables (one row per player and position key)
-    and the bound step's top ``k`` are checkpointed into the session's
-    checkpoint folder: later steps read them several times, and the lineage
-    back to the season lines is cut so a lost executor recomputes only from
-    there.  These checkpoints run when the function is called.
+    The career features (one row per player) and the bound step's top ``k``
+    are checkpointed into the session's checkpoint folder: later steps read
+    them several times, and the lineage back to the season lines is cut so a
+    lost executor recomputes only from there.  These checkpoints run when the
+    function is called.
     """
     targets, cands = _similarity_inputs(current, bios)
     players = cands.select("player", "pts").distinct()
@@ -290,10 +290,10 @@ def similar_players_exact(
             F.col("player").alias("target"), "_filtered", "_key", *[F.col(f).alias(f"t_{f}") for f in feats]
         ),
         "t_",
-    ).withColumns({"_side0": sides[0], "_side1": sides[1]}).checkpoint()
+    ).withColumns({"_side0": sides[0], "_side1": sides[1]})
     c = grid(
         cands.select("_filtered", "_key", "player", *[F.col(f).alias(f"c_{f}") for f in feats]), "c_"
-    ).checkpoint()
+    )
     rank_order = W.partitionBy("target").orderBy("similarity_score", "player")
     cols = ["target", "rank", "player", "similarity_score", "c_pts", "c_trb", "c_ast"]
 

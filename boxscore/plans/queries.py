@@ -50,7 +50,7 @@ def career_features_all(spark: SparkSession, folder: str) -> DataFrame:
 def career_stats_all(spark: SparkSession, folder: str) -> DataFrame:
     """Rounded career averages of every name with a bio or lines."""
     cur, bios = _current(spark, folder), _bios(spark, folder)
-    return careers.career_stats(cur, requested_names(bios, cur))
+    return careers.career_stats(cur, requested_names(bios, cur), restrict=False)
 
 
 def player_profiles_all(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +62,7 @@ def player_profiles_all(spark: SparkSession, folder: str) -> DataFrame:
 def season_progressions_all(spark: SparkSession, folder: str) -> DataFrame:
     """Numbered season lines of every name with a bio or lines."""
     cur, bios = _current(spark, folder), _bios(spark, folder)
-    return careers.season_progression(cur, requested_names(bios, cur))
+    return careers.season_progression(cur, requested_names(bios, cur), restrict=False)
 
 
 def consecutive_player_comparisons(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,7 +117,7 @@ def player_report_cards(spark: SparkSession, folder: str) -> DataFrame:
     prof = careers.player_profile(bios, names).select(
         "name", "profile", F.col("error").alias("profile_error")
     )
-    stats = careers.career_stats(cur, names).select(
+    stats = careers.career_stats(cur, names, restrict=False).select(
         F.col("player").alias("name"), "seasons", "ppg", "rpg", "apg", F.col("error").alias("stats_error")
     )
     st = cohorts.player_strengths(cur, bios, names).select(
