@@ -151,3 +151,14 @@ def test_lookups_shape_answers(spark, odd):
     got = {r["function"]: json.loads(r["answer"]) for r in answer_calls(cur, bios, calls).collect()}
     assert got["compare_players"] == {"error": f"Could not find stats for both {name} and Nobody At All."}
     assert "error" in got["bogus"]
+
+
+@pytest.mark.parametrize("block", [1, 2, 3])
+def test_block_numbering_does_not_change_conversation_results(spark, block):
+    from boxscore.operators.conversations import conversation_exchange_pairs, conversation_window
+
+    turns = read_table(spark, data_dir("odd"), "chat_turns")
+    for fn in (conversation_window, conversation_exchange_pairs):
+        small = sorted(map(tuple, fn(turns, block=block).collect()), key=repr)
+        whole = sorted(map(tuple, fn(turns).collect()), key=repr)
+        assert small == whole
