@@ -93,6 +93,38 @@ def career_stats(current: DataFrame, names: DataFrame, restrict: bool = True) ->
     )
 
 
+SEASON_BLOCK = 8  # seasons per block when numbering a player's lines
+
+
+def number_in_order(df: DataFrame, key: str, block: Column, order: list[Column]) -> DataFrame:
+    """Add ``seq``, the 1-based position of each row within its ``key`` in ``order``.
+
+    ``block`` must be a coarsening of the first sort column (NULL first) so
+    that blocks follow the order.  Rows are counted per (key, block) in a
+    partial aggregation; the small table of block counts gives each block its
+    offset, and ``row_number`` runs inside (key, block) windows.  A key that
+    holds a large share of all rows is spread over many tasks.
+    """
+    d = df.withColumn("_blk", block)
+    counts = d.groupBy(key, "_blk").agg(F.count("*").alias("_n"))
+    offsets = counts.select(
+        key,
+        "_blk",
+        F.coalesce(
+            F.sum("_n").over(
+                W.partitionBy(key).orderBy(F.asc_nulls_first("_blk")).rowsBetween(W.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ).alias("_before"),
+    )
+    offsets = offsets.withColumnsRenamed({key: "_okey", "_blk": "_oblk"})
+    inner = d.withColumn("_in", F.row_number().over(W.partitionBy(key, "_blk").orderBy(*order)))
+    # A NULL block (rows with a NULL first sort column) must meet its own offset.
+    same = inner[key].eqNullSafe(offsets["_okey"]) & inner["_blk"].eqNullSafe(offsets["_oblk"])
+    joined = inner.join(offsets, same).drop("_okey", "_oblk")
+    return joined.withColumn("seq", F.col("_before") + F.col("_in")).drop("_blk", "_in", "_before")
+
+
 def _text(c: str) -> Column:
     return F.coalesce(F.col(c).cast("string"), F.lit("None"))
 
@@ -132,10 +164,12 @@ def season_progression(current: DataFrame, names: DataFrame, restrict: bool = Tr
     ``No season stats found for {name}.``.
     """
     lines = _restrict(current, names, restrict).withColumn("_found", F.lit(True))
-    order = W.partitionBy("player").orderBy(
-        F.asc_nulls_first("season"), F.asc_nulls_first("team"), F.asc_nulls_first("row_id")
+    numbered = number_in_order(
+        lines,
+        "player",
+        F.floor(F.col("season") / F.lit(SEASON_BLOCK)),
+        [F.asc_nulls_first("season"), F.asc_nulls_first("team"), F.asc_nulls_first("row_id")],
     )
-    numbered = lines.withColumn("seq", F.row_number().over(order))
     out = _with_names(names, numbered, "player")
     return out.select(
         "player",

@@ -114,21 +114,38 @@ def era_position_averages(current: DataFrame, bios: DataFrame) -> DataFrame:
     )
 
 
-def season_deltas(resolved: DataFrame) -> DataFrame:
+SEASON_BLOCK = 8  # seasons per block when pairing a player's consecutive lines
+
+
+def season_deltas(resolved: DataFrame, block: int = SEASON_BLOCK) -> DataFrame:
     """Season-over-season change of pts, per and ws for every player.
 
     Columns: row_id, player, season, prev_season, pts_change, per_change,
     ws_change.  The preceding line is the previous resolved line of the
-    name by season, then row_id; a gap year is not filled.
+    name by season, then row_id; a gap year is not filled.  ``lag`` runs
+    inside blocks of ``block`` seasons per player; the first line of a block
+    takes the last line of the player's previous non-empty block from the
+    small per-block table, so a name with very many lines is spread over many
+    tasks.
     """
-    lines = resolved.filter(F.col("season").isNotNull())
-    w = W.partitionBy("player").orderBy("season", "row_id")
-    return lines.select(
+    vals = ["season", "row_id", "pts", "per", "ws"]
+    lines = resolved.filter(F.col("season").isNotNull()).withColumn(
+        "_blk", F.floor(F.col("season") / F.lit(block))
+    )
+    w = W.partitionBy("player", "_blk").orderBy("season", "row_id")
+    inner = lines.select("player", "_blk", *vals, *[F.lag(c).over(w).alias(f"_p_{c}") for c in vals])
+    lasts = lines.groupBy("player", "_blk").agg(F.max(F.struct(*vals)).alias("_last"))
+    previous = lasts.select(
+        "player", "_blk", F.lag("_last").over(W.partitionBy("player").orderBy("_blk")).alias("_prev_last")
+    )
+    stitched = inner.join(previous, ["player", "_blk"]).withColumn("_inside", F.col("_p_row_id").isNotNull())
+    prev = {c: F.when(F.col("_inside"), F.col(f"_p_{c}")).otherwise(F.col(f"_prev_last.{c}")) for c in vals}
+    return stitched.select(
         "row_id",
         "player",
         "season",
-        F.lag("season").over(w).alias("prev_season"),
-        *[(F.col(c) - F.lag(c).over(w)).alias(f"{c}_change") for c in ["pts", "per", "ws"]],
+        prev["season"].alias("prev_season"),
+        *[(F.col(c) - prev[c]).alias(f"{c}_change") for c in ["pts", "per", "ws"]],
     )
 
 

@@ -162,3 +162,11 @@ def test_block_numbering_does_not_change_conversation_results(spark, block):
         small = sorted(map(tuple, fn(turns, block=block).collect()), key=repr)
         whole = sorted(map(tuple, fn(turns).collect()), key=repr)
         assert small == whole
+
+
+def test_block_pairing_does_not_change_season_deltas(spark, odd):
+    cur, _ = odd
+    res = resolved_lines(cur)
+    small = sorted(map(tuple, league.season_deltas(res, block=1).collect()), key=repr)
+    whole = sorted(map(tuple, league.season_deltas(res, block=1000).collect()), key=repr)
+    assert small == whole
