@@ -274,3 +274,34 @@ def distinct_players_per_season_approx(
             .cast("bigint"),
         )
     return out.select("season", "players", "teams")
+
+
+def team_roster_changes(current: DataFrame) -> DataFrame:
+    """Players joining, leaving and staying on each team from one season to the next.
+
+    Columns: team, season, joined, left, kept.  Rosters are the distinct
+    players of a team's lines in a season (``TOT`` and NULL teams left out).
+    ``joined`` counts this season's players who were not on the roster the
+    season before, ``left`` the previous season's players who are not on it
+    now, and ``kept`` those on both.  One row per team and season with a
+    roster; a team's first season counts everyone as joined.  Each roster is
+    matched to the previous season's by an outer join on (team, season,
+    player), so no roster is ever gathered in one place.
+    """
+    roster = (
+        current.filter(F.col("team").isNotNull() & ~is_total() & F.col("season").isNotNull())
+        .select("team", "season", "player")
+        .distinct()
+    )
+    now = roster.withColumn("_now", F.lit(1))
+    before = roster.select("team", (F.col("season") + 1).alias("season"), "player").withColumn("_before", F.lit(1))
+    both = now.join(before, ["team", "season", "player"], "full")
+    counted = both.groupBy("team", "season").agg(
+        F.sum(F.when(F.col("_now").isNotNull() & F.col("_before").isNull(), 1).otherwise(0)).alias("joined"),
+        F.sum(F.when(F.col("_now").isNull() & F.col("_before").isNotNull(), 1).otherwise(0)).alias("left"),
+        F.sum(F.when(F.col("_now").isNotNull() & F.col("_before").isNotNull(), 1).otherwise(0)).alias("kept"),
+        F.max(F.col("_now").isNotNull()).alias("_has_roster"),
+    )
+    return counted.filter(F.col("_has_roster")).select(
+        "team", "season", *[F.col(c).cast("bigint").alias(c) for c in ["joined", "left", "kept"]]
+    )

@@ -197,6 +197,11 @@ def traded_player_seasons_all(spark: SparkSession, folder: str) -> DataFrame:
     return league.traded_player_seasons(_current(spark, folder))
 
 
+def team_roster_changes_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Players joining, leaving and staying on each team between consecutive seasons."""
+    return league.team_roster_changes(_current(spark, folder))
+
+
 def resolved_player_seasons_all(spark: SparkSession, folder: str) -> DataFrame:
     """One line per player and season."""
     return _resolved(spark, folder)

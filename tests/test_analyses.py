@@ -170,3 +170,17 @@ def test_block_pairing_does_not_change_season_deltas(spark, odd):
     small = sorted(map(tuple, league.season_deltas(res, block=1).collect()), key=repr)
     whole = sorted(map(tuple, league.season_deltas(res, block=1000).collect()), key=repr)
     assert small == whole
+
+
+def test_team_roster_changes_match_brute_force(spark, odd):
+    cur, _ = odd
+    rosters = {}
+    for r in cur.filter(F.col("team").isNotNull() & (F.col("team") != "TOT") & F.col("season").isNotNull()).collect():
+        rosters.setdefault((r["team"], r["season"]), set()).add(r["player"])
+    want = {}
+    for (team, season), now in rosters.items():
+        before = rosters.get((team, season - 1), set())
+        want[(team, season)] = (len(now - before), len(before - now), len(now & before))
+    got = {(r["team"], r["season"]): (r["joined"], r["left"], r["kept"])
+           for r in league.team_roster_changes(cur).collect()}
+    assert got == want
