@@ -14,7 +14,7 @@ BATCH = [
     q.similar_players_all, q.similar_players_fast, q.compare_with_most_similar, q.player_report_cards,
     q.guard_scoring_leaders_2010, q.win_share_leaders_by_season, q.center_efficiency_leaders_2010,
     q.forward_bpm_leaders_by_season, q.career_summary_search_mc, q.season_log_search_mc,
-    q.traded_player_seasons_all, q.resolved_player_seasons_all, q.team_season_totals_all,
+    q.traded_player_seasons_all, q.resolved_player_seasons_all, q.team_season_totals_all, q.team_roster_changes_all,
     q.league_season_averages_all, q.player_vs_league_all, q.era_position_averages_all,
     q.season_deltas_all, q.career_peaks_all, q.career_totals_all, q.season_leaders_by_stat_all,
     q.league_points_quantiles, q.distinct_players_per_season, q.namesakes, q.orphan_names_all,
