@@ -32,13 +32,14 @@ def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     large = values >> np.uint64(60) != 0
     selector = np.full(n, ESCAPE, np.uint8)
     top = int(values.max())
+    compared = padded.astype(np.uint32) if top < 1 << 32 else padded
     for s in range(len(COUNTS) - 1, -1, -1):
         count, limit = int(COUNTS[s]), 1 << int(WIDTHS[s])
         if top < limit:
             selector[:] = s
             continue
         over = np.zeros(n + 61, np.int32)
-        np.cumsum(padded >= np.uint64(limit), out=over[1:])
+        np.cumsum(compared >= limit, out=over[1:])
         fits = over[count : count + n] == over[:n]
         if not fits.any():
             break

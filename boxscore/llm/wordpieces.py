@@ -32,6 +32,9 @@ class PieceEncoder:
         self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
         self._max = max_pieces
+        # A full stop or comma after a letter is a pre-token of its own, so "word," is "word" and this.
+        letter = len(self._separately(["a"])[0])
+        self._marks = {mark: self._separately(["a" + mark])[0][letter:] for mark in ".,"}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of every text, without special tokens; a null text has none."""
@@ -48,9 +51,13 @@ class PieceEncoder:
         new = [p for p in wanted if p not in known]
         rare = [p for p in new if len(p) > _LONGEST or p[-1].isspace()]
         once = dict(zip(rare, self._separately([_whole(p).replace(" \n", "\n") for p in rare])))
-        plain = [p for p in new if p not in once]
+        marked = [p for p in new if p[-1] in ".," and len(p) <= _LONGEST and p[-2:-1].isalpha()]
+        plain = set(new).difference(once, marked)
+        plain.update(p for p in (m[:-1] for m in marked) if p not in known)
+        plain = list(plain)
         for i in range(0, len(plain), _AT_ONCE):
             self._learn(plain[i : i + _AT_ONCE])
+        known.update((m, known[m[:-1]] + self._marks[m[-1]]) for m in marked)
         if once:
             known = _Either(known, once)
         return [head + b"".join([known[p] for p in pieces[1:]]) for head, pieces in zip(heads, cut)]

@@ -1,3 +1,61 @@
-"""From raw documents to packed training windows, stage by stage."""
+"""From raw documents to packed training windows, stage by stage.
 
-STAGES = []
+Every stage takes the documents that the stage before it kept.  All but the
+last return the columns of the documents table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from boxscore.llm import exact_copies, packing, personal_data, quality, similar_texts
+from boxscore.llm.tables import read_documents, tokenizer_file, written
+
+
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the ids in ``dropped``, which are written first so that Spark knows their size."""
+    return docs.join(written(dropped.select("doc_id"), "dropped-ids"), "doc_id", "left_anti").select(*docs.columns)
+
+
+def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that fail the base rules or are outliers of their language and source."""
+    return _without(docs, quality.judged(docs).where("not kept"))
+
+
+def one_of_equal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of every text."""
+    return _without(docs, exact_copies.exact_copies(docs).where("not kept"))
+
+
+def one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of every group of near copies."""
+    return _without(docs, similar_texts.similar_groups(docs).where(F.col("doc_id") != F.col("component_id")))
+
+
+def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Replace personal data by its kind; ``n_chars`` follows the new text."""
+    masked = personal_data.masked(docs)
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else masked
+
+
+def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token windows for training, one row for each piece of a document."""
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+
+
+STAGES = [
+    ("quality rules", good_quality),
+    ("exact copies", one_of_equal),
+    ("near copies", one_of_similar),
+    ("personal data", without_personal_data),
+    ("packing", packed),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents of ``sf_dir``; each result is written and read again."""
+    docs = read_documents(spark, sf_dir)
+    for name, stage in STAGES:
+        docs = written(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    return docs
