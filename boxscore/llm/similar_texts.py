@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from boxscore.llm.components import components
 from boxscore.llm.tables import id_and_text, read_documents, written
 
-_SLOTS = 1 << 20  # counters of the frequency sketch, whatever the input's size
+_SLOTS = 1 << 24  # counters of the frequency sketch, one byte each, whatever the input's size
 _BLOCK = 1 << 10
 _LEAST = 8  # MinHash values that look for provisional links
 _U = np.uint64
+_SHIFT = _U(40)  # from a hash to its counter
 _STEPS = [_U(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3)]
 
 
@@ -69,23 +70,29 @@ def _common_classes(docs: DataFrame, size: int) -> np.ndarray:
     """How common the shingles of each counter are: 0 up to the usual load, then a logarithm."""
 
     def count(batches):
-        counts = np.zeros(_SLOTS, np.int64)
+        counts = np.zeros(_SLOTS, np.uint8)
         for batch in batches:
             for text in batch.column("text").to_pylist():
-                np.add.at(counts, (shingles(text, size) >> _U(44)).astype(np.int64), 1)
-        blocks = [c.tobytes() for c in counts.astype("<i4").reshape(-1, _BLOCK)]
+                at = shingles(text, size) >> _SHIFT
+                counts[at] += counts[at] < 255
+        blocks = [c.tobytes() for c in counts.reshape(-1, _BLOCK)]
         yield pa.RecordBatch.from_pydict({"block": pa.array(range(len(blocks)), pa.int32()), "counts": blocks})
 
-    def add(key, table):
-        counts = sum(np.frombuffer(c, "<i4").astype(np.int64) for c in table.column("counts").to_pylist())
-        return pa.Table.from_pydict({"block": pa.array([key[0].as_py()], pa.int32()), "counts": [counts.tobytes()]})
+    def add(batches):
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts").to_pylist()):
+                sums[block] = sums.get(block, 0) + np.frombuffer(counts, np.uint8).astype(np.int64)
+        levels = [np.rint(4 * np.log2(1 + c)).astype(np.uint8).tobytes() for c in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array(levels, pa.binary())], ["block", "levels"])
 
-    sums = docs.select("text").mapInArrow(count, "block int, counts binary").groupBy("block").applyInArrow(add, "block int, counts binary")
-    counts = np.zeros((_SLOTS // _BLOCK, _BLOCK))
-    for row in sums.toLocalIterator():
-        counts[row.block] = np.frombuffer(row.counts, np.int64)
-    usual = counts.mean()
-    return np.ceil(np.log2(np.maximum(counts.ravel() / (usual + 4 * np.sqrt(usual) + 4), 1))).astype(np.uint8)
+    sums = docs.select("text").mapInArrow(count, "block int, counts binary").repartition("block").mapInArrow(add, "block int, levels binary").toArrow()
+    levels = np.zeros((_SLOTS // _BLOCK, _BLOCK), np.uint8)
+    for block, row in zip(sums.column("block").to_pylist(), sums.column("levels").to_pylist()):
+        levels[block] = np.frombuffer(row, np.uint8)
+    load = 2 ** (np.arange(256) / 4) - 1
+    usual = np.bincount(levels.ravel(), minlength=256) @ load / _SLOTS
+    return np.ceil(np.log2(np.maximum(load / (usual + 4 * np.sqrt(usual) + 4), 1))).astype(np.uint8)[levels.ravel()]
 
 
 def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -102,7 +109,7 @@ def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 n.append(len(own))
                 same.append(xxhash.xxh3_128_digest(own.tobytes()))
                 first = len(own) + percent * len(own) // -100 + 1 if len(own) else 0
-                common = model.value[(own >> _U(44)).astype(np.int64)].astype(_U) << _U(56)
+                common = model.value[own >> _SHIFT].astype(_U) << _U(56)
                 least.append([int(own[_mixed(own ^ step).argmin()].view(np.int64)) for step in _STEPS[:_LEAST]] if len(own) else [])
                 for out, seed in ((one, 1), (two, 2)):
                     order = np.argsort(common | _mixed(own + _U(seed)) >> _U(8))[:first]
