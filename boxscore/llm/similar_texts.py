@@ -8,8 +8,8 @@ first order and under the second, early enough in both for the rest to
 suffice; then their whole texts are compared.
 
 Large groups of near copies must not be compared pair by pair.  So equal sets
-count as one node, and every node is first compared with the smallest node
-that shares one of its MinHash values.  The links found make provisional
+count as one node, and every node is first compared with the smallest nodes
+that share one of its MinHash values, if they agree in several.  The links found make provisional
 components, and the join proper looks only for links between those.
 """
 
@@ -26,6 +26,7 @@ from boxscore.llm.tables import id_and_text, read_documents, written
 _SLOTS = 1 << 24  # counters of the frequency sketch, one byte each, whatever the input's size
 _BLOCK = 1 << 10
 _LEAST = 8  # MinHash values that look for provisional links
+_AGREE = 3  # of them must agree before whole texts are compared
 _U = np.uint64
 _SHIFT = _U(40)  # from a hash to its counter
 _STEPS = [_U(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3)]
@@ -95,29 +96,43 @@ def _common_classes(docs: DataFrame, size: int) -> np.ndarray:
     return np.ceil(np.log2(np.maximum(load / (usual + 4 * np.sqrt(usual) + 4), 1))).astype(np.uint8)[levels.ravel()]
 
 
-def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``doc_id, n, same, least, one, two``: set size, digest, MinHash values, and prefixes under both orders."""
-    model = docs.sparkSession.sparkContext.broadcast(_common_classes(docs, size))  # one byte for each counter
+def _prefix(own: np.ndarray, classes: np.ndarray, percent: int, seed: int) -> np.ndarray:
+    """The shingles of which similar sets share one, in the order that ``seed`` sets, common ones last."""
+    first = len(own) + percent * len(own) // -100 + 1 if len(own) else 0
+    common = classes[own >> _SHIFT].astype(_U) << _U(56)
+    return own[np.argsort(common | _mixed(own + _U(seed)) >> _U(8))[:first]].view(np.int64)
+
+
+def _prefixes(docs: DataFrame, size: int, percent: int, model) -> DataFrame:
+    """``doc_id, n, same, least, one``: set size, digest, MinHash values, and the prefix under the first order."""
 
     def make(batches):
         import xxhash
 
         for batch in batches:
-            n, same, least, one, two = [], [], [], [], []
+            n, same, least, one = [], [], [], []
             for text in batch.column("text").to_pylist():
                 own = shingles(text, size)
                 n.append(len(own))
                 same.append(xxhash.xxh3_128_digest(own.tobytes()))
-                first = len(own) + percent * len(own) // -100 + 1 if len(own) else 0
-                common = model.value[own >> _SHIFT].astype(_U) << _U(56)
                 least.append([int(own[_mixed(own ^ step).argmin()].view(np.int64)) for step in _STEPS[:_LEAST]] if len(own) else [])
-                for out, seed in ((one, 1), (two, 2)):
-                    order = np.argsort(common | _mixed(own + _U(seed)) >> _U(8))[:first]
-                    out.append(own[order].view(np.int64))
-            arrays = [pa.array(n, pa.int64()), pa.array(same, pa.binary()), *(pa.array(x, pa.list_(pa.int64())) for x in (least, one, two))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *arrays], ["doc_id", "n", "same", "least", "one", "two"])
+                one.append(_prefix(own, model.value, percent, 1))
+            arrays = [pa.array(n, pa.int64()), pa.array(same, pa.binary()), *(pa.array(x, pa.list_(pa.int64())) for x in (least, one))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *arrays], ["doc_id", "n", "same", "least", "one"])
+
+    return written(docs.mapInArrow(make, "doc_id long, n long, same binary, least array<long>, one array<long>"), "prefixes")
+
 
-    return written(docs.mapInArrow(make, "doc_id long, n long, same binary, least array<long>, one array<long>, two array<long>"), "prefixes")
+def _second_prefixes(docs: DataFrame, size: int, percent: int, model) -> DataFrame:
+    """``doc_id, n, two``: set size and the prefix under the second order."""
+
+    def make(batches):
+        for batch in batches:
+            sets = [shingles(text, size) for text in batch.column("text").to_pylist()]
+            two = pa.array([_prefix(own, model.value, percent, 2) for own in sets], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), two], ["doc_id", "n", "two"])
+
+    return docs.mapInArrow(make, "doc_id long, n long, two array<long>")
 
 
 def _only(table: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -185,7 +200,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     ``doc_id``.
     """
     docs = id_and_text(docs)
-    sets = _prefixes(docs, size, percent)
+    model = docs.sparkSession.sparkContext.broadcast(_common_classes(docs, size))  # one byte for each counter
+    sets = _prefixes(docs, size, percent, model)
     full = sets.where("n > 0 and doc_id is not null")
     equal = full.groupBy("same").agg(F.min("doc_id").alias("b"), F.count("*").alias("rows")).where("rows > 1")
     copies = written(full.select("same", F.col("doc_id").alias("a")).join(equal, "same").where("a != b").select("a", "b"), "equal-sets")
@@ -194,7 +210,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     nodes = full.join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti")
     minima = written(nodes.select("doc_id", F.posexplode("least").alias("place", "shingle")), "minima")
     hubs = minima.groupBy("place", "shingle").agg(F.min("doc_id").alias("b"), F.count("*").alias("rows")).where("rows > 1")
-    near = written(minima.join(hubs, ["place", "shingle"]).where("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct(), "near-pairs")
+    met = minima.join(hubs, ["place", "shingle"]).where("doc_id != b").groupBy(F.col("doc_id").alias("a"), "b").count()
+    near = written(met.where(F.col("count") >= _AGREE).select("a", "b"), "near-pairs")
     links = _verified(near, docs, size, percent)
 
     # Links between different provisional components.
@@ -203,7 +220,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     ).withColumn("known", F.lit(True))
     labelled = written(
         full.join(state, "doc_id", "left").where("known is null or component is not null")
-        .select("doc_id", "n", F.coalesce("component", "doc_id").alias("component"), "one", "two"),
+        .select("doc_id", "n", F.coalesce("component", "doc_id").alias("component"), "one"),
         "labelled-prefixes",
     )
     posted = labelled.select("doc_id", "n", "component", F.posexplode("one").alias("place", "shingle"))
@@ -212,7 +229,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     a, b = (shared.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "n", "component", "place")]) for s in "ab")
     possible = _reachable(F.col("n_a"), F.col("place_a"), F.col("n_b"), F.col("place_b"), percent) & (F.col("component_a") < F.col("component_b"))
     pairs = written(a.join(b, "shingle").where(possible).select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct(), "first-filter")
-    second = _only(labelled.select("doc_id", "n", "two"), pairs)
+    second = written(_second_prefixes(_only(docs, pairs), size, percent, model), "second-prefixes")
     side = lambda c: second.select(F.col("doc_id").alias(c), F.col("n").alias(f"n_{c}"), F.col("two").alias(f"two_{c}"))
     met = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("met", F.get(F.array_intersect("two_a", "two_b"), F.lit(0)))
     place = lambda c: F.array_position(f"two_{c}", F.col("met")) - 1
