@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from boxscore.functions.rounding import r1, r2
 from boxscore.functions.text import substrings
 from boxscore.operators.careers import career_features
+from boxscore.sources.storage import work_dir
 from boxscore.sources.tables import first_bios
 
 BASELINE_STATS = ["pts", "trb", "ast", "stl", "blk", "ts_pct", "per"]
@@ -188,7 +189,7 @@ def _complete(prefix: str = "") -> Column:
     return cond
 
 
-def _similarity_inputs(current: DataFrame, bios: DataFrame):
+def _similarity_inputs(feats: DataFrame, bios: DataFrame):
     """Targets and candidates of the similarity search, keyed for an equi-join.
 
     Both sides carry ``(_filtered, _key)``.  A target with a biography uses
@@ -198,7 +199,6 @@ def _similarity_inputs(current: DataFrame, bios: DataFrame):
     positions, and once under ``(false, '')``.  Targets whose first bio has a
     NULL position get no key and therefore no rows.
     """
-    feats = career_features(current).select("player", *SIMILARITY_WEIGHTS, "seasons").checkpoint()
     first = first_bios(bios).select(F.col("name").alias("player"), "position", F.lit(True).alias("_bio"))
     targets = feats.join(first, "player", "left")
     targets = targets.withColumns(
@@ -208,7 +208,7 @@ def _similarity_inputs(current: DataFrame, bios: DataFrame):
         }
     )
     bio_positions = bios.select(F.col("name").alias("player"), "position").distinct()
-    keys = bio_positions.select(
+    keys = bio_positions.filter(F.col("position").isNotNull()).select(
         "player", F.lit(True).alias("_filtered"), F.explode(substrings("position")).alias("_key")
     ).unionByName(bio_positions.select("player", F.lit(False).alias("_filtered"), F.lit("").alias("_key")))
     keys = keys.distinct()
@@ -217,6 +217,13 @@ def _similarity_inputs(current: DataFrame, bios: DataFrame):
     return targets, cands
 
 
+def _nearest(k: int, pairs: DataFrame) -> DataFrame:
+    """The ``k`` best candidates of each target among scored ``pairs``; ties go by name."""
+    order = W.partitionBy("target").orderBy("similarity_score", "player")
+    scored = pairs.filter(F.col("player") != F.col("target")).withColumn("similarity_score", _score("c_", "t_"))
+    return scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+
+
 # Coordinates of the search grid: the first three score terms, scaled so that
 # the squared grid distance never exceeds the score.
 GRID_AXES = [("pts", 1.0), ("trb", 1.5), ("ast", 1.5)]
@@ -265,7 +272,9 @@ def similar_players_exact(
     lost executor recomputes only from there.  These checkpoints run when the
     function is called.
     """
-    targets, cands = _similarity_inputs(current, bios)
+    work_dir(current.sparkSession)  # registers a checkpoint folder where none is set
+    features = career_features(current).select("player", *SIMILARITY_WEIGHTS, "seasons").checkpoint()
+    targets, cands = _similarity_inputs(features, bios)
     players = cands.select("player", "pts").distinct()
     spread = players.agg(
         (
@@ -294,15 +303,8 @@ def similar_players_exact(
     c = grid(
         cands.select("_filtered", "_key", "player", *[F.col(f).alias(f"c_{f}") for f in feats]), "c_"
     )
-    rank_order = W.partitionBy("target").orderBy("similarity_score", "player")
     cols = ["target", "rank", "player", "similarity_score", "c_pts", "c_trb", "c_ast"]
 
-    def top_k(pairs: DataFrame) -> DataFrame:
-        scored = pairs.filter(F.col("player") != F.col("target")).withColumn(
-            "similarity_score", _score("c_", "t_")
-        )
-        return scored.withColumn("rank", F.row_number().over(rank_order)).filter(F.col("rank") <= k)
-
     def probe(df: DataFrame, level: int, reach: Column) -> DataFrame:
         """Top k of each target over the cubes of ``level`` within ``reach`` steps."""
         keep = ["target", "_filtered", "_key", *[f"t_{f}" for f in feats]]
@@ -311,7 +313,7 @@ def similar_players_exact(
         for cell in cells:
             df = df.withColumn(cell, F.explode(F.sequence(F.col(cell) - F.col("_reach"), F.col(cell) + F.col("_reach"))))
         side = c.select("_filtered", "_key", "player", *[f"c_{f}" for f in feats], *cells)
-        return top_k(df.drop("_reach").join(side, ["_filtered", "_key", *cells]))
+        return _nearest(k, df.drop("_reach").join(side, ["_filtered", "_key", *cells]))
 
     def bounds(found: DataFrame) -> DataFrame:
         return (
@@ -349,7 +351,7 @@ def similar_players_exact(
         )
     # 3. Whole cohort for the rest.
     cohort = c.select("_filtered", "_key", "player", *[f"c_{f}" for f in feats])
-    whole = top_k(rest.select("target", "_filtered", "_key", *[f"t_{f}" for f in feats]).join(cohort, ["_filtered", "_key"]))
+    whole = _nearest(k, rest.select("target", "_filtered", "_key", *[f"t_{f}" for f in feats]).join(cohort, ["_filtered", "_key"]))
     out = settled.unionByName(whole.select(*cols))
     return out.select(
         "target",
@@ -375,9 +377,29 @@ def similar_players(current: DataFrame, bios: DataFrame, k: int = 5) -> DataFram
     one.  A target with a NULL career mean gets one row with
     ``Incomplete stats for {name}.``.
     """
-    found = similar_players_exact(current, bios, k).select(
+    return _rounded(similar_players_exact(current, bios, k)).unionByName(_incomplete(career_features(current)))
+
+
+def similar_to(current: DataFrame, bios: DataFrame, names: DataFrame, k: int = 5) -> DataFrame:
+    """The rows of :func:`similar_players` for the few players in ``names``.
+
+    Each name is scored against its whole cohort in one pass, without a
+    search grid.  Names without lines have no rows.
+    """
+    feats = career_features(current)
+    targets, cands = _similarity_inputs(feats.select("player", *SIMILARITY_WEIGHTS, "seasons"), bios)
+    asked = targets.join(names.select(F.col("name").alias("player")).distinct(), "player", "left_semi")
+    side = lambda p: [F.col(f).alias(f"{p}{f}") for f in SIMILARITY_WEIGHTS]
+    t = asked.filter(_complete()).select(F.col("player").alias("target"), "_filtered", "_key", *side("t_"))
+    c = cands.select("_filtered", "_key", "player", *side("c_"))
+    found = _nearest(k, t.join(c, ["_filtered", "_key"])).withColumnsRenamed({"c_pts": "ppg", "c_trb": "rpg", "c_ast": "apg"})
+    return _rounded(found).unionByName(_incomplete(asked))
+
+
+def _rounded(found: DataFrame) -> DataFrame:
+    return found.select(
         "target",
-        "rank",
+        F.col("rank").cast("int").alias("rank"),
         "player",
         r2("similarity_score").alias("similarity_score"),
         r1("ppg").alias("ppg"),
@@ -385,15 +407,17 @@ def similar_players(current: DataFrame, bios: DataFrame, k: int = 5) -> DataFram
         r1("apg").alias("apg"),
         F.lit(None).cast("string").alias("error"),
     )
-    feats = career_features(current)
-    incomplete = feats.filter(~_complete()).select(
+
+
+def _incomplete(feats: DataFrame) -> DataFrame:
+    """An error row for every player with a NULL career mean."""
+    return feats.filter(~_complete()).select(
         F.col("player").alias("target"),
         F.lit(None).cast("int").alias("rank"),
         F.lit(None).cast("string").alias("player"),
         *[F.lit(None).cast("double").alias(c) for c in ["similarity_score", "ppg", "rpg", "apg"]],
         F.format_string("Incomplete stats for %s.", F.col("player")).alias("error"),
     )
-    return found.unionByName(incomplete)
 
 
 def similar_players_approx(current: DataFrame, bios: DataFrame, k: int = 5, cell_rows: float = 4.0) -> DataFrame:

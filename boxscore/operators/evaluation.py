@@ -7,9 +7,8 @@ response meets nothing.  A case's success rate is the share of its criteria
 met -- repeats counted each time -- and NULL for an empty or NULL list, so
 run summaries take the mean of per-case rates rather than a pooled ratio.
 
-The test-case table stays small (a few thousand cases whatever the number of
-runs), so it is broadcast to the responses: scoring never shuffles the
-response texts.
+Spark broadcasts the test cases to the responses as long as they are below its
+size threshold, and joins by shuffle beyond it.
 """
 
 from __future__ import annotations
@@ -34,11 +33,7 @@ def scored_pairs(test_cases: DataFrame, responses: DataFrame) -> DataFrame:
     Adds query, success_criteria, n_criteria, n_met and success_rate to the
     response columns.  Responses whose case_name has no test case are left out.
     """
-    cases = F.broadcast(
-        test_cases.select(
-            F.col("case_name").alias("_case"), "query", "success_criteria"
-        ).distinct()
-    )
+    cases = test_cases.select(F.col("case_name").alias("_case"), "query", "success_criteria").distinct()
     r = unique_responses(responses)
     pairs = r.join(cases, r["case_name"] == cases["_case"]).drop("_case")
     n_met = F.size(
@@ -114,7 +109,7 @@ def run_summaries(test_cases: DataFrame, responses: DataFrame) -> DataFrame:
         F.avg("success_rate").alias("overall_success_rate"),
         F.avg("response_time").alias("average_response_time"),
     )
-    names = F.broadcast(test_cases.select(F.col("case_name").alias("_case")).distinct())
+    names = test_cases.select(F.col("case_name").alias("_case")).distinct()
     r = unique_responses(responses)
     flagged = r.join(names, r["case_name"] == names["_case"], "left").withColumn(
         "_unmatched", F.col("_case").isNull().cast("int")

@@ -238,42 +238,17 @@ def league_stat_quantiles_approx(resolved: DataFrame, accuracy: int = 10000) ->
     )
 
 
-def distinct_players_per_season_approx(
-    current: DataFrame, rsd: float = 0.01, exact_below: int = 200
-) -> DataFrame:
+def distinct_players_per_season_approx(current: DataFrame, log_entries: int = 14) -> DataFrame:
     """Approximate distinct players and teams per season.
 
-    Columns: season, players, teams.  Each count is a HyperLogLog++ sketch
-    (relative standard deviation ``rsd``) merged per season.  Spark's sketch
-    has no exact sparse mode, so seasons whose estimate is below
-    ``exact_below`` are recounted exactly: only their (season, value) pairs
-    are de-duplicated, a set bounded by ``exact_below`` per season.
+    Columns: season, players, teams.  Each count is a theta sketch of up to
+    ``2 ** log_entries`` hashes, merged per season: exact until the sketch is
+    full, then within about two percent.
     """
-    lines = current.filter(F.col("season").isNotNull()).withColumn(
-        "_team", F.when(~is_total(), F.col("team"))
-    )
-    approx = lines.groupBy("season").agg(
-        F.approx_count_distinct("player", rsd).alias("_p"),
-        F.approx_count_distinct("_team", rsd).alias("_t"),
-    )
-    out = approx
-    for col, est, name in [("player", "_p", "players"), ("_team", "_t", "teams")]:
-        small = approx.filter(F.col(est) < F.lit(exact_below)).select("season")
-        exact = (
-            lines.join(small, "season", "left_semi")
-            .filter(F.col(col).isNotNull())
-            .select("season", col)
-            .distinct()
-            .groupBy("season")
-            .agg(F.count("*").alias(f"_x{est}"))
-        )
-        out = out.join(exact, "season", "left").withColumn(
-            name,
-            F.when(F.col(est) < F.lit(exact_below), F.coalesce(F.col(f"_x{est}"), F.lit(0)))
-            .otherwise(F.col(est))
-            .cast("bigint"),
-        )
-    return out.select("season", "players", "teams")
+    team = F.when(~is_total(), F.col("team"))
+    count = lambda c: F.theta_sketch_estimate(F.theta_sketch_agg(c, log_entries)).cast("bigint")
+    lines = current.filter(F.col("season").isNotNull())
+    return lines.groupBy("season").agg(count(F.col("player")).alias("players"), count(team).alias("teams"))
 
 
 def team_roster_changes(current: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ def schema_sample_snapshot(tables: dict[str, DataFrame], n: int = SAMPLE_ROWS) -
 
     Columns: table_name, ordinal, column_name, data_type, samples.  The
     samples of one table come from the same picked rows, in the same order,
-    for every column; values are cast to string and NULL stays NULL.
+    for every column; values are cast to string and NULL stays NULL.  An empty
+    table has empty sample lists.
     """
     parts = []
     for name, df in tables.items():
@@ -41,24 +42,26 @@ def schema_sample_snapshot(tables: dict[str, DataFrame], n: int = SAMPLE_ROWS) -
             *[
                 F.struct(
                     F.lit(i + 1).alias("ordinal"),
-                    F.lit(f.name).alias("column_name"),
-                    F.lit(f.dataType.simpleString()).alias("data_type"),
                     F.col(f"`{f.name}`").cast("string").alias("value"),
                 )
                 for i, f in enumerate(df.schema.fields)
             ]
         )
         long = picked.select("_pick", F.explode(cells).alias("_c")).select("_pick", "_c.*")
-        grouped = long.groupBy("ordinal", "column_name", "data_type").agg(
+        grouped = long.groupBy("ordinal").agg(
             F.array_sort(F.collect_list(F.struct("_pick", "value"))).alias("_vals")
         )
+        columns = df.sparkSession.createDataFrame(
+            [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)],
+            "ordinal int, column_name string, data_type string",
+        )
         parts.append(
-            grouped.select(
+            columns.join(grouped, "ordinal", "left").select(
                 F.lit(name).alias("table_name"),
-                F.col("ordinal").cast("int").alias("ordinal"),
+                "ordinal",
                 "column_name",
                 "data_type",
-                F.transform("_vals", lambda v: v["value"]).alias("samples"),
+                F.coalesce(F.transform("_vals", lambda v: v["value"]), F.array().cast("array<string>")).alias("samples"),
             )
         )
     out = parts[0]

@@ -77,10 +77,10 @@ def bio_span_violations(current: DataFrame, bios: DataFrame) -> DataFrame:
 def tot_row_consistency(current: DataFrame) -> DataFrame:
     """Fields where a traded player's ``TOT`` line differs from the sum of its team lines.
 
-    Columns: player, season, field, tot_value, team_sum.  Only (player,
-    season) groups with a ``TOT`` line and at least one other line are
-    checked; a group with several ``TOT`` lines reports one ``tot_lines`` row
-    with their count.
+    Columns: player, season, field, tot_value, team_sum.  A (player, season)
+    group is compared if it has one ``TOT`` line and at least one other line;
+    a group with several ``TOT`` lines reports one ``tot_lines`` row with
+    their count.
     """
     tot = is_total()
     other = ~tot | F.col("team").isNull()
@@ -90,8 +90,7 @@ def tot_row_consistency(current: DataFrame) -> DataFrame:
         *[F.max(F.when(tot, F.col(c).cast("double"))).alias(f"_t_{c}") for c in COUNTED_FIELDS],
         *[F.sum(F.when(other, F.col(c).cast("double"))).alias(f"_s_{c}") for c in COUNTED_FIELDS],
     )
-    checked = agg.filter((F.col("_tots") >= 1) & (F.col("_others") >= 1))
-    single = checked.filter(F.col("_tots") == 1).select(
+    single = agg.filter((F.col("_tots") == 1) & (F.col("_others") >= 1)).select(
         "player",
         "season",
         F.explode(
@@ -108,7 +107,7 @@ def tot_row_consistency(current: DataFrame) -> DataFrame:
         ).alias("_f"),
     ).select("player", "season", "_f.*")
     single = single.filter(~F.col("tot_value").eqNullSafe(F.col("team_sum")))
-    several = checked.filter(F.col("_tots") > 1).select(
+    several = agg.filter(F.col("_tots") > 1).select(
         "player",
         "season",
         F.lit("tot_lines").alias("field"),

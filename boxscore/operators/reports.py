@@ -48,10 +48,9 @@ def _candidates(current: DataFrame, bios: DataFrame, position: str) -> DataFrame
 
 
 def _tie_break(stat: str, with_position: bool) -> list[Column]:
-    order = [F.desc_nulls_last(stat), F.asc("player"), F.asc("team"), F.asc("row_id")]
     if with_position:
-        order.append(F.asc_nulls_last("bio_position"))
-    return order
+        return [F.desc_nulls_last(stat), *[F.asc_nulls_last(c) for c in ["player", "team", "row_id", "bio_position"]]]
+    return [F.desc_nulls_last(stat), F.asc("player"), F.asc("team"), F.asc("row_id")]
 
 
 def _ranked(df: DataFrame, order: list[Column], limit: int, per_season: bool) -> DataFrame:

@@ -96,6 +96,14 @@ def similar_players_fast(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.similar_players_approx(_current(spark, folder), _bios(spark, folder), k=5)
 
 
+def similar_to_top_scorer(spark: SparkSession, folder: str) -> DataFrame:
+    """Three players most similar to the one with the most points in a line of the latest season."""
+    cur, bios = _current(spark, folder), _bios(spark, folder)
+    top = cur.orderBy(F.desc_nulls_last("season"), F.desc_nulls_last("pts"), "row_id").limit(1)
+    found = cohorts.similar_to(cur, bios, top.select(F.col("player").alias("name")), k=3)
+    return found.filter(F.col("rank").isNotNull()).select("rank", "player", "similarity_score", "ppg", "rpg", "apg")
+
+
 def compare_with_most_similar(spark: SparkSession, folder: str) -> DataFrame:
     """Every player compared with its single most similar player."""
     cur, bios = _current(spark, folder), _bios(spark, folder)

@@ -527,10 +527,10 @@ g AS (
     {", ".join(f"max(CAST({c} AS DOUBLE)) FILTER (WHERE team = 'TOT') AS t_{c}, sum(CAST({c} AS DOUBLE)) FILTER (WHERE team IS DISTINCT FROM 'TOT') AS s_{c}" for c in ["games", "minutes", "pts", "trb", "ast", "stl", "blk"])}
   FROM cur GROUP BY player, season
 ),
-checked AS (SELECT * FROM g WHERE tots >= 1 AND others >= 1)
-{" UNION ALL ".join(f"SELECT player, season, '{c}' AS field, t_{c} AS tot_value, s_{c} AS team_sum FROM checked WHERE tots = 1 AND t_{c} IS DISTINCT FROM s_{c}" for c in ["games", "minutes", "pts", "trb", "ast", "stl", "blk"])}
+checked AS (SELECT * FROM g WHERE tots = 1 AND others >= 1)
+{" UNION ALL ".join(f"SELECT player, season, '{c}' AS field, t_{c} AS tot_value, s_{c} AS team_sum FROM checked WHERE t_{c} IS DISTINCT FROM s_{c}" for c in ["games", "minutes", "pts", "trb", "ast", "stl", "blk"])}
 UNION ALL
-SELECT player, season, 'tot_lines', CAST(tots AS DOUBLE), CAST(NULL AS DOUBLE) FROM checked WHERE tots > 1
+SELECT player, season, 'tot_lines', CAST(tots AS DOUBLE), CAST(NULL AS DOUBLE) FROM g WHERE tots > 1
 """
 
 POSITION_COUNTS_SQL = """

@@ -34,7 +34,7 @@ def season_line_problem(df: DataFrame) -> Column:
     for c in SHOOTING_FRACTIONS:
         bad_fraction = bad_fraction | F.coalesce((F.col(c) < 0) | (F.col(c) > 1), F.lit(False))
     return (
-        F.when(F.col("player").isNull() | (F.trim(F.col("player")) == ""), F.lit("missing player"))
+        F.when(F.col("player").isNull() | F.col("player").rlike(r"(?U)^\s*$"), F.lit("missing player"))
         .when(F.col("season").isNull(), F.lit("missing season"))
         .when(F.coalesce(F.col("games") < 0, F.lit(False)), F.lit("negative games"))
         .when(bad_fraction, F.lit("shooting fraction outside [0, 1]"))

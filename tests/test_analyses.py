@@ -184,3 +184,49 @@ def test_team_roster_changes_match_brute_force(spark, odd):
     got = {(r["team"], r["season"]): (r["joined"], r["left"], r["kept"])
            for r in league.team_roster_changes(cur).collect()}
     assert got == want
+
+
+def test_search_for_one_player_matches_search_for_all(spark, odd):
+    cur, bios = odd
+    extra = bios.limit(1).withColumns({"name": cur.select("player").limit(1).scalar(), "position": F.lit(None).cast("string")})
+    bios = bios.unionByName(extra)
+    everyone = cohorts.similar_players(cur, bios, 3)
+    names = cur.select(F.col("player").alias("name")).distinct().orderBy("name").limit(20)
+    few = cohorts.similar_to(cur, bios, names, 3)
+    want = everyone.join(names.select(F.col("name").alias("target")), "target", "left_semi").select(few.columns)
+    assert sorted(map(repr, few.collect())) == sorted(map(repr, want.collect())) and few.count() > 20
+
+
+def test_lookup_keeps_null_fields_and_limit(spark, odd):
+    cur, bios = odd
+    name = cur.orderBy("row_id").first()["player"]
+    look = PlayerLookup(cur.withColumn("fg3_pct", F.lit(None).cast("double")), bios)
+    assert look.get_player_career_stats(name)["fg3_pct"] is None
+    assert len(look.find_similar_players(name, limit=2)) <= 2
+    assert look.find_similar_players("Nobody At All") == [{"error": "No stats found for Nobody At All."}]
+
+
+def test_snapshot_describes_an_empty_table(spark):
+    rows = preview.schema_sample_snapshot({"t": spark.createDataFrame([], "a int, b string")}).orderBy("ordinal").collect()
+    assert [(r.column_name, r.data_type, r.samples) for r in rows] == [("a", "int", []), ("b", "string", [])]
+
+
+def test_null_team_comes_last_in_efficiency_ties(spark, odd):
+    from boxscore.operators.reports import efficiency_leaders
+
+    cur, bios = odd
+    line = cur.orderBy("row_id").limit(1).withColumns({"player": F.lit("A"), "season": F.lit(2010), "games": F.lit(50), "per": F.lit(9.0)})
+    tied = line.withColumns({"team": F.lit(None).cast("string"), "ws": F.lit(1.0)}).unionByName(line.withColumns({"team": F.lit("BOS"), "ws": F.lit(2.0)}))
+    bio = bios.limit(1).withColumns({"name": F.lit("A"), "position": F.lit("C")})
+    assert [r.ws for r in efficiency_leaders(tied, bio, 2010, "C", 20, "per", 5).orderBy("rank").collect()] == [2.0, 1.0]
+
+
+def test_white_space_is_no_player_and_several_totals_are_reported(spark, odd):
+    from boxscore.operators.quality import tot_row_consistency
+    from boxscore.sources.ingest import clean_season_lines
+
+    line = odd[0].orderBy("row_id").limit(1).withColumns({"season": F.lit(2010), "team": F.lit("TOT")})
+    _, bad = clean_season_lines(line.withColumn("player", F.lit("\t\u00a0")))
+    assert [r.reason for r in bad.collect()] == ["missing player"]
+    twice = line.unionByName(line.withColumn("row_id", F.col("row_id") + 1))
+    assert [(r.field, r.tot_value) for r in tot_row_consistency(twice).collect()] == [("tot_lines", 2.0)]
