@@ -42,7 +42,7 @@ class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
         import xxhash
 
-        if len(self) > 1_000_000:
+        if len(self) > 200_000:  # bounds memory only
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
