@@ -98,7 +98,7 @@ def encoder(path: str) -> PieceEncoder:
     return PieceEncoder(path)
 
 
-def slices(texts: list[str | None], chars: int = 4_000_000):
+def slices(texts: list[str | None], chars: int = 1_000_000):
     """Ranges (start, end) of consecutive texts with about so many characters together."""
     start = size = 0
     for i, t in enumerate(texts):
