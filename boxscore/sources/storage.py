@@ -48,6 +48,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath, jvm
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`new_folder` named in this run and whose rows are no longer needed."""
+    fs, hpath, _ = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of table ``root/name`` and point readers at it.
 
