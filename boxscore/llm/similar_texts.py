@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxscore.llm.components import components
-from boxscore.llm.tables import id_and_text, read_documents, written
+from boxscore.llm.tables import id_and_text, limit_batches, passing_tables, read_documents, written
 
 _SLOTS = 1 << 24  # counters of the frequency sketch, one byte each, whatever the input's size
 _BLOCK = 1 << 10
@@ -120,7 +120,7 @@ def _prefixes(docs: DataFrame, size: int, percent: int, model) -> DataFrame:
             arrays = [pa.array(n, pa.int64()), pa.array(same, pa.binary()), *(pa.array(x, pa.list_(pa.int64())) for x in (least, one))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *arrays], ["doc_id", "n", "same", "least", "one"])
 
-    return written(docs.mapInArrow(make, "doc_id long, n long, same binary, least array<long>, one array<long>"), "prefixes")
+    return docs.mapInArrow(make, "doc_id long, n long, same binary, least array<long>, one array<long>")
 
 
 def _second_prefixes(docs: DataFrame, size: int, percent: int, model) -> DataFrame:
@@ -156,8 +156,6 @@ def _only(table: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose whole texts are similar enough."""
-    texts = written(_only(docs, pairs), "compared-texts")
-    side = lambda c: texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
 
     def compare(batches):
         known: dict[int, np.ndarray] = {}
@@ -177,8 +175,11 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    joined = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
-    return written(joined.mapInArrow(compare, "a long, b long"), "similar-pairs")
+    with passing_tables(docs.sparkSession) as passing:
+        texts = passing(_only(docs, pairs), "compared-texts")
+        side = lambda c: texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
+        joined = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
+        return written(joined.mapInArrow(compare, "a long, b long"), "similar-pairs")
 
 
 def _reachable(n_a: Column, place_a: Column, n_b: Column, place_b: Column, percent: int) -> Column:
@@ -190,6 +191,52 @@ def _reachable(n_a: Column, place_a: Column, n_b: Column, place_b: Column, perce
     return (100 + percent) * F.least(n_a - place_a, n_b - place_b) >= percent * (n_a + n_b)
 
 
+def _equal_sets(full: DataFrame) -> DataFrame:
+    """``a, b``: every text whose set equals that of a smaller ``doc_id``, with the smallest one."""
+    equal = full.groupBy("same").agg(F.min("doc_id").alias("b"), F.count("*").alias("rows")).where("rows > 1")
+    return written(full.select("same", F.col("doc_id").alias("a")).join(equal, "same").where("a != b").select("a", "b"), "equal-sets")
+
+
+def _provisional_links(full: DataFrame, copies: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Similar pairs among each text and the smallest texts with the same MinHash values."""
+    nodes = full.join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti")
+    with passing_tables(docs.sparkSession) as passing:
+        minima = passing(nodes.select("doc_id", F.posexplode("least").alias("place", "shingle")), "minima")
+        hubs = minima.groupBy("place", "shingle").agg(F.min("doc_id").alias("b"), F.count("*").alias("rows")).where("rows > 1")
+        met = minima.join(hubs, ["place", "shingle"]).where("doc_id != b").groupBy(F.col("doc_id").alias("a"), "b").count()
+        return _verified(passing(met.where(F.col("count") >= _AGREE).select("a", "b"), "near-pairs"), docs, size, percent)
+
+
+def _candidates(full: DataFrame, copies: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of different provisional components that pass the filter of the first order."""
+    state = components(links).select(F.col("node").alias("doc_id"), "component").unionByName(
+        copies.select(F.col("a").alias("doc_id"), F.lit(None).cast("long").alias("component"))
+    ).withColumn("known", F.lit(True))
+    with passing_tables(full.sparkSession) as passing:
+        labelled = passing(
+            full.join(state, "doc_id", "left").where("known is null or component is not null")
+            .select("doc_id", "n", F.coalesce("component", "doc_id").alias("component"), "one"),
+            "labelled-prefixes",
+        )
+        posted = labelled.select("doc_id", "n", "component", F.posexplode("one").alias("place", "shingle"))
+        between = posted.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("shingle")
+        shared = passing(posted.join(between, "shingle", "left_semi"), "shared-shingles")
+        a, b = (shared.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "n", "component", "place")]) for s in "ab")
+        possible = _reachable(F.col("n_a"), F.col("place_a"), F.col("n_b"), F.col("place_b"), percent) & (F.col("component_a") < F.col("component_b"))
+        return written(a.join(b, "shingle").where(possible).select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct(), "first-filter")
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int, model) -> DataFrame:
+    """The pairs that also pass the filter of the second order and are similar."""
+    with passing_tables(docs.sparkSession) as passing:
+        second = passing(_second_prefixes(_only(docs, pairs), size, percent, model), "second-prefixes")
+        side = lambda c: second.select(F.col("doc_id").alias(c), F.col("n").alias(f"n_{c}"), F.col("two").alias(f"two_{c}"))
+        met = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("met", F.get(F.array_intersect("two_a", "two_b"), F.lit(0)))
+        place = lambda c: F.array_position(f"two_{c}", F.col("met")) - 1
+        both = met.where(_reachable(F.col("n_a"), place("a"), F.col("n_b"), place("b"), percent)).select("a", "b")
+        return _verified(passing(both, "both-filters"), docs, size, percent)
+
+
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id``: groups of texts linked by Jaccard similarity.
 
@@ -199,42 +246,17 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     words, null and empty ones are linked with nothing, nor are rows without
     ``doc_id``.
     """
+    limit_batches(docs.sparkSession)
     docs = id_and_text(docs)
     model = docs.sparkSession.sparkContext.broadcast(_common_classes(docs, size))  # one byte for each counter
-    sets = _prefixes(docs, size, percent, model)
-    full = sets.where("n > 0 and doc_id is not null")
-    equal = full.groupBy("same").agg(F.min("doc_id").alias("b"), F.count("*").alias("rows")).where("rows > 1")
-    copies = written(full.select("same", F.col("doc_id").alias("a")).join(equal, "same").where("a != b").select("a", "b"), "equal-sets")
-
-    # Provisional links, to the smallest text with the same MinHash value.
-    nodes = full.join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti")
-    minima = written(nodes.select("doc_id", F.posexplode("least").alias("place", "shingle")), "minima")
-    hubs = minima.groupBy("place", "shingle").agg(F.min("doc_id").alias("b"), F.count("*").alias("rows")).where("rows > 1")
-    met = minima.join(hubs, ["place", "shingle"]).where("doc_id != b").groupBy(F.col("doc_id").alias("a"), "b").count()
-    near = written(met.where(F.col("count") >= _AGREE).select("a", "b"), "near-pairs")
-    links = _verified(near, docs, size, percent)
-
-    # Links between different provisional components.
-    state = components(links).select(F.col("node").alias("doc_id"), "component").unionByName(
-        copies.select(F.col("a").alias("doc_id"), F.lit(None).cast("long").alias("component"))
-    ).withColumn("known", F.lit(True))
-    labelled = written(
-        full.join(state, "doc_id", "left").where("known is null or component is not null")
-        .select("doc_id", "n", F.coalesce("component", "doc_id").alias("component"), "one"),
-        "labelled-prefixes",
-    )
-    posted = labelled.select("doc_id", "n", "component", F.posexplode("one").alias("place", "shingle"))
-    between = posted.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("shingle")
-    shared = written(posted.join(between, "shingle", "left_semi"), "shared-shingles")
-    a, b = (shared.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "n", "component", "place")]) for s in "ab")
-    possible = _reachable(F.col("n_a"), F.col("place_a"), F.col("n_b"), F.col("place_b"), percent) & (F.col("component_a") < F.col("component_b"))
-    pairs = written(a.join(b, "shingle").where(possible).select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct(), "first-filter")
-    second = written(_second_prefixes(_only(docs, pairs), size, percent, model), "second-prefixes")
-    side = lambda c: second.select(F.col("doc_id").alias(c), F.col("n").alias(f"n_{c}"), F.col("two").alias(f"two_{c}"))
-    met = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("met", F.get(F.array_intersect("two_a", "two_b"), F.lit(0)))
-    place = lambda c: F.array_position(f"two_{c}", F.col("met")) - 1
-    both = met.where(_reachable(F.col("n_a"), place("a"), F.col("n_b"), place("b"), percent)).select("a", "b")
-    links = links.unionByName(_verified(written(both, "both-filters"), docs, size, percent)).unionByName(copies)
+    with passing_tables(docs.sparkSession) as passing:
+        made = passing(_prefixes(docs, size, percent, model), "prefixes")
+        sets = written(made.select("doc_id", "n"), "set-sizes")
+        full = made.where("n > 0 and doc_id is not null")
+        copies = _equal_sets(full)
+        links = _provisional_links(full, copies, docs, size, percent)
+        pairs = _candidates(full, copies, links, percent)
+    links = links.unionByName(_confirmed(pairs, docs, size, percent, model)).unionByName(copies)
 
     groups = components(links).select(F.col("node").alias("doc_id"), "component")
     return sets.join(groups, "doc_id", "left").select(
