@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxscore.llm.tables import id_and_text, read_documents, tokenizer_file, written
+from boxscore.llm.tables import id_and_text, limit_batches, read_documents, tokenizer_file, written
 
 #: Where texts are split before merging: contractions, then letters, digits and other signs, each
 #: with a space before, then white space.
@@ -91,6 +91,7 @@ def encode(docs: DataFrame, ranks: str, pattern: str = SPLIT, chunk: int = 32_76
             keys = [batch.column(i) for i in range(batch.num_columns - 1)]
             yield pa.RecordBatch.from_arrays([*keys, pa.array(ids, pa.list_(pa.int32()))], [*batch.schema.names[:-1], "ids"])
 
+    limit_batches(docs.sparkSession)
     rows = id_and_text(docs)
     short = rows.where(F.coalesce(F.length("text"), F.lit(0)) <= chunk).mapInArrow(encoded, "doc_id long, ids array<int>")
     long = written(rows.where(F.length("text") > chunk).withColumn("row", F.monotonically_increasing_id()), "long-texts")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxscore.llm.tables import id_and_text, read_documents, tokenizer_file
+from boxscore.llm.tables import id_and_text, limit_batches, read_documents, tokenizer_file
 from boxscore.llm.wordpieces import encoder, slices
 
 PIECES = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -119,6 +119,7 @@ def pack_documents(
         if waiting:
             yield emit()
 
+    limit_batches(docs.sparkSession)
     return id_and_text(docs).mapInArrow(pack, PIECES)
 
 

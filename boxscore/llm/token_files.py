@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxscore.llm import simple8b
-from boxscore.llm.tables import id_and_text, read_documents, tokenizer_file, written
+from boxscore.llm.tables import id_and_text, limit_batches, read_documents, tokenizer_file, written
 from boxscore.llm.wordpieces import encoder, slices
 from boxscore.sources.storage import new_folder
 
@@ -82,6 +82,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
             out.close()
             yield pa.RecordBatch.from_pydict({"file": [name], "part": [part], "docs": [n_docs], "tokens": [n_tokens]})
 
+    limit_batches(docs.sparkSession)
     rows = id_and_text(docs).withColumn(
         "doc_id", F.coalesce("doc_id", F.raise_error(F.lit("a document without doc_id")).cast("long"))
     )
