@@ -15,6 +15,8 @@ components, and the join proper looks only for links between those.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,7 +26,7 @@ from boxscore.llm.components import components
 from boxscore.llm.tables import id_and_text, limit_batches, passing_tables, read_documents, written
 
 _SLOTS = 1 << 24  # counters of the frequency sketch, one byte each, whatever the input's size
-_BLOCK = 1 << 10
+_BLOCK = 1 << 13
 _LEAST = 8  # MinHash values that look for provisional links
 _AGREE = 3  # of them must agree before whole texts are compared
 _U = np.uint64
@@ -48,7 +50,7 @@ class _WordHashes(dict):
         return value
 
 
-_words = _WordHashes()
+_words = _WordHashes()  # emptied after each task: Spark keeps its Python workers for other work
 
 
 def shingles(text: str | None, size: int) -> np.ndarray:
@@ -76,14 +78,15 @@ def _common_classes(docs: DataFrame, size: int) -> np.ndarray:
             for text in batch.column("text").to_pylist():
                 at = shingles(text, size) >> _SHIFT
                 counts[at] += counts[at] < 255
-        blocks = [c.tobytes() for c in counts.reshape(-1, _BLOCK)]
+        _words.clear()
+        blocks = [zlib.compress(c.tobytes(), 1) for c in counts.reshape(-1, _BLOCK)]
         yield pa.RecordBatch.from_pydict({"block": pa.array(range(len(blocks)), pa.int32()), "counts": blocks})
 
     def add(batches):
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts").to_pylist()):
-                sums[block] = sums.get(block, 0) + np.frombuffer(counts, np.uint8).astype(np.int64)
+                sums[block] = sums.get(block, 0) + np.frombuffer(zlib.decompress(counts), np.uint8).astype(np.int64)
         levels = [np.rint(4 * np.log2(1 + c)).astype(np.uint8).tobytes() for c in sums.values()]
         yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array(levels, pa.binary())], ["block", "levels"])
 
@@ -119,6 +122,7 @@ def _prefixes(docs: DataFrame, size: int, percent: int, model) -> DataFrame:
                 one.append(_prefix(own, model.value, percent, 1))
             arrays = [pa.array(n, pa.int64()), pa.array(same, pa.binary()), *(pa.array(x, pa.list_(pa.int64())) for x in (least, one))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *arrays], ["doc_id", "n", "same", "least", "one"])
+        _words.clear()
 
     return docs.mapInArrow(make, "doc_id long, n long, same binary, least array<long>, one array<long>")
 
@@ -131,6 +135,7 @@ def _second_prefixes(docs: DataFrame, size: int, percent: int, model) -> DataFra
             sets = [shingles(text, size) for text in batch.column("text").to_pylist()]
             two = pa.array([_prefix(own, model.value, percent, 2) for own in sets], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), two], ["doc_id", "n", "two"])
+        _words.clear()
 
     return docs.mapInArrow(make, "doc_id long, n long, two array<long>")
 
@@ -174,6 +179,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        _words.clear()
 
     with passing_tables(docs.sparkSession) as passing:
         texts = passing(_only(docs, pairs), "compared-texts")
@@ -229,12 +235,13 @@ def _candidates(full: DataFrame, copies: DataFrame, links: DataFrame, percent: i
 def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int, model) -> DataFrame:
     """The pairs that also pass the filter of the second order and are similar."""
     with passing_tables(docs.sparkSession) as passing:
-        second = passing(_second_prefixes(_only(docs, pairs), size, percent, model), "second-prefixes")
+        texts = passing(_only(docs, pairs), "candidate-texts")
+        second = passing(_second_prefixes(texts, size, percent, model), "second-prefixes")
         side = lambda c: second.select(F.col("doc_id").alias(c), F.col("n").alias(f"n_{c}"), F.col("two").alias(f"two_{c}"))
         met = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("met", F.get(F.array_intersect("two_a", "two_b"), F.lit(0)))
         place = lambda c: F.array_position(f"two_{c}", F.col("met")) - 1
         both = met.where(_reachable(F.col("n_a"), place("a"), F.col("n_b"), place("b"), percent)).select("a", "b")
-        return _verified(passing(both, "both-filters"), docs, size, percent)
+        return _verified(passing(both, "both-filters"), texts, size, percent)
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
