@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from boxscore.operators.careers import career_features
 from boxscore.operators.cohorts import player_strengths, position_baselines
+from boxscore.operators.conversations import chat_turns_dedupe
 from boxscore.operators.evaluation import run_summaries, scored_pairs
 from boxscore.operators.preview import schema_sample_snapshot
 from boxscore.sources.storage import publish, read_published, table_exists
@@ -112,3 +113,9 @@ def snapshot_schemas(tables: dict[str, DataFrame], out_root: str) -> DataFrame:
     spark = snap.sparkSession
     publish(snap.withColumn("snapshot_at", F.current_timestamp()), out_root, "schema_snapshot")
     return read_published(spark, out_root, "schema_snapshot").drop("snapshot_at")
+
+
+def publish_clean_turns(turns: DataFrame, out_root: str) -> DataFrame:
+    """Publish the chat log without retries and with normalised roles; returns it as written."""
+    publish(chat_turns_dedupe(turns), out_root, "chat_turns")
+    return read_published(turns.sparkSession, out_root, "chat_turns")

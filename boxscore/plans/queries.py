@@ -379,8 +379,8 @@ def conversation_stats_all(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chat_turns_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """Chat log with retries collapsed and roles normalised."""
-    return conversations.chat_turns_dedupe(_turns(spark, folder))
+    """Chat log with retries collapsed and roles normalised, published as a table."""
+    return jobs.publish_clean_turns(_turns(spark, folder), new_folder(spark, "chat-turns-clean"))
 
 
 # --- previews ----------------------------------------------------------------

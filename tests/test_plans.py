@@ -5,9 +5,17 @@ from __future__ import annotations
 
 import pytest
 
+from boxscore.operators.conversations import chat_turns_dedupe
 from boxscore.plans import queries as q
+from boxscore.sources.tables import read_table
 from tests.conftest import data_dir
 
+
+def clean_turns(spark, folder):
+    """The plan behind the published chat log."""
+    return chat_turns_dedupe(read_table(spark, folder, "chat_turns"))
+
+
 BATCH = [
     q.top_scorers_2015, q.player_profiles_all, q.career_stats_all, q.season_progressions_all,
     q.consecutive_player_comparisons, q.position_baselines_all, q.player_strengths_all,
@@ -22,7 +30,7 @@ BATCH = [
     q.players_by_birthplace_all, q.eval_criteria_all, q.eval_case_scores_all, q.eval_summary_all,
     q.eval_run_comparison_all, q.eval_version_summary_all, q.criterion_hit_rates_all,
     q.response_timeouts_all, q.conversation_windows, q.chat_history_buffers,
-    q.conversation_exchange_pairs_all, q.conversation_stats_all, q.chat_turns_clean,
+    q.conversation_exchange_pairs_all, q.conversation_stats_all, clean_turns,
 ]
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
 
