@@ -25,7 +25,7 @@ class PieceEncoder:
     ``max_pieces`` bounds the memory for known pieces, not what can be encoded.
     """
 
-    def __init__(self, path: str, max_pieces: int = 200_000):
+    def __init__(self, path: str, max_pieces: int = 500_000):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
