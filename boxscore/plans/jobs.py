@@ -11,49 +11,36 @@ from boxscore.operators.cohorts import player_strengths, position_baselines
 from boxscore.operators.conversations import chat_turns_dedupe
 from boxscore.operators.evaluation import run_summaries, scored_pairs
 from boxscore.operators.preview import schema_sample_snapshot
-from boxscore.sources.storage import publish, read_published, table_exists
+from boxscore.sources.schemas import SEASON_LINES
+from boxscore.sources.storage import publish, read_published
 from boxscore.sources.tables import current_lines, latest_per_row_id, requested_names
 
-ROW_BUCKETS = 64  # hash buckets of row_id in the current season-lines table
 
+def upsert_season_lines(deliveries: DataFrame, table_path: str) -> DataFrame:
+    """Merge deliveries into the season-lines table at ``table_path``; returns its current lines.
 
-def upsert_season_lines(deliveries: DataFrame, table_path: str, buckets: int = ROW_BUCKETS) -> DataFrame:
-    """Merge deliveries into the current season-lines table at ``table_path``.
-
-    The table keeps one row per ``row_id`` -- the version with the greatest
-    ``ingested_at`` -- and is partitioned by a hash bucket of ``row_id``.  A
-    merge reads only the buckets the deliveries touch (the semi join on the
-    bucket prunes the other partitions), keeps the newest version of each
-    row_id, and rewrites just those buckets with dynamic partition
-    overwrite.  Taking the newest version is order-free and idempotent, so
-    merging the same deliveries again, in any order or batches, or rerunning
-    after a stop, yields the same table.  Returns the table as written.
+    The table is a folder of versions that only grows: a merge appends the
+    newest version of each delivered ``row_id``, and :func:`read_current_table`
+    picks the newest of all.  So a small delivery writes little, a stop at any
+    point loses nothing, and merging the same deliveries again, in any order
+    or split into any batches, gives the same lines.
     """
-    spark = deliveries.sparkSession
-    incoming = latest_per_row_id(deliveries).withColumn(
-        "row_bucket", F.pmod(F.xxhash64("row_id"), F.lit(buckets)).cast("int")
-    )
-    if table_exists(spark, table_path):
-        existing = spark.read.parquet(table_path)
-        touched = incoming.select("row_bucket").distinct()
-        old = existing.join(touched, "row_bucket", "left_semi").select(*incoming.columns)
-        merged = latest_per_row_id(old.unionByName(incoming))
-    else:
-        merged = incoming
-    # Materialise before the write replaces the partitions it was read from.
-    merged = merged.checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("row_bucket")
-        .parquet(table_path)
-    )
-    return read_current_table(spark, table_path)
+    latest_per_row_id(deliveries).write.mode("append").parquet(table_path)
+    return read_current_table(deliveries.sparkSession, table_path)
 
 
 def read_current_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current season-lines table without its bucket column."""
-    return spark.read.parquet(table_path).drop("row_bucket")
+    """One row per ``row_id`` of a season-lines table: the version with the greatest ``ingested_at``."""
+    return latest_per_row_id(spark.read.schema(SEASON_LINES).parquet(table_path))
+
+
+def compact_season_lines(spark: SparkSession, table_path: str, out_root: str) -> str:
+    """Publish the current lines without older versions.
+
+    Returns the new folder, which can take the place of ``table_path`` in
+    later merges.  Do this between deliveries, not while a merge is unfinished.
+    """
+    return publish(read_current_table(spark, table_path), out_root, "season_lines")
 
 
 def nightly_player_refresh(

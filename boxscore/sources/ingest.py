@@ -89,23 +89,16 @@ def ingest_agent_responses(spark: SparkSession, source: str, out_root: str, fmt:
     return read_published(spark, out_root, "agent_responses")
 
 
-CHAT_BUCKETS = 64  # hash buckets of conv_id in the published chat log
-
-
-def ingest_chat_turns(
-    spark: SparkSession, source: str, out_root: str, fmt: str = "parquet", buckets: int = CHAT_BUCKETS
-) -> DataFrame:
+def ingest_chat_turns(spark: SparkSession, source: str, out_root: str, fmt: str = "parquet") -> DataFrame:
     """Load chat logs, keep one row per (conv_id, turn) and publish the log.
 
-    The table is partitioned by a hash bucket of conv_id, and rows are sorted
-    by (conv_id, turn) inside each file, so a memory lookup for one
-    conversation reads one bucket and can skip row groups by statistics.
+    Files cover ranges of (conv_id, turn) and are sorted inside, so a lookup
+    of one conversation skips all others by the files' statistics, and a very
+    long conversation spreads over several files.
     """
-    raw = read_source(spark, source, "chat_turns", fmt).dropDuplicates(["conv_id", "turn"])
-    bucketed = raw.withColumn("conv_bucket", F.pmod(F.xxhash64("conv_id"), F.lit(buckets)).cast("int"))
-    laid_out = bucketed.repartition("conv_bucket").sortWithinPartitions("conv_id", "turn")
-    publish(laid_out, out_root, "chat_turns", partition_by=["conv_bucket"])
-    return read_published(spark, out_root, "chat_turns").select(*SCHEMAS["chat_turns"].fieldNames())
+    turns = read_source(spark, source, "chat_turns", fmt).dropDuplicates(["conv_id", "turn"])
+    publish(turns.repartitionByRange("conv_id", "turn").sortWithinPartitions("conv_id", "turn"), out_root, "chat_turns")
+    return read_published(spark, out_root, "chat_turns")
 
 
 def read_test_cases_json(spark: SparkSession, path: str) -> DataFrame:

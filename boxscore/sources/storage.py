@@ -19,6 +19,8 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
+from pyspark.sql import functions as F
 
 _POINTER = "_LATEST"  # prefix of the pointer files naming a published version
 
@@ -107,46 +109,28 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(version)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table with committed data exists at ``path``.
+def append_batch(rows: DataFrame, table_path: str, batch_id: int) -> None:
+    """Append what one micro-batch computed; nothing already written is touched.
 
-    Dynamic partition overwrite moves partition folders into place only when
-    a write commits (and writes no root ``_SUCCESS`` marker), so any visible
-    data file or partition folder means committed data.
+    ``rows`` must hold the full new set of rows for each of its keys, a key's
+    rows in one partition.  :func:`read_latest` then shows the newest set of
+    every key.  A batch that is replayed after a stop appends its rows again,
+    and the later attempt wins, whether or not the first one was complete.
     """
-    fs, hpath, _ = _fs(spark, path)
-    if not fs.exists(hpath):
-        return False
-    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
+    stamp = {"_batch": F.lit(batch_id).cast("bigint"), "_attempt": F.lit(time.time_ns()).cast("bigint")}
+    rows.withColumns(stamp).write.mode("append").parquet(table_path)
 
 
-def merge_by_key(updates: DataFrame, table_path: str, key: list[str], bucket_of: str, buckets: int) -> None:
-    """Replace the rows of ``updates``' keys in a bucketed table, keeping all others.
+def _newest_sets(spark: SparkSession, table_path: str, key: list[str]) -> DataFrame:
+    newest = W.partitionBy(*key).orderBy(F.desc("_batch"), F.desc("_attempt"))
+    return spark.read.parquet(table_path).withColumn("_rank", F.rank().over(newest)).filter("_rank = 1").drop("_rank")
 
-    The table at ``table_path`` is partitioned by ``bucket = pmod(xxhash64(bucket_of),
-    buckets)``.  Only buckets that ``updates`` touches are read and rewritten
-    (dynamic partition overwrite); inside them, existing rows whose ``key``
-    appears in ``updates`` are replaced by the update rows.  ``updates`` must
-    hold the full new set of rows for each of its keys.
-    """
-    from pyspark.sql import functions as F
-
-    spark = updates.sparkSession
-    incoming = updates.withColumn("bucket", F.pmod(F.xxhash64(bucket_of), F.lit(buckets)).cast("int"))
-    if table_exists(spark, table_path):
-        existing = spark.read.parquet(table_path)
-        touched = incoming.select("bucket").distinct()
-        kept = existing.join(touched, "bucket", "left_semi").join(
-            incoming.select(*key).distinct(), key, "left_anti"
-        )
-        merged = kept.select(*incoming.columns).unionByName(incoming)
-    else:
-        merged = incoming
-    # Materialise before the write replaces the partitions it was read from.
-    merged = merged.checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table_path)
-    )
+
+def read_latest(spark: SparkSession, table_path: str, key: list[str]) -> DataFrame:
+    """The newest rows of every key in a table that :func:`append_batch` fills."""
+    return _newest_sets(spark, table_path, key).drop("_batch", "_attempt")
+
+
+def compact_batches(spark: SparkSession, table_path: str, key: list[str], root: str, name: str) -> str:
+    """Publish the table without superseded rows; its new folder can take the place of ``table_path``."""
+    return publish(_newest_sets(spark, table_path, key), root, name)

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from boxscore.operators.evaluation import TIMEOUT_SECONDS, scored_pairs
-from boxscore.sources.storage import merge_by_key
-
-HOUR_BUCKETS = 16  # hash buckets of window_start in the latency table
+from boxscore.sources.storage import append_batch, read_latest
 
 
 def _trigger(writer, available_now: bool):
@@ -21,13 +19,11 @@ def start_scores(
 ) -> StreamingQuery:
     """Append the score of every newly arrived response to a results table.
 
-    The stream drops re-logged copies of a ``response_id`` with a
-    de-duplication state, joins the static (broadcast) test cases and appends
-    to a Parquet sink, whose commit log makes the output exactly-once across
-    restarts.
+    Scoring drops re-logged copies of a ``response_id`` with a
+    de-duplication state and joins the static test cases.  The Parquet sink's
+    commit log makes the output exactly-once across restarts.
     """
-    responses = stream.dropDuplicates(["response_id"])
-    scores = scored_pairs(test_cases, responses).select(
+    scores = scored_pairs(test_cases, stream).select(
         "response_id", "run_id", "case_name", "query", "response",
         "n_criteria", "n_met", "success_rate", "response_time",
     )
@@ -63,12 +59,17 @@ def start_latency(
 
     Windows are never closed by a watermark: a late response updates its
     hour (state holds one small aggregate per hour), and each micro-batch
-    replaces the rows of the hours it changed.
+    appends new figures for the hours it changed.
     """
     hourly = hourly_latency(stream.dropDuplicates(["response_id"]))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(batch, table_path, ["window_start"], "window_start", HOUR_BUCKETS)
+        append_batch(batch, table_path, batch_id)
 
     writer = hourly.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
+
+
+def read_latency(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest figures of every hour."""
+    return read_latest(spark, table_path, ["window_start"])

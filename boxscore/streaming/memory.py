@@ -16,21 +16,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from boxscore.functions.text import normalized_role
 from boxscore.operators.conversations import MEMORY_EXCHANGES
-from boxscore.sources.storage import merge_by_key
+from boxscore.sources.storage import append_batch, read_latest
 
 MEMORY_SCHEMA = "conv_id bigint, turn bigint, role string, text string, exchange bigint"
 STATE_SCHEMA = (
     "turns array<bigint>, is_user array<boolean>, "
     "win_turns array<bigint>, win_roles array<string>, win_texts array<string>"
 )
-CONV_BUCKETS = 64  # hash buckets of conv_id in the memory table
 
 
 def memory_window(
@@ -100,11 +99,11 @@ def start_memory(
 ) -> StreamingQuery:
     """Maintain the memory table at ``table_path`` from a chat-turn stream.
 
-    Each micro-batch replaces the rows of the conversations it changed.
+    Each micro-batch appends the new windows of the conversations it changed.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(batch, table_path, ["conv_id"], "conv_id", CONV_BUCKETS)
+        append_batch(batch, table_path, batch_id)
 
     writer = (
         memory_updates(stream, k)
@@ -114,3 +113,8 @@ def start_memory(
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def read_memory(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest window of every conversation."""
+    return read_latest(spark, table_path, ["conv_id"])

@@ -1,8 +1,8 @@
 """Streaming jobs run to completion over a folder of tables.
 
 Each function streams one source table of ``folder`` with an
-``availableNow`` trigger -- everything present is processed in micro-batches
-(``maxFilesPerTrigger`` bounds each batch), then the query stops -- writes
+``availableNow`` trigger -- everything present is processed, then the query
+stops -- writes
 into fresh output and checkpoint folders under the session's work folder and
 returns the resulting table.  Rerunning the same query on the same
 checkpoint resumes where it stopped.
@@ -18,8 +18,6 @@ from boxscore.sources.tables import read_table, table_path
 from boxscore.streaming import evaluation, memory, seasons
 from boxscore.streaming.sources import read_stream
 
-FILES_PER_TRIGGER = 1
-
 
 def _folders(spark: SparkSession, label: str) -> tuple[str, str]:
     base = new_folder(spark, label)
@@ -29,7 +27,7 @@ def _folders(spark: SparkSession, label: str) -> tuple[str, str]:
 def season_corrections_stream_run(spark: SparkSession, folder: str) -> DataFrame:
     """Current season lines maintained by the corrections stream."""
     out, chk = _folders(spark, "corrections-stream")
-    stream = read_stream(spark, table_path(folder, "season_lines"), "season_lines", FILES_PER_TRIGGER)
+    stream = read_stream(spark, table_path(folder, "season_lines"), "season_lines")
     seasons.start_corrections(stream, out, chk).awaitTermination()
     return read_current_table(spark, out)
 
@@ -37,7 +35,7 @@ def season_corrections_stream_run(spark: SparkSession, folder: str) -> DataFrame
 def career_stats_stream_run(spark: SparkSession, folder: str) -> DataFrame:
     """Career means maintained by the career-stats stream."""
     base = new_folder(spark, "career-stream")
-    stream = read_stream(spark, table_path(folder, "season_lines"), "season_lines", FILES_PER_TRIGGER)
+    stream = read_stream(spark, table_path(folder, "season_lines"), "season_lines")
     seasons.start_career_stats(stream, f"{base}/lines", f"{base}/stats", f"{base}/checkpoint").awaitTermination()
     return seasons.read_career_stats(spark, f"{base}/stats")
 
@@ -45,15 +43,15 @@ def career_stats_stream_run(spark: SparkSession, folder: str) -> DataFrame:
 def conversation_memory_stream_run(spark: SparkSession, folder: str) -> DataFrame:
     """Conversation memory maintained by the chat-turn stream."""
     out, chk = _folders(spark, "memory-stream")
-    stream = read_stream(spark, table_path(folder, "chat_turns"), "chat_turns", FILES_PER_TRIGGER)
+    stream = read_stream(spark, table_path(folder, "chat_turns"), "chat_turns")
     memory.start_memory(stream, out, chk).awaitTermination()
-    return spark.read.parquet(out).drop("bucket")
+    return memory.read_memory(spark, out)
 
 
 def eval_scores_stream_run(spark: SparkSession, folder: str) -> DataFrame:
     """Response scores appended by the scoring stream."""
     out, chk = _folders(spark, "scores-stream")
-    stream = read_stream(spark, table_path(folder, "agent_responses"), "agent_responses", FILES_PER_TRIGGER)
+    stream = read_stream(spark, table_path(folder, "agent_responses"), "agent_responses")
     cases = read_table(spark, folder, "test_cases")
     evaluation.start_scores(stream, cases, out, chk).awaitTermination()
     return spark.read.parquet(out)
@@ -62,6 +60,6 @@ def eval_scores_stream_run(spark: SparkSession, folder: str) -> DataFrame:
 def response_latency_hourly_run(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly latency figures maintained by the monitoring stream."""
     out, chk = _folders(spark, "latency-stream")
-    stream = read_stream(spark, table_path(folder, "agent_responses"), "agent_responses", FILES_PER_TRIGGER)
+    stream = read_stream(spark, table_path(folder, "agent_responses"), "agent_responses")
     evaluation.start_latency(stream, out, chk).awaitTermination()
-    return spark.read.parquet(out).drop("bucket")
+    return evaluation.read_latency(spark, out)

@@ -1,23 +1,22 @@
 """Streaming maintenance of the current season lines and career means.
 
 Both jobs run ``foreachBatch`` over a stream of season-line deliveries.  The
-stream's checkpoint records which files each micro-batch read; every write a
-batch makes is keyed (by ``row_id`` or by player) and replaces whole
-buckets, so replaying a batch after a failure rewrites the same rows and the
-final tables never hold duplicates.
+stream's checkpoint records which files each micro-batch read.  A batch only
+appends: line versions to one table, recomputed means to another.  Readers
+resolve the newest rows, so a batch that is replayed after a stop changes
+nothing, wherever it had stopped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from boxscore.plans.jobs import read_current_table, upsert_season_lines
-from boxscore.sources.storage import merge_by_key, table_exists
-from boxscore.sources.tables import nan_to_null
-
-PLAYER_BUCKETS = 64  # hash buckets of player in the career-stats table
+from boxscore.plans.jobs import upsert_season_lines
+from boxscore.sources.schemas import SEASON_LINES
+from boxscore.sources.storage import append_batch, read_latest
+from boxscore.sources.tables import current_lines
 
 
 def start_corrections(
@@ -60,40 +59,30 @@ def start_career_stats(
 ) -> StreamingQuery:
     """Keep per-player career means current as lines and corrections arrive.
 
-    Each micro-batch finds the players it touches -- the players of its new
-    versions and of the versions they replace, so a corrected name retracts
-    the line from its old player -- upserts the lines, recomputes the means
-    of just those players from the current lines and replaces their rows in
-    the stats table.  A player left without lines disappears from it.
+    Each micro-batch first adds its lines to the table of versions.  It then
+    touches every player that any version of a delivered ``row_id`` names, so
+    a corrected name takes the line away from its old player, also when the
+    batch is replayed.  Only lines that touched players ever had are read
+    again for the new means.  A player left without lines gets a row without
+    figures, which :func:`read_career_stats` leaves out.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        ids = batch.select("row_id").distinct()
-        touched = batch.select("player")
-        if table_exists(spark, lines_path):
-            before = read_current_table(spark, lines_path).join(ids, "row_id", "left_semi")
-            touched = touched.unionByName(before.select("player"))
-        touched = touched.filter(F.col("player").isNotNull()).distinct().checkpoint()
-        current = nan_to_null(upsert_season_lines(batch, lines_path)).filter(F.col("player").isNotNull())
-        fresh = career_means(current.join(touched, "player", "left_semi"))
-        # Players whose lines all moved away get a tombstone row instead.
-        updates = touched.join(fresh, "player", "left").filter(F.col("seasons").isNotNull())
-        gone = touched.join(fresh, "player", "left_anti")
-        merge_by_key(_with_removals(updates, gone), stats_path, ["player"], "player", PLAYER_BUCKETS)
+        upsert_season_lines(batch, lines_path)
+        versions = batch.sparkSession.read.schema(SEASON_LINES).parquet(lines_path)
+        touched = (
+            versions.join(batch.select("row_id").distinct(), "row_id", "left_semi")
+            .filter(F.col("player").isNotNull()).select("player").distinct().checkpoint()
+        )
+        theirs = versions.join(touched, "player", "left_semi").select("row_id").distinct()
+        current = current_lines(versions.join(theirs, "row_id", "left_semi"))
+        append_batch(touched.join(career_means(current), "player", "left"), stats_path, batch_id)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def _with_removals(updates: DataFrame, gone: DataFrame) -> DataFrame:
-    """Add tombstone rows (``seasons`` NULL) for players that lost all lines."""
-    tomb = gone.select("player", *[F.lit(None).cast(f.dataType).alias(f.name) for f in updates.schema.fields if f.name != "player"])
-    return updates.unionByName(tomb)
-
-
-def read_career_stats(spark, stats_path: str) -> DataFrame:
-    """The maintained career means, without tombstones or the bucket column."""
-    return spark.read.parquet(stats_path).filter(F.col("seasons").isNotNull()).drop("bucket")
-
+def read_career_stats(spark: SparkSession, stats_path: str) -> DataFrame:
+    """The maintained career means of all players with lines."""
+    return read_latest(spark, stats_path, ["player"]).filter(F.col("seasons").isNotNull())

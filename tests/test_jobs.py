@@ -48,6 +48,19 @@ def test_older_version_never_overwrites_newer(spark):
     assert_same_rows(got.collect(), [tuple(r) for r in newest.collect()], newest.columns)
 
 
+def test_compacted_lines_are_the_current_lines_and_take_more(spark):
+    lines = read_table(spark, data_dir("odd"), "season_lines")
+    root = tempfile.mkdtemp(prefix="compact-")
+    half = lines.filter("row_id % 2 = 0")
+    jobs.upsert_season_lines(half, f"{root}/t")
+    jobs.upsert_season_lines(half, f"{root}/t")
+    folder = jobs.compact_season_lines(spark, f"{root}/t", f"{root}/compact")
+    assert spark.read.parquet(folder).count() == half.select("row_id").distinct().count()
+    got = jobs.upsert_season_lines(lines, folder)
+    want = latest_per_row_id(lines)
+    assert_same_rows(got.collect(), [tuple(r) for r in want.collect()], want.columns)
+
+
 def test_ingest_season_lines_quarantines_and_keeps_versions(spark):
     folder = data_dir("odd")
     root = tempfile.mkdtemp(prefix="ingest-")
@@ -77,7 +90,7 @@ def test_ingest_player_bios_collapses_exact_repeats_only(spark):
 def test_ingest_chat_turns_is_one_row_per_turn(spark):
     folder = data_dir("odd")
     root = tempfile.mkdtemp(prefix="ingest-")
-    turns = ingest.ingest_chat_turns(spark, table_path(folder, "chat_turns"), root, buckets=4)
+    turns = ingest.ingest_chat_turns(spark, table_path(folder, "chat_turns"), root)
     raw = read_table(spark, folder, "chat_turns")
     assert turns.count() == raw.select("conv_id", "turn").distinct().count()
     assert _rows(turns) == _rows(raw.dropDuplicates(["conv_id", "turn"]))

@@ -7,11 +7,14 @@ Rows arrive out of order: the files are cut from a shuffled copy.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from boxscore.operators.conversations import conversation_window
@@ -80,12 +83,61 @@ def test_career_stats_stream_equals_batch_means(spark, out):
     assert_same_rows(got.select(*want.columns).collect(), [tuple(r) for r in want.collect()], want.columns)
 
 
+def _stop_once(monkeypatch, module, call: int, written: bool):
+    """Fail at one ``call`` of ``module``'s appends as if the job had been stopped, before or after it has ``written``."""
+    append, calls = module.append_batch, []
+
+    def stopped(*args):
+        calls.append(args)
+        if len(calls) != call or written:
+            append(*args)
+        if len(calls) == call:
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(module, "append_batch", stopped)
+
+
+def test_career_stats_stream_survives_a_stop_between_its_tables(spark, out, monkeypatch):
+    """The second delivery renames a player; the job stops after writing lines, before writing means."""
+    inbox = tempfile.mkdtemp(prefix="renamed-in-")
+    first = {"row_id": 1, "season": 2000, "player": "Old Name", "pts": 10.0, "ingested_at": dt.datetime(2020, 1, 1)}
+    schema = pa.schema({"row_id": pa.int64(), "season": pa.int32(), "player": pa.string(), "pts": pa.float64(), "ingested_at": pa.timestamp("us", "UTC")})
+    renamed = first | {"player": "New Name", "ingested_at": dt.datetime(2020, 1, 2)}
+    start = lambda: seasons.start_career_stats(
+        read_stream(spark, inbox, "season_lines"), f"{out}/lines", f"{out}/stats", f"{out}/chk"
+    ).awaitTermination()
+    _stop_once(monkeypatch, seasons, call=2, written=False)
+    for i, row in enumerate([first, renamed]):
+        pq.write_table(pa.Table.from_pylist([row], schema), os.path.join(inbox, f"part-{i}.parquet"))
+        if i == 0:
+            start()
+            assert [r.player for r in seasons.read_career_stats(spark, f"{out}/stats").collect()] == ["Old Name"]
+    with pytest.raises(StreamingQueryException):
+        start()
+    start()
+    assert [(r.player, r.ppg) for r in seasons.read_career_stats(spark, f"{out}/stats").collect()] == [("New Name", 10.0)]
+
+
+def test_memory_stream_survives_a_stop_after_its_write(spark, out, monkeypatch):
+    folder = data_dir("odd")
+    inbox, slices = _deliveries(folder, "chat_turns", 2)
+    _deliver(inbox, slices, 0, 2)
+    _stop_once(monkeypatch, memory, call=1, written=True)
+    start = lambda: memory.start_memory(read_stream(spark, inbox, "chat_turns"), f"{out}/table", f"{out}/chk", k=3)
+    with pytest.raises(StreamingQueryException):
+        start().awaitTermination()
+    start().awaitTermination()
+    want = conversation_window(read_table(spark, folder, "chat_turns"), k=3)
+    got = memory.read_memory(spark, f"{out}/table").select(*want.columns)
+    assert_same_rows(got.collect(), [tuple(r) for r in want.collect()], want.columns)
+
+
 def test_memory_stream_equals_conversation_window(spark, out):
     folder = _run_twice(
         spark, "chat_turns", 5,
         lambda s: memory.start_memory(s, f"{out}/table", f"{out}/chk", k=3),
     )
-    got = spark.read.parquet(f"{out}/table").drop("bucket")
+    got = memory.read_memory(spark, f"{out}/table")
     want = conversation_window(read_table(spark, folder, "chat_turns"), k=3)
     assert_same_rows(got.select(*want.columns).collect(), [tuple(r) for r in want.collect()], want.columns)
 
@@ -107,7 +159,7 @@ def test_latency_stream_equals_batch_hours(spark, out):
         spark, "agent_responses", 4,
         lambda s: evaluation.start_latency(s, f"{out}/table", f"{out}/chk"),
     )
-    got = spark.read.parquet(f"{out}/table").drop("bucket")
+    got = evaluation.read_latency(spark, f"{out}/table")
     responses = read_table(spark, folder, "agent_responses").dropDuplicates(["response_id"])
     want = evaluation.hourly_latency(responses)
     assert_same_rows(got.select(*want.columns).collect(), [tuple(r) for r in want.collect()], want.columns)
