@@ -224,136 +224,83 @@ def _nearest(k: int, pairs: DataFrame) -> DataFrame:
     return scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
 
 
-# Coordinates of the search grid: the first three score terms, scaled so that
-# the squared grid distance never exceeds the score.
-GRID_AXES = [("pts", 1.0), ("trb", 1.5), ("ast", 1.5)]
-
-
-def similar_players_exact(
-    current: DataFrame,
-    bios: DataFrame,
-    k: int = 5,
-    cell_rows: float = 4.0,
-    coarse_factor: int = 4,
-    max_cells: int = 343,
-    exact: bool = True,
-) -> DataFrame:
+# Coordinates of the search grid: the score terms that tell players apart most,
+# scaled so that the squared grid distance never exceeds the score.
+GRID_AXES = {"pts": 1.0, "per": math.sqrt(3.0), "ts_pct": math.sqrt(0.5) * TS_PCT_SCALE}
+
+
+def similar_players_exact(current: DataFrame, bios: DataFrame, k: int = 5, exact: bool = True) -> DataFrame:
     """The ``k`` nearest candidates of every player, with unrounded scores.
 
     Columns: target, rank, player, similarity_score, ppg, rpg, apg.
 
-    The score is ``dpts^2 + 1.5 dtrb^2 + 1.5 dast^2 + 2 dstl^2 + 2 dblk^2 +
-    0.5 (100 dts_pct)^2 + 3 dper^2``, so it is never below the squared
-    distance in the space ``u = (pts, sqrt(1.5) trb, sqrt(1.5) ast)``.
-    Candidates sit on two grids of cubes in that space -- a fine one of side
-    ``w`` (chosen from the data so that a cube holds about ``cell_rows``
-    players where they are dense) and a coarse one of side
-    ``coarse_factor * w`` -- keyed together with their position key, so
-    every step is an equi-join on (key, cube):
-
-    1. *Bound.*  A target scores the candidates of its own and the 26
-       neighbouring fine cubes.  If it finds ``k``, the ``k``-th score ``d``
-       bounds the true ``k``-th score from above.
-    2. *Search.*  Every candidate that can beat ``d`` lies within
-       ``sqrt(d)`` of the target on each axis: in the cubes at most
-       ``m = ceil(sqrt(d) / side)`` steps away.  When ``m`` is 1 on the fine
-       grid the bound step already scored that block and its top ``k`` is
-       final; otherwise the target is expanded over the block (fine grid if
-       it has at most ``max_cells`` cubes, else coarse) and scores it.
-    3. *Rest.*  Targets without a bound, or whose block is too large on both
-       grids, score their whole cohort.
-
-    Every path is exact.  With ``exact=False`` the bound step's top ``k`` is
-    kept as the answer for every target it found ``k`` candidates for.
-
-    The career features (one row per player) and the bound step's top ``k``
-    are checkpointed into the session's checkpoint folder: later steps read
-    them several times, and the lineage back to the season lines is cut so a
-    lost executor recomputes only from there.  These checkpoints run when the
-    function is called.
+    Candidates lie in grids of cubes over :data:`GRID_AXES`, keyed together
+    with their position key.  Each grid's cubes are twice as wide as those of
+    the one before; a single cube of the last holds everyone.  Every step is
+    an equi-join on (key, grid, cube), and each target uses the grids that
+    suit the density around it:
+
+    1. *Bound.*  In the finest grid where its own cube holds more than ``k``
+       candidates, a target scores that cube and its neighbours.  The
+       ``k``-th score ``d`` bounds the true ``k``-th score from above.
+    2. *Search.*  Every candidate that can beat ``d`` lies within ``sqrt(d)``
+       of the target on each axis.  In the finest grid with cubes at least
+       that wide, these are at most three cubes on each axis.
+
+    With ``exact=False`` there is only the first step, over cubes that hold
+    ten times as many candidates.
+
+    The career features and the keyed candidates are checkpointed when the
+    function is called, since several steps read them.
     """
     work_dir(current.sparkSession)  # registers a checkpoint folder where none is set
     features = career_features(current).select("player", *SIMILARITY_WEIGHTS, "seasons").checkpoint()
     targets, cands = _similarity_inputs(features, bios)
-    players = cands.select("player", "pts").distinct()
-    spread = players.agg(
-        (
-            F.greatest(F.stddev_pop("pts"), F.lit(1e-6))
-            * F.pow(F.lit(float(cell_rows)) / F.greatest(F.count("*"), F.lit(1)), F.lit(1.0 / 3.0))
-        ).alias("w")
-    )
-    fine = F.coalesce(spread.scalar(), F.lit(1.0))
-    sides = {0: fine, 1: fine * F.lit(float(coarse_factor))}
-    axes = range(len(GRID_AXES))
-
-    def grid(df: DataFrame, prefix: str) -> DataFrame:
-        for level, side in sides.items():
-            for i, (feat, weight) in enumerate(GRID_AXES):
-                u = F.col(f"{prefix}{feat}") * F.lit(math.sqrt(weight))
-                df = df.withColumn(f"_c{level}{i}", F.floor(u / side))
-        return df
-
-    feats = list(SIMILARITY_WEIGHTS)
-    t = grid(
-        targets.filter(_complete()).select(
-            F.col("player").alias("target"), "_filtered", "_key", *[F.col(f).alias(f"t_{f}") for f in feats]
-        ),
-        "t_",
-    ).withColumns({"_side0": sides[0], "_side1": sides[1]})
-    c = grid(
-        cands.select("_filtered", "_key", "player", *[F.col(f).alias(f"c_{f}") for f in feats]), "c_"
+    side = lambda p: [F.col(f).alias(f"{p}{f}") for f in SIMILARITY_WEIGHTS]
+    c = cands.select("_filtered", "_key", "player", *side("c_")).checkpoint()
+    t = targets.filter(_complete()).select(F.col("player").alias("target"), "_filtered", "_key", *side("t_"))
+
+    at = lambda p, axis: F.col(f"{p}{axis}") * F.lit(GRID_AXES[axis])
+    extent = c.agg(
+        F.count_distinct("player").alias("n"),
+        *[f(at("c_", x)).alias(f"{name}_{x}") for x in GRID_AXES for name, f in (("min", F.min), ("max", F.max))],
+    ).first()
+    low = {x: extent[f"min_{x}"] or 0.0 for x in GRID_AXES}
+    width = max((extent[f"max_{x}"] or 0.0) - low[x] for x in GRID_AXES) + 1e-6
+    last = math.ceil(math.log2(max(extent["n"], 1)) * 2 / 3)  # finer cubes would rarely hold two players
+    cube_side = F.lit(width) * F.pow(F.lit(2.0), F.col("_grid") - last)
+
+    def cube(p: str, axis: str, shift: Column | float = 0.0) -> Column:
+        """Place of a player, moved by ``shift``, among the cubes of ``_grid``; those outside count as at the edge."""
+        inside = F.least(F.greatest(at(p, axis) + shift - low[axis], F.lit(0.0)), F.lit(width))
+        return F.least(F.floor(inside / cube_side), F.pow(F.lit(2.0), last - F.col("_grid")).cast("long") - 1)
+
+    cubes = [f"_{axis}" for axis in GRID_AXES]
+    where = ["_filtered", "_key", "_grid", *cubes]
+    in_grids = lambda df, p: df.withColumn("_grid", F.explode(F.sequence(F.lit(0), F.lit(last)))).withColumns(
+        {f"_{axis}": cube(p, axis) for axis in GRID_AXES}
     )
-    cols = ["target", "rank", "player", "similarity_score", "c_pts", "c_trb", "c_ast"]
-
-    def probe(df: DataFrame, level: int, reach: Column) -> DataFrame:
-        """Top k of each target over the cubes of ``level`` within ``reach`` steps."""
-        keep = ["target", "_filtered", "_key", *[f"t_{f}" for f in feats]]
-        cells = [f"_c{level}{i}" for i in axes]
-        df = df.select(*keep, *cells, reach.alias("_reach"))
-        for cell in cells:
-            df = df.withColumn(cell, F.explode(F.sequence(F.col(cell) - F.col("_reach"), F.col(cell) + F.col("_reach"))))
-        side = c.select("_filtered", "_key", "player", *[f"c_{f}" for f in feats], *cells)
-        return _nearest(k, df.drop("_reach").join(side, ["_filtered", "_key", *cells]))
-
-    def bounds(found: DataFrame) -> DataFrame:
-        return (
-            found.groupBy("target")
-            .agg(F.count("*").alias("_found"), F.max("similarity_score").alias("_bound"))
-            .filter(F.col("_found") >= k)
-        )
-
-    # 1. Bound from the fine cubes around each target.
-    first0 = probe(t, 0, F.lit(1)).checkpoint()
-    bound = bounds(first0)
-    unbounded = t.join(bound.select("target"), "target", "left_anti")
-    first = first0.join(bound.select("target"), "target", "left_semi").select(*cols)
-    if not exact:
-        settled = first.select(*cols)
-        rest = unbounded
-    else:
-        # 2. Search the block that must hold every candidate beating the bound.
-        tb = t.join(bound, "target")
-        root = F.sqrt(F.col("_bound"))
-        reach0 = F.ceil(root / F.col("_side0")).cast("int")
-        reach1 = F.ceil(root / F.col("_side1")).cast("int")
-        tb = tb.withColumns({"_m0": reach0, "_m1": reach1})
-        fits0 = F.pow(2 * F.col("_m0") + 1, F.lit(3.0)) <= F.lit(float(max_cells))
-        fits1 = F.pow(2 * F.col("_m1") + 1, F.lit(3.0)) <= F.lit(float(max_cells))
-        done = tb.filter(F.col("_m0") <= 1).select("target")
-        todo = tb.filter(F.col("_m0") > 1)
-        on_fine = todo.filter(fits0)
-        on_coarse = todo.filter(~fits0 & fits1)
-        rest = unbounded.unionByName(todo.filter(~fits0 & ~fits1).select(*t.columns))
-        settled = (
-            first.join(done, "target", "left_semi").select(*cols)
-            .unionByName(probe(on_fine, 0, F.col("_m0")).select(*cols))
-            .unionByName(probe(on_coarse, 1, F.col("_m1")).select(*cols))
-        )
-    # 3. Whole cohort for the rest.
-    cohort = c.select("_filtered", "_key", "player", *[f"c_{f}" for f in feats])
-    whole = _nearest(k, rest.select("target", "_filtered", "_key", *[f"t_{f}" for f in feats]).join(cohort, ["_filtered", "_key"]))
-    out = settled.unionByName(whole.select(*cols))
-    return out.select(
+    placed = in_grids(c, "c_")
+
+    def scored(df: DataFrame, reach: Column) -> DataFrame:
+        """Top k of each target over the cubes within ``reach`` of it on every axis."""
+        for axis in GRID_AXES:
+            df = df.withColumn(f"_{axis}", F.explode(F.sequence(cube("t_", axis, -reach), cube("t_", axis, reach))))
+        return _nearest(k, df.join(placed, where))
+
+    # 1. Bound from the cubes around each target.
+    crowded = placed.groupBy(*where).count().filter(F.col("count") > (k if exact else 10 * k)).select(*where)
+    whole = F.lit(last).alias("_grid")  # for cohorts too small for any grid
+    own = in_grids(t, "t_").join(crowded, where).select(*t.columns, "_grid").unionByName(t.select("*", whole))
+    first = scored(own.groupBy(*t.columns).agg(F.min("_grid").alias("_grid")), cube_side)
+    if exact:
+        # 2. Search the cubes that must hold every candidate beating the bound.
+        bound = first.groupBy(*t.columns).agg(F.count("*").alias("_found"), F.max("similarity_score").alias("_bound"))
+        reach = F.when(F.col("_found") < k, F.lit(width)).otherwise(F.sqrt("_bound") * (1 + 1e-9) + 1e-9)
+        grid = F.least(F.greatest(F.ceil(F.log2(reach / width)) + last, F.lit(0)), F.lit(last)).cast("int")
+        todo = bound.withColumns({"_reach": reach, "_grid": grid})
+        first = scored(todo, F.col("_reach"))
+    return first.select(
         "target",
         F.col("rank").cast("int").alias("rank"),
         "player",
@@ -420,14 +367,12 @@ def _incomplete(feats: DataFrame) -> DataFrame:
     )
 
 
-def similar_players_approx(current: DataFrame, bios: DataFrame, k: int = 5, cell_rows: float = 4.0) -> DataFrame:
+def similar_players_approx(current: DataFrame, bios: DataFrame, k: int = 5) -> DataFrame:
     """Approximate ``k`` nearest candidates with exact scores.
 
     Columns: target, rank, player, similarity_score.  Only the bound step of
-    :func:`similar_players_exact` runs: a target that finds ``k`` candidates
-    in its own and the 26 neighbouring grid cubes keeps them; the rest score
-    their whole cohort, so every target with a qualifying candidate gets
-    rows.
+    :func:`similar_players_exact` runs, so each target keeps the best
+    candidates of its own and the neighbouring cubes.
     """
-    found = similar_players_exact(current, bios, k, cell_rows=cell_rows, exact=False)
+    found = similar_players_exact(current, bios, k, exact=False)
     return found.select("target", "rank", "player", "similarity_score")

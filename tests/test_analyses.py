@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +35,33 @@ def test_approximate_similarity_recall(spark, odd):
     assert approx.groupBy("target").count().filter("count > 5").count() == 0
 
 
+def test_similarity_search_is_exact_among_clusters_and_outliers(spark):
+    """A dense cluster, equal players, far outliers and a player without a position, against brute force."""
+    rng = random.Random(5)
+    means = [[rng.gauss(10, 0.05) for _ in range(7)] for _ in range(60)] + [[3.0] * 7] * 8
+    means += [[rng.uniform(-300, 300) for _ in range(7)] for _ in range(12)]
+    stats = list(cohorts.SIMILARITY_WEIGHTS)
+    names = [f"p{i:02d}" for i in range(len(means))]
+    rows = [(n, season, *m) for n, m in zip(names, means) for season in (2000, 2001, 2002)]
+    blank = {c: F.lit(None).cast("double") for c in ["ws", "fg_pct", "fg3_pct", "ft_pct"]}
+    lines = spark.createDataFrame(rows, ["player", "season", *stats]).withColumns(blank)
+    position = lambda i: None if i == 0 else "" if i == 1 else "G" if i % 3 else "G-F"
+    bios = spark.createDataFrame([(n, position(i)) for i, n in enumerate(names)], "name string, position string").withColumns(
+        {c: F.lit(None).cast("string") for c in ["year_start", "year_end", "height", "weight", "college"]}
+    )
+
+    def score(a, b):
+        return sum(w * ((x - y) * (100 if s == "ts_pct" else 1)) ** 2 for (s, w), x, y in zip(cohorts.SIMILARITY_WEIGHTS.items(), a, b))
+
+    want = set()
+    for i, target in enumerate(names):
+        fits = [j for j in range(len(names)) if j != i and None not in (position(i), position(j)) and position(i) in position(j)]
+        best = sorted((round(score(means[i], means[j]), 6), names[j]) for j in fits)[:5]
+        want |= {(target, rank, name) for rank, (_, name) in enumerate(best, 1)}
+    got = cohorts.similar_players_exact(lines, bios, 5).select("target", "rank", "player").collect()
+    assert {tuple(r) for r in got} == want
+
+
 def test_similarity_top_k_is_prefix_of_top_k_plus_one(spark, odd):
     cur, bios = odd
     k3 = cohorts.similar_players_exact(cur, bios, 3).select("target", "rank", "player")
