@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from boxscore.sources.csv_files import read_csv
 from boxscore.sources.schemas import SCHEMAS, TEST_CASES
 from boxscore.sources.storage import publish, read_published
 from boxscore.sources.tables import nan_to_null
@@ -22,10 +23,9 @@ SHOOTING_FRACTIONS = ["fg_pct", "fg3_pct", "ft_pct", "ts_pct"]
 
 def read_source(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Read a delivery of ``table`` under its fixed schema (parquet, csv or json)."""
-    reader = spark.read.schema(SCHEMAS[table])
     if fmt == "csv":
-        return reader.option("header", True).csv(path)
-    return reader.format(fmt).load(path)
+        return read_csv(spark, path, table)
+    return spark.read.schema(SCHEMAS[table]).format(fmt).load(path)
 
 
 def season_line_problem(df: DataFrame) -> Column:
