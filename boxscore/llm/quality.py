@@ -19,9 +19,11 @@ from boxscore.llm.tables import read_documents, written
 
 _GROUP = ["lang", "source"]
 #: Transformed ratios, and the spread that a feature has at least, so that constant ones reject nothing minor.
+#: The square root of a count of separate signs varies by one half, whatever its mean; a passage that is found
+#: twice adds 16 repeated words at once, which makes that four times as much.
 FEATURES = {
     "word_length": ("ln(word_chars / n_words)", 0.5),
-    "symbols": ("sqrt(n_symbols / n_words)", 2.0),
+    "symbols": ("sqrt(n_symbols / n_words)", 0.5),
     "repeated_lines": ("sqrt(n_dup_lines / n_words)", 1.0),
     "repeated_words": ("sqrt(n_repeat_words / n_words)", 2.0),
 }

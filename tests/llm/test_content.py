@@ -42,6 +42,15 @@ def test_outliers_go_and_clean_texts_stay(spark):
     assert not kept[60] and not kept[61] and not kept[62] and len(kept) == 63
 
 
+def test_short_menus_and_symbol_texts_go(spark):
+    clean = [prose(i, 30 + i * 5) for i in range(60)] + [prose(i, 40) + " R&D costs $5 * 2" for i in range(60, 63)]
+    # Made-up junk: site menus and strings of symbols.
+    menus = [" | ".join(prose(i, n).split()) for i, n in enumerate([11, 20, 40, 60, 120])]
+    symbols = [" ".join(f"{word} #" if k % 3 == 0 else word for k, word in enumerate(prose(i, n).split())) for i, n in enumerate([30, 60, 150])]
+    kept = {r.doc_id // 3: r.kept for r in quality.judged(documents(spark, clean + menus + symbols)).collect()}
+    assert [i for i, k in kept.items() if k != (i < len(clean))] == []
+
+
 def test_personal_data_spans_and_mask(spark):
     found = {r.doc_id // 3: [(s.kind, PRIVATE[r.doc_id // 3][s.start : s.end]) for s in r.spans] for r in personal_data.with_spans(documents(spark, PRIVATE)).collect()}
     assert found[0] == [("email", "ann@mail.example.com"), ("email", "%x@y.org"), ("phone", "+1 (017) 555-7713")]
