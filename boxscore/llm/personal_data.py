@@ -21,7 +21,8 @@ PATTERNS = {
     "card": rf"{_DIGIT_RUN}(?<![0-9][\x20-][0-9])(?:[\x20-]?[0-9]){{15,18}}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     "iban": r"[A-Z](?<![A-Za-z0-9][A-Z])[A-Z][0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}+(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-    "secret": r"[A-Za-z0-9_+/-](?<![A-Za-z0-9_+/-]{2})[A-Za-z0-9_+/-]{19,}+",
+    # Signed tokens are several long runs joined by dots.
+    "secret": r"[A-Za-z0-9_+/-](?<![A-Za-z0-9_+/-]{2})[A-Za-z0-9_+/-]{19,}+(?:\.[A-Za-z0-9_+/-]{20,}+)*+",
 }
 BASE_KINDS = ["email", "ip", "card", "phone"]
 #: What every text with a match contains; others need no search.
@@ -33,9 +34,11 @@ _SCORES = {
     "card": (0.8, "card|visa|mastercard|credit|payment"),
     "phone": (0.7, "phone|call|tel|mobile|fax"),
     "iban": (0.8, "iban|account|bank"),
-    "secret": (0.3, "token|secret|password|passwd|key|credential"),
+    "secret": (0.3, "token|secret|password|passwd|key|apikey|bearer|credential"),
 }
 _CONTEXT_ADDS, _LEAST_SCORE, _CONTEXT = 0.2, 0.5, 40
+#: Where a word of context begins or ends: beside anything but a letter, as in ``api_key``, or at a capital, as in ``accessToken``.
+_WORD_START, _WORD_END = r"(?:(?<!\p{L})|(?<=\p{Ll})(?=\p{Lu}))", r"(?:(?!\p{L})|(?<=\p{Ll})(?=\p{Lu}))"
 
 
 def _mod97(value: Column) -> Column:
@@ -86,8 +89,8 @@ def _scored(kind: str, text: Column, found: Column) -> Column:
     def span(x: Column) -> Column:
         end = x["start"] + F.length(x["value"])
         first = F.greatest(x["start"] - _CONTEXT, F.lit(0))
-        near = F.lower(F.concat_ws(" ", F.substr(text, first + 1, x["start"] - first), F.substr(text, end + 1, F.lit(_CONTEXT))))
-        score = F.lit(base) + F.when(near.rlike(rf"\b(?:{words})\b"), _CONTEXT_ADDS).otherwise(0.0)
+        near = F.concat_ws(" ", F.substr(text, first + 1, x["start"] - first), F.substr(text, end + 1, F.lit(_CONTEXT)))
+        score = F.lit(base) + F.when(near.rlike(rf"{_WORD_START}(?i:{words}){_WORD_END}"), _CONTEXT_ADDS).otherwise(0.0)
         return F.struct(F.lit(kind).alias("kind"), x["start"].alias("start"), end.alias("end"), score.alias("score"))
 
     spans = F.transform(F.filter(found, lambda x: _confirmed(kind, x["value"])), span)

@@ -66,6 +66,16 @@ def test_personal_data_spans_and_mask(spark):
     assert texts[0] == "write to <email><email> or call <phone>." and texts[7] is None
 
 
+def test_secrets_in_their_usual_forms(spark):
+    # Made-up credentials.
+    value = "9f8Qz27LmXc04VbnR51tKpWy"
+    signed = f"{value}{value}.{value}{value}{value}.{value}-{value}"
+    forms = ["api_key={}", "aws_secret_access_key={}", "access_token: {}", "client_secret='{}'", "apikey:{}", '"accessToken": "{}"', "API_KEY = {}"]
+    texts = [form.format(value) for form in forms] + [f"Authorization: Bearer {signed}", f"the monkey_{value[:3]} sat by {value}"]
+    found = {r.doc_id // 3: [texts[r.doc_id // 3][s.start : s.end] for s in r.spans] for r in personal_data.with_spans(documents(spark, texts)).collect()}
+    assert [found[i] for i in range(len(texts))] == [[value]] * len(forms) + [[signed], []]
+
+
 def test_licences_are_found_anywhere(spark):
     filler = " ".join(f"f{i}" for i in range(700))
     full = next(text for name, text in licenses.NOTICES if name == "MIT" and len(text) > 100)
