@@ -14,13 +14,36 @@ from boxscore.llm.tables import read_documents
 
 _LOCAL = r"[A-Za-z0-9._%+-]"
 _DIGIT_RUN = r"[0-9](?<![0-9][0-9])"
+#: Length of a whole IBAN, and the countries that use it.
+_IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account_number() -> str:
+    """What follows the check digits of an IBAN: as many signs as its country uses, in groups of four.
+
+    For a country without a known length, all groups that follow are taken.
+    """
+    of = lambda countries: rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}"
+    known = []
+    for length, countries in _IBAN_COUNTRIES.items():
+        groups, rest = divmod(length - 4, 4)
+        known.append(rf"(?<={of(countries)})(?:\x20?[A-Z0-9]{{4}}){{{groups}}}" + (rf"\x20?[A-Z0-9]{{{rest}}}" if rest else ""))
+    other = rf"(?<!{of(' '.join(_IBAN_COUNTRIES.values()))})(?:\x20?[A-Z0-9]{{4}}){{2,7}}+(?:\x20?[A-Z0-9]{{1,3}})?"
+    return f"(?:{'|'.join([*known, other])})"
+
+
 #: Pattern of each kind, in output order.  The first four are always reported if their check holds.
 PATTERNS = {
     "email": rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": rf"{_DIGIT_RUN}[0-9]*+(?:\.[0-9]++){{3}}",
     "card": rf"{_DIGIT_RUN}(?<![0-9][\x20-][0-9])(?:[\x20-]?[0-9]){{15,18}}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "iban": r"[A-Z](?<![A-Za-z0-9][A-Z])[A-Z][0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}+(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    "iban": r"[A-Z](?<![A-Za-z0-9][A-Z])[A-Z][0-9]{2}" + _account_number() + r"(?![A-Za-z0-9])",
     # Signed tokens are several long runs joined by dots.
     "secret": r"[A-Za-z0-9_+/-](?<![A-Za-z0-9_+/-]{2})[A-Za-z0-9_+/-]{19,}+(?:\.[A-Za-z0-9_+/-]{20,}+)*+",
 }

@@ -76,6 +76,15 @@ def test_secrets_in_their_usual_forms(spark):
     assert [found[i] for i in range(len(texts))] == [[value]] * len(forms) + [[signed], []]
 
 
+def test_account_numbers_end_where_their_country_ends_them(spark):
+    # Published example numbers, followed by made-up words.
+    numbers = ["BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "ES91 2100 0418 4502 0005 1332", "SE45 5000 0000 0583 9825 7466", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947"]
+    after = ["", " 12 times", " AND 7", " 2024 1", " TOTALs", "."]
+    texts = [f"pay {number}{end}" for number in numbers for end in after] + ["pay BE68 5390 0754 70341", "pay BE69 5390 0754 7034 12"]
+    found = {r.doc_id // 3: [texts[r.doc_id // 3][s.start : s.end] for s in r.spans if s.kind == "iban"] for r in personal_data.with_spans(documents(spark, texts)).collect()}
+    assert [found[i] for i in range(len(texts))] == [[number] for number in numbers for _ in after] + [[], []]
+
+
 def test_licences_are_found_anywhere(spark):
     filler = " ".join(f"f{i}" for i in range(700))
     full = next(text for name, text in licenses.NOTICES if name == "MIT" and len(text) > 100)
