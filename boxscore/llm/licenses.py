@@ -6,7 +6,9 @@ length, each beginning half a window after the last, so that every notice lies
 whole in some window.  A window with a notice shares at least a fifth of their
 joint shingles with it, and :data:`BANDS` bands of one MinHash value each then
 retrieve it with a probability of 99.9 percent or more.  Exact containment of
-the notice's shingles decides.
+the notice's shingles decides.  Where notices of several licences match the
+same place, as those of the GNU family do, the one that explains most of it
+names the licence.
 """
 
 from __future__ import annotations
@@ -38,6 +40,32 @@ def _bands(shingles: str) -> Column:
     return F.transform(F.sequence(F.lit(1), F.lit(BANDS)), lambda band: F.struct(band.alias("band"), least(band).alias("least")))
 
 
+def _offset() -> Column:
+    """Where the notice begins in the window: the most frequent offset of their joint shingles, of several the first."""
+    at = lambda h: F.array_position("notice", h).cast("int")
+    offsets = F.array_compact(F.transform("window", lambda h, i: F.when(at(h) > 0, i + 1 - at(h))))
+    often = lambda all_: F.array_max(F.transform(F.array_distinct(all_), lambda d: F.struct(F.size(F.filter(all_, lambda x: x == d)).alias("n"), (-d).alias("d"))))
+    return -F.transform(F.array(offsets), often)[0]["d"]
+
+
+def _explained() -> Column:
+    """Shingles of the notice found at its own place, less those missing there; neighbours in the window do not count."""
+    slack = F.floor(F.col("size") / 8).cast("int")
+    first = F.greatest(F.col("offset") - slack, F.lit(0))
+    own = F.slice("window", first + 1, F.col("offset") + F.col("size") + slack - first)
+    return 2 * F.size(F.array_intersect("notice", own)) - F.col("size")
+
+
+def _best_in_place(found: str) -> Column:
+    """Matches without a better one of another licence over more than half of the shorter notice."""
+
+    def beaten(m: Column, other: Column) -> Column:
+        shared = F.least(m["place"] + m["size"], other["place"] + other["size"]) - F.greatest(m["place"], other["place"])
+        return (other["license"] != m["license"]) & (other["explained"] > m["explained"]) & (2 * shared > F.least(m["size"], other["size"]))
+
+    return F.filter(found, lambda m: ~F.exists(found, lambda other: beaten(m, other)))
+
+
 def license_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, containment: float = 0.8) -> DataFrame:
     """``doc_id, license, containment, first_word``: the licences that each text states.
 
@@ -65,9 +93,18 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, c
     banded = windows.select("*", F.explode(_bands("window")).alias("b")).select("*", "b.band", "b.least").drop("b")
     retrieved = banded.join(known.select("*", F.explode(_bands("notice")).alias("b")).select("license", "notice", "length", "b.band", "b.least"), ["length", "band", "least"])
     share = F.size(F.array_intersect("notice", "window")) / F.size("notice")
-    return (
-        retrieved.withColumn("containment", share)
+    matches = (
+        retrieved.drop("band", "least")
+        .withColumn("containment", share)
         .where(F.col("containment") >= containment)
+        .withColumn("size", F.size("notice"))
+        .withColumn("offset", _offset())
+        .withColumn("explained", _explained())
+        .withColumn("place", F.col("first_word") + F.col("offset"))
+    )
+    found = matches.groupBy("doc_id").agg(F.collect_set(F.struct("license", "containment", "first_word", "size", "explained", "place")).alias("found"))
+    return (
+        found.select("doc_id", F.inline(_best_in_place("found")))
         .groupBy("doc_id", "license")
         .agg(F.max("containment").alias("containment"), F.min_by("first_word", F.struct(-F.col("containment"), "first_word")).alias("first_word"))
     )

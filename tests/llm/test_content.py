@@ -93,6 +93,31 @@ def test_licences_are_found_anywhere(spark):
     assert got == {(0, "MIT"), (1, "MIT")}
 
 
+def test_near_relatives_do_not_name_the_licence(spark):
+    gnu = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    bsd = next(text for name, text in licenses.NOTICES if name == "BSD-3-Clause" and "distribution. Neither" in text)
+    texts = {
+        gnu.format("General Public License", "2"): {"GPL-2.0"},
+        gnu.format("General Public License", "3"): {"GPL-3.0"},
+        gnu.format("Lesser General Public License", "2.1"): {"LGPL-2.1"},
+        gnu.format("Lesser General Public License", "3"): {"LGPL-3.0"},
+        gnu.format("Affero General Public License", "3"): {"AGPL-3.0"},
+        gnu.format("General Public License", "2") + " " + gnu.format("Lesser General Public License", "3"): {"GPL-2.0", "LGPL-3.0"},
+        "It is licensed under the GNU General Public License.": {"GPL"},
+        "This work is licensed under the GNU General Public License, version 2.": {"GPL-2.0"},
+        bsd.replace("the copyright holder nor", "Example University nor"): {"BSD-3-Clause"},
+        bsd.replace("the copyright holder nor", "Example University nor").replace(": R", ": 1. R").replace(". R", ". 2. R").replace(". N", ". 3. N"): {"BSD-3-Clause"},
+        bsd.split("Neither")[0] + "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS": {"BSD-2-Clause"},
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": {"MPL-2.0"},
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.": {"Unlicense"},
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 3.0 Unported License.": {"CC-BY-NC-3.0"},
+    }
+    got = {i: set() for i in range(len(texts))}
+    for row in licenses.license_notices(documents(spark, [f"Some words first. {text} And some more." for text in texts])).collect():
+        got[row.doc_id // 3].add(row.license)
+    assert list(got.values()) == list(texts.values())
+
+
 def test_language_filters(spark):
     words = {"en": "the weather is nice and we are going out", "de": "das wetter ist schön und wir gehen nach draußen"}
     rows = [(i, words[name], name) for i, name in enumerate(["en", "de"] * 5)] + [(20, None, "en"), (21, "x", None)]
