@@ -83,7 +83,6 @@ def pack_documents(
     def pack(batches):
         from pyspark import TaskContext
 
-        end = np.array([end_id], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 32
         full, rests, waiting = [], [], 0
 
@@ -105,11 +104,12 @@ def pack_documents(
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
         for batch in batches:
-            doc_ids, texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
+            doc_ids, texts = batch.column("doc_id").to_pylist(), batch.column("text")
             for a, b in slices(texts):
-                for doc_id, ids in zip(doc_ids[a:b], encoder(vocabulary).encode(texts[a:b])):
-                    ids += end
-                    total = len(ids) // 4
+                all_ids, lengths = encoder(vocabulary).encode(texts[a:b], end_id)
+                data, ends = all_ids.astype("<u4").tobytes(), np.cumsum(lengths).tolist()
+                for doc_id, total, end in zip(doc_ids[a:b], lengths.tolist(), ends):
+                    ids = data[4 * (end - total) : 4 * end]
                     whole = total - total % capacity
                     full += [(doc_id, s, ids[4 * s : 4 * (s + capacity)], total) for s in range(0, whole, capacity)]
                     rests += [(doc_id, s, ids[4 * s : 4 * min(s + piece, total)], total) for s in range(whole, total, piece)]

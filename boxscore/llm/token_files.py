@@ -36,12 +36,11 @@ def _open_folder(uri: str):
     return (fs.LocalFileSystem(), uri) if uri.startswith("/") else fs.FileSystem.from_uri(uri)
 
 
-def frame_bytes(doc_ids: list[int], ids: list[bytes]) -> bytes:
-    """One frame with the given documents."""
-    lengths = np.array([len(b) // 4 for b in ids], "<u8")
-    words, offsets, escaped = simple8b.encode(np.frombuffer(b"".join(ids), "<u4"))
-    counts = [len(ids), lengths.sum(), len(words), len(offsets), len(escaped)]
-    parts = [np.array(counts, "<u8"), np.array(doc_ids, "<i8"), lengths, words.astype("<u8"), escaped.astype("<u8"), offsets.astype("<u4")]
+def frame_bytes(doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> bytes:
+    """One frame with the given documents, whose ids follow one another."""
+    words, offsets, escaped = simple8b.encode(ids)
+    counts = [len(lengths), len(ids), len(words), len(offsets), len(escaped)]
+    parts = [np.array(counts, "<u8"), doc_ids.astype("<i8"), lengths.astype("<u8"), words.astype("<u8"), escaped.astype("<u8"), offsets.astype("<u4")]
     return b"".join(p.tobytes() for p in parts)
 
 
@@ -66,18 +65,17 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
         from pyspark import TaskContext
 
         fs, path = _open_folder(folder)
-        end = np.array([end_id], "<u4").tobytes()
         part = TaskContext.get().partitionId()
         name, out, n_docs, n_tokens = f"{part:06d}-{uuid.uuid4().hex}.tokens", None, 0, 0
         for batch in batches:
-            doc_ids, texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
+            doc_ids, texts = batch.column("doc_id").to_numpy(), batch.column("text")
             for a, b in slices(texts):
-                ids = [x + end for x in encoder(vocabulary).encode(texts[a:b])]
+                ids, lengths = encoder(vocabulary).encode(texts[a:b], end_id)
                 if out is None:
                     fs.create_dir(path, recursive=True)
                     out = fs.open_output_stream(f"{path}/{name}")
-                out.write(frame_bytes(doc_ids[a:b], ids))
-                n_docs, n_tokens = n_docs + b - a, n_tokens + sum(map(len, ids)) // 4
+                out.write(frame_bytes(doc_ids[a:b], lengths, ids))
+                n_docs, n_tokens = n_docs + b - a, n_tokens + len(ids)
         if out is not None:
             out.close()
             yield pa.RecordBatch.from_pydict({"file": [name], "part": [part], "docs": [n_docs], "tokens": [n_tokens]})

@@ -19,6 +19,7 @@ TEXTS = [
     "x" * 3000,
     "short",
     "Short",
+    "def f(x):\n\treturn x\n\n\tİ, \xa0end.\n",
 ]
 
 

@@ -1,22 +1,42 @@
 """Token files, packing and byte-level BPE against the tokenizer libraries' own results."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
-from boxscore.llm import byte_bpe, packing, simple8b, token_files
+from boxscore.llm import byte_bpe, packing, simple8b, token_files, wordpieces
 from boxscore.llm.tables import tokenizer_file
 from boxscore.sources.storage import new_folder
-from tests.llm.rows import TEXTS, documents
+from tests.llm.rows import LONG, TEXTS, documents
 
 
 def expected(name, end):
-    from tokenizers import Tokenizer
-
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     tokenizer.encode_special_tokens = True
     return {i * 3: tokenizer.encode(t or "", add_special_tokens=False).ids + [end] for i, t in enumerate(TEXTS)}
 
 
+#: Made-up fragments whose mixtures hold every kind of white space, signs beside letters and characters that change their length in lower case.
+FRAGMENTS = ["a", "b", "The", "İ", "é", "e\u0301", "ß", "Σ", "1", "0", "23", "½", ".", ",", "!", "'", "'s", "'ll", "-", "_", "日本", "か", "“", "😀", "\u200b"]
+FRAGMENTS += [" ", "  ", "\n", "\n\n", "\t", "\r\n", "\xa0", "\u2003", "\u3000", "\x85", "\x1c", "\x0b", "def f():\n\treturn 1\n", "<|endoftext|>"]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.mark.parametrize("max_chars", [500, 10_000_000])
+def test_pieces_give_the_ids_of_whole_texts(name, max_chars):
+    random = np.random.default_rng(7)
+    texts = ["".join(random.choice(FRAGMENTS, random.integers(0, 14))) for _ in range(6000)] + [None, "", LONG]
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    tokenizer.encode_special_tokens = True
+    want = [e.ids + [9] for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    pieces = wordpieces.PieceEncoder(tokenizer_file(name), max_chars)
+    column = pa.array(texts, pa.string())
+    for a, b in wordpieces.slices(column, 3000):
+        ids, lengths = pieces.encode(column[a:b], 9)
+        assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == want[a:b]
+
+
 @pytest.mark.parametrize("n", [0, 1, 255, 256, 257, 3000])
 @pytest.mark.parametrize("top", [1, 2, 50_000, 2**59, 2**64 - 1])
 def test_simple8b_round_trip(n, top):
