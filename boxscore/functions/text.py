@@ -54,11 +54,13 @@ def contains_ignore_case(text: Column | str, phrase: Column | str) -> Column:
     return F.coalesce(F.lower(_col(text)).contains(F.lower(_col(phrase))), F.lit(False))
 
 
-def normalized_name(name: Column | str) -> Column:
-    """Name without surrounding white space or trailing ``*`` markers, lower-cased.
-
-    Accents are kept: ``é`` and ``e`` stay different names.
-    """
+def bare_name(name: Column | str) -> Column:
+    """Name without surrounding white space or trailing ``*`` markers."""
     trimmed = F.regexp_replace(_col(name), r"(?U)^\s+|\s+$", "")
     unstarred = F.regexp_replace(trimmed, r"\*+$", "")
-    return F.lower(F.regexp_replace(unstarred, r"(?U)^\s+|\s+$", ""))
+    return F.regexp_replace(unstarred, r"(?U)^\s+|\s+$", "")
+
+
+def normalized_name(name: Column | str) -> Column:
+    """:func:`bare_name` in lower case.  Accents are kept: ``é`` and ``e`` stay different names."""
+    return F.lower(bare_name(name))

@@ -34,8 +34,8 @@ def _restrict(lines: DataFrame, names: DataFrame | None, restrict: bool = True)
     return lines.join(wanted, lines["player"] == wanted["_name"], "left_semi")
 
 
-def career_features(current: DataFrame) -> DataFrame:
-    """Unrounded career means and distinct season count per player.
+def career_features(current: DataFrame, *more: Column) -> DataFrame:
+    """Unrounded career means and distinct season count per player, and ``more`` aggregates.
 
     Columns: player, pts, trb, ast, stl, blk, ts_pct, per, ws, seasons.
     The mean of a feature skips NULLs and is NULL when nothing is left.
@@ -45,6 +45,7 @@ def career_features(current: DataFrame) -> DataFrame:
     return current.groupBy("player").agg(
         *[F.avg(c).alias(c) for c in CAREER_FEATURES],
         F.countDistinct("season").alias("seasons"),
+        *more,
     )
 
 

@@ -224,12 +224,14 @@ def _nearest(k: int, pairs: DataFrame) -> DataFrame:
     return scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
 
 
+ERA = 4  # seasons of an era, by which careers that overlap are found
+
 # Coordinates of the search grid: the score terms that tell players apart most,
 # scaled so that the squared grid distance never exceeds the score.
 GRID_AXES = {"pts": 1.0, "per": math.sqrt(3.0), "ts_pct": math.sqrt(0.5) * TS_PCT_SCALE}
 
 
-def similar_players_exact(current: DataFrame, bios: DataFrame, k: int = 5, exact: bool = True) -> DataFrame:
+def similar_players_exact(current: DataFrame, bios: DataFrame, k: int = 5, exact: bool = True, same_time: bool = False) -> DataFrame:
     """The ``k`` nearest candidates of every player, with unrounded scores.
 
     Columns: target, rank, player, similarity_score, ppg, rpg, apg.
@@ -250,13 +252,20 @@ def similar_players_exact(current: DataFrame, bios: DataFrame, k: int = 5, exact
     With ``exact=False`` there is only the first step, over cubes that hold
     ten times as many candidates.
 
+    With ``same_time=True`` only candidates count whose career, from first to
+    last season, shares a year with the target's.  Every cube is then divided
+    by era, and both careers are listed in each era that they touch; a pair
+    counts in the first era they share.
+
     The career features and the keyed candidates are checkpointed when the
     function is called, since several steps read them.
     """
     work_dir(current.sparkSession)  # registers a checkpoint folder where none is set
-    features = career_features(current).select("player", *SIMILARITY_WEIGHTS, "seasons").checkpoint()
+    span = [F.min("season").alias("first"), F.max("season").alias("last")] if same_time else []
+    kept = [*SIMILARITY_WEIGHTS, *(["first", "last"] if same_time else [])]
+    features = career_features(current, *span).select("player", *kept, "seasons").checkpoint()
     targets, cands = _similarity_inputs(features, bios)
-    side = lambda p: [F.col(f).alias(f"{p}{f}") for f in SIMILARITY_WEIGHTS]
+    side = lambda p: [F.col(f).alias(f"{p}{f}") for f in kept]
     c = cands.select("_filtered", "_key", "player", *side("c_")).checkpoint()
     t = targets.filter(_complete()).select(F.col("player").alias("target"), "_filtered", "_key", *side("t_"))
 
@@ -276,22 +285,30 @@ def similar_players_exact(current: DataFrame, bios: DataFrame, k: int = 5, exact
         return F.least(F.floor(inside / cube_side), F.pow(F.lit(2.0), last - F.col("_grid")).cast("long") - 1)
 
     cubes = [f"_{axis}" for axis in GRID_AXES]
-    where = ["_filtered", "_key", "_grid", *cubes]
+    where = ["_filtered", "_key", "_grid", *cubes, *(["_era"] if same_time else [])]
+    era = lambda c: F.floor(F.col(c) / ERA)
+    in_eras = lambda df, p: df.withColumn("_era", F.explode(F.sequence(era(f"{p}first"), era(f"{p}last")))) if same_time else df
     in_grids = lambda df, p: df.withColumn("_grid", F.explode(F.sequence(F.lit(0), F.lit(last)))).withColumns(
         {f"_{axis}": cube(p, axis) for axis in GRID_AXES}
     )
-    placed = in_grids(c, "c_")
+    placed = in_grids(in_eras(c, "c_"), "c_")
+    together = (
+        (F.col("c_first") <= F.col("t_last")) & (F.col("t_first") <= F.col("c_last")) & (F.col("_era") == F.greatest(era("c_first"), era("t_first")))
+        if same_time
+        else F.lit(True)
+    )
 
     def scored(df: DataFrame, reach: Column) -> DataFrame:
         """Top k of each target over the cubes within ``reach`` of it on every axis."""
         for axis in GRID_AXES:
             df = df.withColumn(f"_{axis}", F.explode(F.sequence(cube("t_", axis, -reach), cube("t_", axis, reach))))
-        return _nearest(k, df.join(placed, where))
+        return _nearest(k, in_eras(df, "t_").join(placed, where).filter(together))
 
     # 1. Bound from the cubes around each target.
-    crowded = placed.groupBy(*where).count().filter(F.col("count") > (k if exact else 10 * k)).select(*where)
+    enough = (k if exact else 10 * k) * (3 if same_time else 1)  # not all careers of an era overlap
+    crowded = placed.groupBy(*where).count().filter(F.col("count") > enough).select(*where)
     whole = F.lit(last).alias("_grid")  # for cohorts too small for any grid
-    own = in_grids(t, "t_").join(crowded, where).select(*t.columns, "_grid").unionByName(t.select("*", whole))
+    own = in_grids(in_eras(t, "t_"), "t_").join(crowded, where).select(*t.columns, "_grid").unionByName(t.select("*", whole))
     first = scored(own.groupBy(*t.columns).agg(F.min("_grid").alias("_grid")), cube_side)
     if exact:
         # 2. Search the cubes that must hold every candidate beating the bound.
@@ -311,7 +328,7 @@ def similar_players_exact(current: DataFrame, bios: DataFrame, k: int = 5, exact
     )
 
 
-def similar_players(current: DataFrame, bios: DataFrame, k: int = 5) -> DataFrame:
+def similar_players(current: DataFrame, bios: DataFrame, k: int = 5, same_time: bool = False) -> DataFrame:
     """The ``k`` most similar players of every player with stats.
 
     Columns: target, rank, player, similarity_score, ppg, rpg, apg, error.
@@ -322,9 +339,10 @@ def similar_players(current: DataFrame, bios: DataFrame, k: int = 5) -> DataFram
     is compared with every candidate.  Lower scores are closer; ties go by
     name.  The score is rounded to two places and the candidate's means to
     one.  A target with a NULL career mean gets one row with
-    ``Incomplete stats for {name}.``.
+    ``Incomplete stats for {name}.``.  With ``same_time=True`` careers must
+    overlap in time; a target without any season then has no similar players.
     """
-    return _rounded(similar_players_exact(current, bios, k)).unionByName(_incomplete(career_features(current)))
+    return _rounded(similar_players_exact(current, bios, k, same_time=same_time)).unionByName(_incomplete(career_features(current)))
 
 
 def similar_to(current: DataFrame, bios: DataFrame, names: DataFrame, k: int = 5) -> DataFrame:

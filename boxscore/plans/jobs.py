@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxscore.operators import biographies
 from boxscore.operators.careers import career_features
 from boxscore.operators.cohorts import player_strengths, position_baselines
 from boxscore.operators.conversations import chat_turns_dedupe
@@ -43,6 +44,20 @@ def compact_season_lines(spark: SparkSession, table_path: str, out_root: str) ->
     return publish(read_current_table(spark, table_path), out_root, "season_lines")
 
 
+def careers_by_biography(lines: DataFrame, bios: DataFrame, out_root: str) -> DataFrame:
+    """Publish career means per biography, and the lines that fit no biography or several with the reason.
+
+    Writes ``careers_by_biography`` and ``unassigned_season_lines`` under
+    ``out_root`` and returns the first.  Every current line with a season
+    counts in exactly one of them.
+    """
+    current = current_lines(lines).filter(F.col("season").isNotNull()).checkpoint()
+    fitting = biographies.fitting_biographies(current, bios).checkpoint()
+    publish(biographies.unassigned_lines(current, fitting), out_root, "unassigned_season_lines")
+    publish(biographies.careers_by_biography(current, bios, fitting), out_root, "careers_by_biography")
+    return read_published(lines.sparkSession, out_root, "careers_by_biography")
+
+
 def nightly_player_refresh(
     lines: DataFrame, bios: DataFrame, out_root: str
 ) -> DataFrame:

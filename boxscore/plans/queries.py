@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxscore.operators import careers, cohorts, conversations, evaluation, league, preview, quality, reports
+from boxscore.operators import archetypes, careers, cohorts, conversations, evaluation, league, mentions, preview, quality, reports
 from boxscore.plans import jobs, lookups, templates
 from boxscore.sources import ingest
 from boxscore.sources.storage import new_folder
@@ -91,6 +91,16 @@ def similar_players_all(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.similar_players(_current(spark, folder), _bios(spark, folder), k=5)
 
 
+def similar_contemporaries_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Five most similar players of every player with lines, among those active at the same time."""
+    return cohorts.similar_players(_current(spark, folder), _bios(spark, folder), k=5, same_time=True)
+
+
+def player_archetypes_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Every player's playing style, one of eight."""
+    return archetypes.player_archetypes(_current(spark, folder))
+
+
 def similar_players_fast(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate five most similar players of every player with lines."""
     return cohorts.similar_players_approx(_current(spark, folder), _bios(spark, folder), k=5)
@@ -383,6 +393,13 @@ def chat_turns_clean(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.publish_clean_turns(_turns(spark, folder), new_folder(spark, "chat-turns-clean"))
 
 
+def player_mentions_in_chat(spark: SparkSession, folder: str) -> DataFrame:
+    """How many user messages, conversations and users ask about each player."""
+    players = read_table(spark, folder, "season_lines").select(F.col("player").alias("name"))
+    names = _bios(spark, folder).select("name").unionByName(players).distinct()
+    return mentions.mention_counts(mentions.player_mentions(_turns(spark, folder), names))
+
+
 # --- previews ----------------------------------------------------------------
 
 
@@ -435,6 +452,11 @@ def season_lines_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def careers_by_biography_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Career means of every biography, with the lines that fit none or several in a side table."""
+    return jobs.careers_by_biography(read_table(spark, folder, "season_lines"), _bios(spark, folder), new_folder(spark, "biographies"))
+
+
 def nightly_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the nightly player refresh over ``folder`` into a fresh output folder."""
     return jobs.nightly_player_refresh(

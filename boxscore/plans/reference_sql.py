@@ -296,7 +296,10 @@ _SCORE = (
     "pow(c.per - t.per, 2) * 3"
 )
 
-SIMILAR_RANKED_CTE = f"""
+
+def _similar_ranked(together: str = "") -> str:
+    """Candidates of every target by score; ``together`` joins more tables to keep fewer of them."""
+    return f"""
 complete AS (
   SELECT * FROM feat WHERE pts IS NOT NULL AND trb IS NOT NULL AND ast IS NOT NULL AND stl IS NOT NULL
     AND blk IS NOT NULL AND ts_pct IS NOT NULL AND per IS NOT NULL
@@ -310,7 +313,7 @@ targets AS (
 ),
 cand_pairs AS (
   SELECT t.player AS target, c.player, {_SCORE} AS similarity_score, c.pts, c.trb, c.ast
-  FROM targets t JOIN cands c ON c.player <> t.player
+  FROM targets t JOIN cands c ON c.player <> t.player {together}
   WHERE NOT t.has_bio OR (t.tpos IS NOT NULL AND EXISTS (
       SELECT 1 FROM player_bios b WHERE b.name = c.player AND contains(b.position, t.tpos)))
 ),
@@ -318,8 +321,10 @@ ranked AS (
   SELECT *, row_number() OVER (PARTITION BY target ORDER BY similarity_score, player) AS rank FROM cand_pairs
 )"""
 
-SIMILAR_PLAYERS_SQL = f"""
-WITH {CURRENT_LINES_CTE}, {FIRST_BIO_CTE.strip()}, {FEATURES_CTE.strip()}, {SIMILAR_RANKED_CTE.strip()}
+
+SIMILAR_RANKED_CTE = _similar_ranked()
+
+_SIMILAR_ROWS = f"""
 SELECT target, CAST(rank AS INTEGER) AS rank, player, {r2('similarity_score')} AS similarity_score,
        {r1('pts')} AS ppg, {r1('trb')} AS rpg, {r1('ast')} AS apg, CAST(NULL AS VARCHAR) AS error
 FROM ranked WHERE rank <= 5
@@ -329,6 +334,19 @@ FROM feat WHERE pts IS NULL OR trb IS NULL OR ast IS NULL OR stl IS NULL OR blk
   OR ts_pct IS NULL OR per IS NULL
 """
 
+SIMILAR_PLAYERS_SQL = f"""
+WITH {CURRENT_LINES_CTE}, {FIRST_BIO_CTE.strip()}, {FEATURES_CTE.strip()}, {SIMILAR_RANKED_CTE.strip()}
+{_SIMILAR_ROWS}"""
+
+_OVERLAPPING_CAREERS = """JOIN spans ts ON ts.player = t.player
+  JOIN spans cs ON cs.player = c.player AND cs.first <= ts.last AND ts.first <= cs.last"""
+
+SIMILAR_CONTEMPORARIES_SQL = f"""
+WITH {CURRENT_LINES_CTE}, {FIRST_BIO_CTE.strip()}, {FEATURES_CTE.strip()},
+spans AS (SELECT player, min(season) AS first, max(season) AS last FROM cur GROUP BY player),
+{_similar_ranked(_OVERLAPPING_CAREERS).strip()}
+{_SIMILAR_ROWS}"""
+
 
 def _compare_sql(pairs_cte: str) -> str:
     metrics = [
@@ -663,7 +681,48 @@ SELECT normalized, list_sort(list(v)) AS variants, CAST(count(*) AS INTEGER) AS
 FROM norm GROUP BY normalized HAVING count(*) >= 2
 """
 
+
+
+def _bare(name: str) -> str:
+    """A name without surrounding white space and trailing stars."""
+    return f"regexp_replace(regexp_replace(regexp_replace({name}, '^\\s+|\\s+$', '', 'g'), '\\*+$', ''), '^\\s+|\\s+$', '', 'g')"
+
+
+PLAYER_MENTIONS_SQL = f"""
+WITH names AS (
+  SELECT DISTINCT lower({_bare('v')}) AS player
+  FROM (SELECT name AS v FROM player_bios UNION SELECT player FROM season_lines)
+),
+messages AS (
+  SELECT DISTINCT conv_id, turn, user_id, lower(text) AS text FROM chat_turns
+  WHERE lower(trim(role)) = 'user' AND text IS NOT NULL
+),
+holding AS MATERIALIZED (SELECT * FROM names JOIN messages ON contains(text, player) WHERE player <> '')
+SELECT player, count(*) AS messages, count(DISTINCT conv_id) AS conversations, count(DISTINCT user_id) AS users
+FROM holding WHERE regexp_matches(text, '(^|[^\\p{{L}}\\p{{N}}])' || regexp_escape(player) || '($|[^\\p{{L}}\\p{{N}}])')
+GROUP BY player
+"""
+
+CAREERS_BY_BIOGRAPHY_SQL = f"""
+WITH {CURRENT_LINES_CTE},
+bios AS (SELECT row_number() OVER () AS id, {_bare('name')} AS bare, b.* FROM (SELECT DISTINCT * FROM player_bios) b),
+fits AS (
+  SELECT c.row_id, min(b.id) AS id FROM cur c JOIN bios b ON b.bare = {_bare('c.player')}
+    AND c.season >= coalesce(b.year_start, c.season) AND c.season <= coalesce(b.year_end, c.season)
+  GROUP BY c.row_id HAVING count(*) = 1
+),
+own AS (SELECT f.id, c.* FROM fits f JOIN cur c USING (row_id))
+SELECT b.name, b.year_start, b.year_end, b.position, b.height, b.weight, b.college, b.birth_date,
+       count(o.row_id) AS lines, count(DISTINCT o.season) AS seasons,
+       avg(o.pts) AS ppg, avg(o.trb) AS rpg, avg(o.ast) AS apg, avg(o.per) AS per, avg(o.ws) AS win_shares
+FROM bios b LEFT JOIN own o USING (id)
+GROUP BY b.id, b.name, b.year_start, b.year_end, b.position, b.height, b.weight, b.college, b.birth_date
+"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "player_similarity_by_era": SIMILAR_CONTEMPORARIES_SQL,
+    "chat_player_mentions": PLAYER_MENTIONS_SQL,
+    "careers_by_biography": CAREERS_BY_BIOGRAPHY_SQL,
     "top_scorers_season": TOP_SCORERS_2015_SQL,
     "player_profile": PLAYER_PROFILE_SQL,
     "career_stats": CAREER_STATS_SQL,

@@ -13,6 +13,9 @@ from tests.conftest import data_dir, duck_for
 from tests.helpers import assert_same_rows
 
 QUERIES = {
+    "player_similarity_by_era": q.similar_contemporaries_all,
+    "chat_player_mentions": q.player_mentions_in_chat,
+    "careers_by_biography": q.careers_by_biography_job,
     "top_scorers_season": q.top_scorers_2015,
     "player_profile": q.player_profiles_all,
     "career_stats": q.career_stats_all,
@@ -69,6 +72,7 @@ ROUNDED = {
         f"{m}_{k}": _R1 for m in ["ppg", "rpg", "apg", "per"] for k in ["player", "position_avg", "pct_difference"]
     },
     "similar_players": {"similarity_score": 0.01, "ppg": _R1, "rpg": _R1, "apg": _R1},
+    "player_similarity_by_era": {"similarity_score": 0.01, "ppg": _R1, "rpg": _R1, "apg": _R1},
     "compare_players": {"value1": _R1, "value2": _R1, "difference": _R1},
     "compare_with_most_similar": {"value1": _R1, "value2": _R1, "difference": _R1},
 }
