@@ -89,3 +89,7 @@ NOTICES += [
     for licence, text in NOTICES
     if "conditions are met: R" in text
 ]
+_NAMES = sorted({name for name, _ in NOTICES})
+#: Source files name their licence by its identifier; the name of a family, such as GPL, is none.
+NOTICES += [(name, f"SPDX-License-Identifier: {name}") for name in _NAMES if not any(other.startswith(f"{name}-") for other in _NAMES)]
+NOTICES += [("MIT", "MIT License")]

@@ -90,7 +90,7 @@ def test_licences_are_found_anywhere(spark):
     full = next(text for name, text in licenses.NOTICES if name == "MIT" and len(text) > 100)
     texts = [f"{filler} Released under the MIT license. {filler}", f"{filler}\n{full}\n{filler}", "All rights reserved by the author of this", None, "", "MIT License"]
     got = {(r.doc_id // 3, r.license) for r in licenses.license_notices(documents(spark, texts)).collect()}
-    assert got == {(0, "MIT"), (1, "MIT")}
+    assert got == {(0, "MIT"), (1, "MIT"), (5, "MIT")}
 
 
 def test_near_relatives_do_not_name_the_licence(spark):
@@ -144,3 +144,13 @@ def test_empty_tables(spark):
     assert personal_data.masked(none).count() == 0
     assert licenses.license_notices(none).count() == 0
     assert language.identify(none, language.fit(none)).count() == 0
+
+
+def test_short_notices_and_notices_in_very_long_texts(spark):
+    filler = prose(5, 50_000)
+    texts = ["MIT License", "// SPDX-License-Identifier: MIT\nint x;", "# SPDX-License-Identifier: Apache-2.0", "the licence of MIT", None, ""]
+    texts += [f"{filler} Permission is hereby granted. Licensed under the Apache License, Version 2.0. {filler}", "Released under the MIT License. " * 3000]
+    found = {}
+    for r in licenses.license_notices(documents(spark, texts)).collect():
+        found.setdefault(r.doc_id // 3, set()).add(r.license)
+    assert found == {0: {"MIT"}, 1: {"MIT"}, 2: {"Apache-2.0"}, 6: {"Apache-2.0"}, 7: {"MIT"}}
