@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -231,7 +233,7 @@ ERA = 4  # seasons of an era, by which careers that overlap are found
 GRID_AXES = {"pts": 1.0, "per": math.sqrt(3.0), "ts_pct": math.sqrt(0.5) * TS_PCT_SCALE}
 
 
-def similar_players_exact(current: DataFrame, bios: DataFrame, k: int = 5, exact: bool = True, same_time: bool = False) -> DataFrame:
+def similar_players_exact(current: DataFrame, bios: DataFrame, k: int = 5, same_time: bool = False) -> DataFrame:
     """The ``k`` nearest candidates of every player, with unrounded scores.
 
     Columns: target, rank, player, similarity_score, ppg, rpg, apg.
@@ -249,9 +251,6 @@ def similar_players_exact(current: DataFrame, bios: DataFrame, k: int = 5, exact
        of the target on each axis.  In the finest grid with cubes at least
        that wide, these are at most three cubes on each axis.
 
-    With ``exact=False`` there is only the first step, over cubes that hold
-    ten times as many candidates.
-
     With ``same_time=True`` only candidates count whose career, from first to
     last season, shares a year with the target's.  Every cube is then divided
     by era, and both careers are listed in each era that they touch; a pair
@@ -305,19 +304,17 @@ def similar_players_exact(current: DataFrame, bios: DataFrame, k: int = 5, exact
         return _nearest(k, in_eras(df, "t_").join(placed, where).filter(together))
 
     # 1. Bound from the cubes around each target.
-    enough = (k if exact else 10 * k) * (3 if same_time else 1)  # not all careers of an era overlap
+    enough = 3 * k if same_time else k  # not all careers of an era overlap
     crowded = placed.groupBy(*where).count().filter(F.col("count") > enough).select(*where)
     whole = F.lit(last).alias("_grid")  # for cohorts too small for any grid
     own = in_grids(in_eras(t, "t_"), "t_").join(crowded, where).select(*t.columns, "_grid").unionByName(t.select("*", whole))
     first = scored(own.groupBy(*t.columns).agg(F.min("_grid").alias("_grid")), cube_side)
-    if exact:
-        # 2. Search the cubes that must hold every candidate beating the bound.
-        bound = first.groupBy(*t.columns).agg(F.count("*").alias("_found"), F.max("similarity_score").alias("_bound"))
-        reach = F.when(F.col("_found") < k, F.lit(width)).otherwise(F.sqrt("_bound") * (1 + 1e-9) + 1e-9)
-        grid = F.least(F.greatest(F.ceil(F.log2(reach / width)) + last, F.lit(0)), F.lit(last)).cast("int")
-        todo = bound.withColumns({"_reach": reach, "_grid": grid})
-        first = scored(todo, F.col("_reach"))
-    return first.select(
+    # 2. Search the cubes that must hold every candidate beating the bound.
+    bound = first.groupBy(*t.columns).agg(F.count("*").alias("_found"), F.max("similarity_score").alias("_bound"))
+    reach = F.when(F.col("_found") < k, F.lit(width)).otherwise(F.sqrt("_bound") * (1 + 1e-9) + 1e-9)
+    grid = F.least(F.greatest(F.ceil(F.log2(reach / width)) + last, F.lit(0)), F.lit(last)).cast("int")
+    todo = bound.withColumns({"_reach": reach, "_grid": grid})
+    return scored(todo, F.col("_reach")).select(
         "target",
         F.col("rank").cast("int").alias("rank"),
         "player",
@@ -385,12 +382,62 @@ def _incomplete(feats: DataFrame) -> DataFrame:
     )
 
 
-def similar_players_approx(current: DataFrame, bios: DataFrame, k: int = 5) -> DataFrame:
+def _cell_centres(players: DataFrame, sample: int, per_cell: int, most: int = 2048) -> np.ndarray:
+    """Centres of cells with about ``per_cell`` of the sampled players each, by a few rounds of k-means."""
+    rows = players.orderBy(F.xxhash64("player"), "player").limit(sample).select("_at").collect()
+    points = np.array([r[0] for r in rows]).reshape(len(rows), -1)
+    centres = points[: max(1, min(most, len(points) // per_cell))]
+    for _ in range(4):
+        own = _nearest_cells(points, centres, 1)[:, 0]
+        size = np.bincount(own, minlength=len(centres))[:, None]
+        sums = np.stack([np.bincount(own, x, len(centres)) for x in points.T], axis=1)
+        centres = np.where(size > 0, sums / np.maximum(size, 1), centres)
+    return centres
+
+
+def _nearest_cells(points: np.ndarray, centres: np.ndarray, n: int) -> np.ndarray:
+    """The ``n`` centres nearest to each point, the nearest first."""
+    parts = np.array_split(points, len(points) // 1000 + 1)
+    away = (((centres**2).sum(axis=1) - 2 * part @ centres.T) for part in parts)
+    return np.concatenate([np.argsort(a, axis=1)[:, :n] for a in away])
+
+
+def similar_players_approx(current: DataFrame, bios: DataFrame, k: int = 5, probes: int = 8, sample: int = 20_000) -> DataFrame:
     """Approximate ``k`` nearest candidates with exact scores.
 
-    Columns: target, rank, player, similarity_score.  Only the bound step of
-    :func:`similar_players_exact` runs, so each target keeps the best
-    candidates of its own and the neighbouring cubes.
+    Columns: target, rank, player, similarity_score.  The career means are
+    divided into cells around centres that are fitted to at most ``sample``
+    players.  Every candidate lies in the cell of its nearest centre, and a
+    target is scored against the candidates in the ``probes`` cells nearest
+    to it.  A few candidates of each position are scored against all its
+    targets, so that every target has a row whenever it can.
     """
-    found = similar_players_exact(current, bios, k, exact=False)
-    return found.select("target", "rank", "player", "similarity_score")
+    work_dir(current.sparkSession)  # registers a checkpoint folder where none is set
+    scale = {f: math.sqrt(w) * (TS_PCT_SCALE if f == "ts_pct" else 1.0) for f, w in SIMILARITY_WEIGHTS.items()}
+    features = career_features(current).select("player", *SIMILARITY_WEIGHTS, "seasons").filter(_complete())
+    features = features.withColumn("_at", F.array(*[F.col(f) * s for f, s in scale.items()])).checkpoint()
+    possible = features.filter(F.col("seasons") >= MIN_CANDIDATE_SEASONS)
+    centres = _cell_centres(possible, sample, per_cell=30)
+    if not len(centres):
+        return features.select(F.col("player").alias("target"), F.lit(1).alias("rank"), "player", F.lit(0.0).alias("similarity_score")).limit(0)
+
+    def cells(batches):
+        for batch in batches:
+            if len(batch):
+                points = batch.column("_at").flatten().to_numpy().reshape(len(batch), -1)
+                near = pa.array(_nearest_cells(points, centres, probes).tolist(), pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], near], [*batch.schema.names[:-1], "_cells"])
+
+    fields = ", ".join(f"{f} double" for f in SIMILARITY_WEIGHTS)
+    placed = features.mapInArrow(cells, f"player string, {fields}, seasons long, _cells array<long>").checkpoint()
+    targets, cands = _similarity_inputs(placed, bios)
+    side = lambda p: [F.col(f).alias(f"{p}{f}") for f in SIMILARITY_WEIGHTS]
+    t = targets.select(F.col("player").alias("target"), "_filtered", "_key", F.explode(F.array_append("_cells", F.lit(-1))).alias("_cell"), *side("t_"))
+    c = cands.select("_filtered", "_key", F.get("_cells", F.lit(0)).alias("_cell"), "player", *side("c_"))
+    some = W.partitionBy("_filtered", "_key").orderBy(F.xxhash64("player"), "player")
+    for_all = c.withColumn("_place", F.row_number().over(some)).filter(F.col("_place") <= k + 1).drop("_place").withColumn("_cell", F.lit(-1))
+    pairs = t.join(c.unionByName(for_all), ["_filtered", "_key", "_cell"]).filter(F.col("player") != F.col("target"))
+    # A candidate for all may also lie in a cell near the target: equal rows get the same rank, and one stays.
+    order = W.partitionBy("target").orderBy("similarity_score", "player")
+    ranked = pairs.withColumn("similarity_score", _score("c_", "t_")).withColumn("rank", F.dense_rank().over(order)).filter(F.col("rank") <= k)
+    return ranked.select("target", "rank", "player", "similarity_score").distinct()
