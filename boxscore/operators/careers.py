@@ -16,6 +16,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from boxscore.functions.rounding import r1
+from boxscore.sources.storage import work_dir
 from boxscore.sources.tables import first_bios
 
 # Features of the career vector, in output order.
@@ -155,7 +156,7 @@ def player_profile(bios: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def season_progression(current: DataFrame, names: DataFrame, restrict: bool = True) -> DataFrame:
+def season_progression(current: DataFrame, names: DataFrame) -> DataFrame:
     """Every line of every requested player, numbered in year order.
 
     Columns: player, seq, season, team, games, ppg, rpg, apg, spg, bpg,
@@ -163,16 +164,18 @@ def season_progression(current: DataFrame, names: DataFrame, restrict: bool = Tr
     team, row_id ascending with NULLs first; stats are rounded to one place,
     shooting fractions shown x100.  A name without lines gets one row with
     ``No season stats found for {name}.``.
+
+    Numbered lines never pass through a join that keeps a player's lines
+    together, so one with very many of them is spread over many tasks.
     """
-    lines = _restrict(current, names, restrict).withColumn("_found", F.lit(True))
+    lines = _restrict(current, names)
     numbered = number_in_order(
         lines,
         "player",
         F.floor(F.col("season") / F.lit(SEASON_BLOCK)),
         [F.asc_nulls_first("season"), F.asc_nulls_first("team"), F.asc_nulls_first("row_id")],
     )
-    out = _with_names(names, numbered, "player")
-    return out.select(
+    found = numbered.select(
         "player",
         F.col("seq").cast("int").alias("seq"),
         "season",
@@ -188,10 +191,11 @@ def season_progression(current: DataFrame, names: DataFrame, restrict: bool = Tr
         r1(F.col("ft_pct") * 100).alias("ft_pct"),
         r1("per").alias("per"),
         r1("ws").alias("win_shares"),
-        F.when(
-            F.col("_found").isNull(),
-            F.format_string("No season stats found for %s.", F.col("player")),
-        ).alias("error"),
+        F.lit(None).cast("string").alias("error"),
+    )
+    without = names.select(F.col("name").alias("player")).distinct().join(current.select("player").distinct(), "player", "left_anti")
+    return found.unionByName(
+        without.select("player", F.format_string("No season stats found for %s.", F.col("player")).alias("error")), allowMissingColumns=True
     )
 
 
@@ -259,14 +263,16 @@ def compare_players(features: DataFrame, bios: DataFrame, pairs: DataFrame) -> D
 def consecutive_pairs(values: DataFrame, column: str) -> DataFrame:
     """Pair each distinct value of ``column`` with the next one in binary order.
 
-    Columns: player1, player2.  Values are grouped by their first two
-    characters -- each group is a contiguous run of the sorted order -- and
-    ``lead`` runs inside each group in parallel.  The last value of a group is
-    paired with the smallest value of the next non-empty group, found on the
-    small table of group boundaries.  No step orders the whole set in one task.
+    Columns: player1, player2.  Values are cut into ranges of about equal
+    size, and ``lead`` runs inside each range in parallel.  The last value of
+    a range is paired with the smallest value of the next one, found on the
+    small table of ranges.  No step orders the whole set in one task, whatever
+    the values have in common.  The ranges are checkpointed, because cutting
+    anew could move their borders.
     """
+    work_dir(values.sparkSession)  # registers a checkpoint folder where none is set
     v = values.select(F.col(column).alias("v")).filter(F.col("v").isNotNull()).distinct()
-    v = v.withColumn("_g", F.substring("v", 1, 2))
+    v = v.repartitionByRange("v").withColumn("_g", F.spark_partition_id()).checkpoint()
     inner = v.withColumn("_next", F.lead("v").over(W.partitionBy("_g").orderBy("v")))
     bounds = v.groupBy("_g").agg(F.min("v").alias("_gmin"))
     bounds = bounds.withColumn("_gnext", F.lead("_gmin").over(W.orderBy("_g")))

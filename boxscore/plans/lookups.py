@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxscore.operators.careers import (
@@ -63,6 +63,22 @@ def _similar_in_bulk(current: DataFrame, bios: DataFrame, names: DataFrame, k: i
     return similar_players(current, bios, k).join(names.select(F.col("name").alias("target")), "target", "left_semi")
 
 
+def _without_name() -> Column:
+    """What each function says to a call without a name, which no player has."""
+    one, two = (F.coalesce(c, F.lit("None")) for c in ("player1", "player2"))
+    error = lambda text, *names: F.struct(F.format_string(text, *names).alias("error"))
+    said = {
+        "get_player_profile": _json_string(F.format_string("No profile found for %s.", one)),
+        "get_player_career_stats": _json(error("No stats found for %s.", one)),
+        "get_player_season_progression": _json(F.array(error("No season stats found for %s.", one))),
+        "find_similar_players": _json(F.array(error("No stats found for %s.", one))),
+        "analyze_player_strengths": _json(error("No position data found for %s.", one)),
+        "compare_players": _json(error("Could not find stats for both %s and %s.", one, two)),
+    }
+    missing = F.col("player1").isNull() | ((F.col("function") == "compare_players") & F.col("player2").isNull())
+    return F.coalesce(*[F.when(missing & (F.col("function") == name), answer) for name, answer in said.items()])
+
+
 def answer_calls(
     current: DataFrame, bios: DataFrame, calls: DataFrame, k: int = 5, functions: list[str] = FUNCTIONS, similar=_similar_in_bulk
 ) -> DataFrame:
@@ -235,6 +251,7 @@ def answer_calls(
         "answer",
         F.coalesce(
             F.col("answer"),
+            _without_name(),
             _json(F.struct(F.format_string("Unknown function %s.", F.col("function")).alias("error"))),
         ),
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from boxscore.operators import archetypes, careers, cohorts, conversations, evaluation, league, mentions, preview, quality, reports
 from boxscore.plans import jobs, lookups, templates
 from boxscore.sources import ingest
-from boxscore.sources.storage import new_folder
+from boxscore.sources.storage import new_folder, work_dir
 from boxscore.sources.tables import (
     current_lines,
     read_table,
@@ -62,14 +62,15 @@ def player_profiles_all(spark: SparkSession, folder: str) -> DataFrame:
 def season_progressions_all(spark: SparkSession, folder: str) -> DataFrame:
     """Numbered season lines of every name with a bio or lines."""
     cur, bios = _current(spark, folder), _bios(spark, folder)
-    return careers.season_progression(cur, requested_names(bios, cur), restrict=False)
+    return careers.season_progression(cur, requested_names(bios, cur))
 
 
 def consecutive_player_comparisons(spark: SparkSession, folder: str) -> DataFrame:
     """Each player compared with the next player name in binary order."""
     cur, bios = _current(spark, folder), _bios(spark, folder)
-    pairs = careers.consecutive_pairs(cur, "player")
-    return careers.compare_players(careers.career_features(cur), bios, pairs)
+    work_dir(spark)  # registers a checkpoint folder where none is set
+    features = careers.career_features(cur).checkpoint()
+    return careers.compare_players(features, bios, careers.consecutive_pairs(features, "player"))
 
 
 # --- cohorts ---------------------------------------------------------------

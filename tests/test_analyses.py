@@ -9,9 +9,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from boxscore.operators import cohorts, league, preview
+from boxscore.operators import careers, cohorts, league, preview
 from boxscore.plans import queries as q
-from boxscore.plans.lookups import PlayerLookup, answer_calls
+from boxscore.plans.lookups import FUNCTIONS, PlayerLookup, answer_calls
 from boxscore.plans.templates import run_template
 from boxscore.sources.tables import current_lines, read_table, resolved_lines
 from tests.conftest import data_dir
@@ -258,3 +258,24 @@ def test_white_space_is_no_player_and_several_totals_are_reported(spark, odd):
     assert [r.reason for r in bad.collect()] == ["missing player"]
     twice = line.unionByName(line.withColumn("row_id", F.col("row_id") + 1))
     assert [(r.field, r.tot_value) for r in tot_row_consistency(twice).collect()] == [("tot_lines", 2.0)]
+
+
+def test_calls_without_a_name_get_the_functions_own_answer(spark, odd):
+    """A made-up batch in which every function is called with a NULL name."""
+    calls = [(f, None, None) for f in FUNCTIONS if f != "compare_players"] + [("compare_players", "x", None), ("other", None, None)]
+    rows = answer_calls(*odd, spark.createDataFrame(calls, "function string, player1 string, player2 string")).collect()
+    assert {r.function: json.loads(r.answer) for r in rows} == {
+        "get_player_profile": "No profile found for None.",
+        "get_player_career_stats": {"error": "No stats found for None."},
+        "get_player_season_progression": [{"error": "No season stats found for None."}],
+        "find_similar_players": [{"error": "No stats found for None."}],
+        "analyze_player_strengths": {"error": "No position data found for None."},
+        "compare_players": {"error": "Could not find stats for both x and None."},
+        "other": {"error": "Unknown function other."},
+    }
+
+
+def test_consecutive_pairs_with_a_common_prefix(spark):
+    names = sorted({f"The {i * 7919 % 3000:04d}" for i in range(2500)} | {"A", "", "é"}, key=str.encode)
+    pairs = careers.consecutive_pairs(spark.createDataFrame([(n,) for n in names + [None, "A"]], "player string"), "player")
+    assert sorted((r.player1, r.player2) for r in pairs.collect()) == sorted(zip(names, names[1:]))
