@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from boxscore.plans import jobs
 from boxscore.sources import ingest
 from boxscore.sources.storage import latest_version, publish, read_published
-from boxscore.sources.tables import latest_per_row_id, read_table, table_path
+from boxscore.sources.tables import current_lines, latest_per_row_id, read_table, table_path
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows
 
@@ -115,3 +115,14 @@ def test_nightly_refresh_publishes_three_tables(spark):
         assert latest_version(spark, root, name) is not None
     assert feats.count() == read_published(spark, root, "career_features").count()
     assert feats.columns == ["player", "pts", "trb", "ast", "stl", "blk", "ts_pct", "per", "ws", "seasons"]
+
+
+def test_every_line_belongs_to_one_biography_or_to_the_side_table(spark):
+    lines, bios = (read_table(spark, data_dir("odd"), t) for t in ("season_lines", "player_bios"))
+    root = tempfile.mkdtemp(prefix="biographies-")
+    careers = jobs.careers_by_biography(lines, bios, root)
+    aside = read_published(spark, root, "unassigned_season_lines")
+    current = current_lines(lines).filter("season is not null")
+    assert careers.agg(F.sum("lines")).first()[0] + aside.count() == current.count()
+    assert {r.reason for r in aside.select("reason").distinct().collect()} <= {"no biography fits", "several biographies fit"}
+    assert careers.count() == bios.distinct().count()
