@@ -509,6 +509,22 @@ ranked AS (
 SELECT season, stat, player, team, value, row_id FROM ranked WHERE rn = 1
 """
 
+SEASON_LEADERS_STREAM_SQL = f"""
+WITH {CURRENT_LINES_CTE},
+placed AS (
+  SELECT cur.*, p.position FROM cur
+  JOIN player_bios b ON b.name = cur.player
+  JOIN (VALUES ('G'), ('F'), ('C')) p(position) ON contains(b.position, p.position)
+  WHERE cur.season IS NOT NULL
+),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY season, position ORDER BY pts DESC NULLS LAST, player, team NULLS FIRST, row_id) AS rank
+  FROM placed
+)
+SELECT season, position, CAST(rank AS INTEGER) AS rank, player, team, pts, trb, ast, ws FROM ranked WHERE rank <= 10
+"""
+
 NAMESAKE_REPORT_SQL = """
 WITH d AS (SELECT DISTINCT * FROM player_bios)
 SELECT name, count(*) AS bios,
@@ -750,6 +766,7 @@ REFERENCE_SQL: dict[str, str] = {
     "career_peaks": CAREER_PEAKS_SQL,
     "career_totals": CAREER_TOTALS_SQL,
     "season_leaders_by_stat": SEASON_LEADERS_BY_STAT_SQL,
+    "season_leaders_stream": SEASON_LEADERS_STREAM_SQL,
     "namesake_report": NAMESAKE_REPORT_SQL,
     "orphan_names": ORPHAN_NAMES_SQL,
     "bio_span_violations": BIO_SPAN_VIOLATIONS_SQL,

@@ -121,14 +121,17 @@ def append_batch(rows: DataFrame, table_path: str, batch_id: int) -> None:
     rows.withColumns(stamp).write.mode("append").parquet(table_path)
 
 
-def _newest_sets(spark: SparkSession, table_path: str, key: list[str]) -> DataFrame:
+def _newest_sets(spark: SparkSession, table_path: str, key: list[str], before_batch: int | None = None) -> DataFrame:
     newest = W.partitionBy(*key).orderBy(F.desc("_batch"), F.desc("_attempt"))
-    return spark.read.parquet(table_path).withColumn("_rank", F.rank().over(newest)).filter("_rank = 1").drop("_rank")
+    rows = spark.read.parquet(table_path)
+    if before_batch is not None:
+        rows = rows.filter(F.col("_batch") < before_batch)
+    return rows.withColumn("_rank", F.rank().over(newest)).filter("_rank = 1").drop("_rank")
 
 
-def read_latest(spark: SparkSession, table_path: str, key: list[str]) -> DataFrame:
-    """The newest rows of every key in a table that :func:`append_batch` fills."""
-    return _newest_sets(spark, table_path, key).drop("_batch", "_attempt")
+def read_latest(spark: SparkSession, table_path: str, key: list[str], before_batch: int | None = None) -> DataFrame:
+    """The newest rows of every key in a table that :func:`append_batch` fills, or as they were before a batch."""
+    return _newest_sets(spark, table_path, key, before_batch).drop("_batch", "_attempt")
 
 
 def compact_batches(spark: SparkSession, table_path: str, key: list[str], root: str, name: str) -> str:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from boxscore.plans.jobs import read_current_table
 from boxscore.sources.storage import new_folder
 from boxscore.sources.tables import read_table, table_path
-from boxscore.streaming import evaluation, memory, seasons
+from boxscore.streaming import evaluation, leaders, memory, seasons
 from boxscore.streaming.sources import read_stream
 
 
@@ -34,10 +34,19 @@ def season_corrections_stream_run(spark: SparkSession, folder: str) -> DataFrame
 
 def career_stats_stream_run(spark: SparkSession, folder: str) -> DataFrame:
     """Career means maintained by the career-stats stream."""
-    base = new_folder(spark, "career-stream")
+    out, chk = _folders(spark, "career-stream")
     stream = read_stream(spark, table_path(folder, "season_lines"), "season_lines")
-    seasons.start_career_stats(stream, f"{base}/lines", f"{base}/stats", f"{base}/checkpoint").awaitTermination()
-    return seasons.read_career_stats(spark, f"{base}/stats")
+    seasons.start_career_stats(stream, out, chk).awaitTermination()
+    return seasons.read_career_stats(spark, out)
+
+
+def season_leaders_stream_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten leading scorers' lines of each season and position, maintained by the leaderboard stream."""
+    base = new_folder(spark, "leaders-stream")
+    stream = read_stream(spark, table_path(folder, "season_lines"), "season_lines")
+    bios = read_table(spark, folder, "player_bios")
+    leaders.start_leaders(stream, bios, f"{base}/changes", f"{base}/leaders", f"{base}/checkpoint").awaitTermination()
+    return leaders.read_leaders(spark, f"{base}/leaders")
 
 
 def conversation_memory_stream_run(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 
 from boxscore.plans import queries as q
 from boxscore.plans.reference_sql import REFERENCE_SQL
+from boxscore.streaming import runs as s
 from tests.conftest import data_dir, duck_for
 from tests.helpers import assert_same_rows
 
@@ -43,6 +44,7 @@ QUERIES = {
     "career_peaks": q.career_peaks_all,
     "career_totals": q.career_totals_all,
     "season_leaders_by_stat": q.season_leaders_by_stat_all,
+    "season_leaders_stream": s.season_leaders_stream_run,
     "namesake_report": q.namesakes,
     "orphan_names": q.orphan_names_all,
     "bio_span_violations": q.bio_span_violations_all,

@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from boxscore.operators.conversations import conversation_window
 from boxscore.operators.evaluation import eval_case_scores
 from boxscore.plans.jobs import read_current_table
+from boxscore.plans.reference_sql import SEASON_LEADERS_STREAM_SQL
 from boxscore.sources.tables import current_lines, read_table
-from boxscore.streaming import evaluation, memory, seasons
+from boxscore.streaming import evaluation, leaders, memory, seasons
 from boxscore.streaming.sources import read_stream
-from tests.conftest import data_dir
+from tests.conftest import data_dir, duck_for
 from tests.helpers import assert_same_rows
 
 
@@ -76,9 +77,9 @@ def test_corrections_stream_equals_current_lines(spark, out):
 def test_career_stats_stream_equals_batch_means(spark, out):
     folder = _run_twice(
         spark, "season_lines", 6,
-        lambda s: seasons.start_career_stats(s, f"{out}/lines", f"{out}/stats", f"{out}/chk"),
+        lambda s: seasons.start_career_stats(s, f"{out}/sums", f"{out}/chk"),
     )
-    got = seasons.read_career_stats(spark, f"{out}/stats")
+    got = seasons.read_career_stats(spark, f"{out}/sums")
     want = seasons.career_means(current_lines(read_table(spark, folder, "season_lines")))
     assert_same_rows(got.select(*want.columns).collect(), [tuple(r) for r in want.collect()], want.columns)
 
@@ -97,25 +98,89 @@ def _stop_once(monkeypatch, module, call: int, written: bool):
     monkeypatch.setattr(module, "append_batch", stopped)
 
 
-def test_career_stats_stream_survives_a_stop_between_its_tables(spark, out, monkeypatch):
-    """The second delivery renames a player; the job stops after writing lines, before writing means."""
+_FIRST = {"row_id": 1, "season": 2000, "player": "Old Name", "pts": 10.0, "ingested_at": dt.datetime(2020, 1, 1)}
+_RENAMED = _FIRST | {"player": "New Name", "ingested_at": dt.datetime(2020, 1, 2)}
+
+
+def _write_lines(inbox: str, name: str, rows: list[dict]) -> None:
+    """Deliver made-up season lines with the columns that ``rows`` use."""
+    kinds = {"row_id": pa.int64(), "season": pa.int32(), "player": pa.string(), "team": pa.string(), "pts": pa.float64(), "ingested_at": pa.timestamp("us", "UTC")}
+    pq.write_table(pa.Table.from_pylist(rows, pa.schema(kinds)), os.path.join(inbox, f"{name}.parquet"))
+
+
+@pytest.mark.parametrize("written", [False, True])
+def test_career_stats_stream_survives_a_stop(spark, out, monkeypatch, written):
+    """The second delivery renames a player; the job stops before or after it has written the change."""
     inbox = tempfile.mkdtemp(prefix="renamed-in-")
-    first = {"row_id": 1, "season": 2000, "player": "Old Name", "pts": 10.0, "ingested_at": dt.datetime(2020, 1, 1)}
-    schema = pa.schema({"row_id": pa.int64(), "season": pa.int32(), "player": pa.string(), "pts": pa.float64(), "ingested_at": pa.timestamp("us", "UTC")})
-    renamed = first | {"player": "New Name", "ingested_at": dt.datetime(2020, 1, 2)}
     start = lambda: seasons.start_career_stats(
-        read_stream(spark, inbox, "season_lines"), f"{out}/lines", f"{out}/stats", f"{out}/chk"
+        read_stream(spark, inbox, "season_lines"), f"{out}/sums", f"{out}/chk"
     ).awaitTermination()
-    _stop_once(monkeypatch, seasons, call=2, written=False)
-    for i, row in enumerate([first, renamed]):
-        pq.write_table(pa.Table.from_pylist([row], schema), os.path.join(inbox, f"part-{i}.parquet"))
-        if i == 0:
-            start()
-            assert [r.player for r in seasons.read_career_stats(spark, f"{out}/stats").collect()] == ["Old Name"]
+    means = lambda: [(r.player, r.seasons, r.ppg) for r in seasons.read_career_stats(spark, f"{out}/sums").collect()]
+    _stop_once(monkeypatch, seasons, call=2, written=written)
+    _write_lines(inbox, "first", [_FIRST])
+    start()
+    assert means() == [("Old Name", 1, 10.0)]
+    _write_lines(inbox, "second", [_RENAMED])
     with pytest.raises(StreamingQueryException):
         start()
     start()
-    assert [(r.player, r.ppg) for r in seasons.read_career_stats(spark, f"{out}/stats").collect()] == [("New Name", 10.0)]
+    assert means() == [("New Name", 1, 10.0)]
+
+
+def test_career_stats_stream_writes_only_what_a_batch_changes(spark, out):
+    inbox = tempfile.mkdtemp(prefix="small-in-")
+    start = lambda: seasons.start_career_stats(
+        read_stream(spark, inbox, "season_lines"), f"{out}/sums", f"{out}/chk"
+    ).awaitTermination()
+    _write_lines(inbox, "first", [_FIRST | {"row_id": i, "player": f"Player {i}"} for i in range(300)])
+    start()
+    corrected = _FIRST | {"row_id": 7, "player": "Player 7", "pts": 12.0, "ingested_at": dt.datetime(2020, 1, 2)}
+    _write_lines(inbox, "second", [corrected, _FIRST | {"row_id": 8, "player": "Player 8"}])
+    start()
+    second = spark.read.parquet(f"{out}/sums").filter("_batch = 1").collect()
+    assert [(r.player, r["lines"], r.pts_sum, r.pts_n) for r in second] == [("Player 7", 0, 2.0, 0)]  # 8 is a copy
+    assert seasons.read_career_stats(spark, f"{out}/sums").filter("player = 'Player 7'").first().ppg == 12.0
+
+
+def test_leaders_stream_equals_batch_report(spark, out):
+    """The smallest reserve, so that corrections to leaders need lines from below it."""
+    bios = read_table(spark, data_dir("odd"), "player_bios")
+    folder = _run_twice(
+        spark, "season_lines", 4,
+        lambda s: leaders.start_leaders(s, bios, f"{out}/changes", f"{out}/leaders", f"{out}/chk", reserve=10),
+    )
+    got = leaders.read_leaders(spark, f"{out}/leaders")
+    assert_same_rows(got.collect(), duck_for(folder).execute(SEASON_LEADERS_STREAM_SQL).fetchall(), got.columns)
+
+
+def test_leaders_stream_refills_and_survives_a_stop(spark, out, monkeypatch):
+    """Leaders are blanked, renamed and moved to another season; the job stops after writing one of the changes."""
+    inbox = tempfile.mkdtemp(prefix="leaders-in-")
+    bios = spark.createDataFrame([(f"Player {i:02}", "G-F" if i % 2 else "G") for i in range(30)], "name string, position string")
+    start = lambda: leaders.start_leaders(
+        read_stream(spark, inbox, "season_lines"), bios, f"{out}/changes", f"{out}/leaders", f"{out}/chk", reserve=10
+    ).awaitTermination()
+
+    def board(season, position):
+        rows = leaders.read_leaders(spark, f"{out}/leaders").filter(f"season = {season} and position = '{position}'")
+        return [int(r.player[-2:]) for r in rows.orderBy("rank").collect()]
+
+    lines = [_FIRST | {"row_id": i, "player": f"Player {i:02}", "pts": 30.0 - i} for i in range(30)]
+    newer = {"ingested_at": dt.datetime(2020, 1, 2)}
+    _write_lines(inbox, "first", lines)
+    start()
+    assert board(2000, "G") == list(range(10)) and board(2000, "F") == list(range(1, 21, 2))
+    changed = [lines[0] | {"pts": None}, lines[1] | {"player": "Nobody"}, lines[2] | {"season": 2001}, lines[25] | {"pts": 40.0}]
+    _write_lines(inbox, "second", [line | newer for line in changed])
+    _stop_once(monkeypatch, leaders, call=1, written=True)
+    with pytest.raises(StreamingQueryException):
+        start()
+    start()
+    assert board(2000, "G") == [25, *range(3, 12)] and board(2000, "F") == [25, *range(3, 21, 2)]
+    assert board(2001, "G") == [2]
+    _write_lines(inbox, "third", [lines[2] | {"ingested_at": dt.datetime(2020, 1, 3)}])
+    start()
+    assert board(2000, "G") == [25, *range(2, 11)] and board(2001, "G") == []
 
 
 def test_memory_stream_survives_a_stop_after_its_write(spark, out, monkeypatch):
