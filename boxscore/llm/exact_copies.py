@@ -11,7 +11,8 @@ and the length are part of what must agree.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from boxscore.llm.tables import id_and_text, read_documents, written
@@ -19,17 +20,24 @@ from boxscore.llm.tables import id_and_text, read_documents, written
 _SAME = ["text_sha256", "second_hash", "bytes"]
 
 
-def merge_runs(runs: DataFrame, width: int, fan_in: int, pick) -> DataFrame:
-    """Merge ``width`` runs (``run``, digest columns, ``keep_id``, ``group_size``) into one."""
+def merge_runs(runs: DataFrame, width: int, fan_in: int, best_first: Column) -> DataFrame:
+    """Merge ``width`` runs (``run``, digest columns, ``keep_id``, ``group_size``) into one.
+
+    Equal digests of the runs that meet lie next to each other in sorted
+    order, at most ``fan_in`` of them.  The first one, by ``best_first``,
+    stays and takes the rows of the others.
+    """
+    order = ["run", "prefix", *_SAME]
+    equal = W.partitionBy(*order).orderBy(best_first)
+    whole = equal.rowsBetween(W.unboundedPreceding, W.unboundedFollowing)
     while width > 1:
+        met = runs.withColumn("run", F.floor(F.col("run") / fan_in)).withColumn("prefix", F.substring("text_sha256", 1, 3))
         runs = (
-            runs.withColumn("run", F.floor(F.col("run") / fan_in))
-            .withColumn("prefix", F.substring("text_sha256", 1, 3))
-            .repartition("run", "prefix")
-            .sortWithinPartitions("run", "prefix", *_SAME)
-            .groupBy("run", "prefix", *_SAME)
-            .agg(pick("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
-            .drop("prefix")
+            met.repartition("run", "prefix")
+            .sortWithinPartitions(*order, best_first)
+            .withColumns({"place": F.row_number().over(equal), "group_size": F.sum("group_size").over(whole)})
+            .where("place = 1")
+            .drop("prefix", "place")
         )
         width = -(-width // fan_in)
     return runs.drop("run")
@@ -43,7 +51,7 @@ def exact_copies(docs: DataFrame, keep: str = "smallest", fan_in: int = 8) -> Da
     Rows without ``doc_id`` are retained only where no row of their group has
     one; rows that repeat text and ``doc_id`` are all marked as kept.
     """
-    pick = {"smallest": F.min, "largest": F.max}[keep]
+    pick, best_first = {"smallest": (F.min, F.asc_nulls_last("keep_id")), "largest": (F.max, F.desc_nulls_last("keep_id"))}[keep]
     text = F.coalesce("text", F.lit(""))
     digests = written(
         id_and_text(docs).select(
@@ -57,7 +65,7 @@ def exact_copies(docs: DataFrame, keep: str = "smallest", fan_in: int = 8) -> Da
     )
     width = (digests.agg(F.max("run")).first()[0] or 0) + 1
     runs = digests.groupBy("run", *_SAME).agg(pick("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    groups = merge_runs(runs, width, fan_in, pick).where("group_size > 1")
+    groups = merge_runs(runs, width, fan_in, best_first).where("group_size > 1")
     return digests.join(groups, _SAME, "left").select(
         "doc_id",
         F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),

@@ -16,6 +16,17 @@ def test_exact_copies(spark, keep, pick):
         assert (row.keep_id, row.group_size, row.kept) == (pick(same), len(same), row.doc_id == pick(same))
 
 
+def test_exact_copies_across_many_runs(spark):
+    """Copies in every one of 20 runs, some without an identifier, merged three runs at a time."""
+    texts = [f"text {i % 7}" for i in range(200)]
+    rows = spark.createDataFrame([(None if i % 5 == 0 else i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    for keep, pick in (("smallest", min), ("largest", max)):
+        got = exact_copies.exact_copies(rows.repartition(20), keep=keep, fan_in=3).collect()
+        found = {(r.text_sha256, r.keep_id, r.group_size) for r in got}
+        want = [[i for i in range(n, 200, 7)] for n in range(7)]
+        assert {(k, n) for _, k, n in found} == {(pick(i for i in g if i % 5), len(g)) for g in want} and len(found) == 7
+
+
 def brute_groups(texts, size, percent):
     sets = []
     for t in texts:
