@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxscore.llm.tables import id_and_text, read_documents
+from boxscore.llm.tables import id_and_text, read_documents, written
 
 _N = 4
 _FACTORS = [np.uint64(f) for f in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
@@ -81,6 +81,20 @@ class LanguageFilters:
         return np.clip((share - self.false_rate) / (1 - self.false_rate), 0, 1)
 
 
+def _sample(ids: DataFrame, per_language: int) -> DataFrame:
+    """The ``per_language`` rows of each language whose ``doc_id`` has the smallest hashes.
+
+    Counts of hash ranges tell which ranges can hold them, so that only few
+    rows beyond the sample are ranked, however many a language has.
+    """
+    hashed = ids.withColumn("hash", F.xxhash64("doc_id")).withColumn("range", F.shiftright("hash", 52))
+    lower = Window.partitionBy("lang").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = hashed.groupBy("lang", "range").agg(F.count("*").alias("n")).withColumn("before", F.coalesce(F.sum("n").over(lower), F.lit(0)))
+    near = hashed.join(ranges.where(F.col("before") < per_language).select("lang", "range"), ["lang", "range"])
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "doc_id"))
+    return near.withColumn("place", place).where(F.col("place") <= per_language).select("doc_id", "lang")
+
+
 def fit(labelled: DataFrame, per_language: int = 2000) -> LanguageFilters:
     """Learn from ``doc_id, text, lang``, from at most ``per_language`` documents of each language.
 
@@ -100,11 +114,7 @@ def fit(labelled: DataFrame, per_language: int = 2000) -> LanguageFilters:
                 yield pa.RecordBatch.from_arrays([pa.array([name] * len(gram), pa.string()), pa.array(gram.view(np.int64)), pa.array(n)], ["lang", "gram", "n"])
 
     rows = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    chosen = (
-        rows.select("doc_id", "lang")
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")))
-        .where(F.col("place") <= per_language)
-    )
+    chosen = _sample(written(rows.select("doc_id", "lang"), "labelled-ids"), per_language)
     counts = rows.join(chosen.select("doc_id"), "doc_id", "left_semi").mapInArrow(count, "lang string, gram long, n long")
     table = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).where("n > 2").toPandas()
     table["rate"] = table.n / table.groupby("lang").n.transform("sum")

@@ -128,6 +128,15 @@ def test_language_filters(spark):
     assert all(0 <= score <= 1 for _, score in got.values())
 
 
+def test_language_sample_takes_the_smallest_hashes(spark):
+    ids = spark.range(3000).selectExpr("id as doc_id", "if(id % 10 = 0, 'rare', 'common') as lang")
+    hashes = {}
+    for row in ids.selectExpr("lang", "xxhash64(doc_id) as hash", "doc_id").collect():
+        hashes.setdefault(row.lang, []).append((row.hash, row.doc_id))
+    want = {(lang, doc_id) for lang, found in hashes.items() for _, doc_id in sorted(found)[:500]}
+    assert {(r.lang, r.doc_id) for r in language._sample(ids, 500).collect()} == want
+
+
 def test_pipeline_keeps_columns_and_whole_texts(spark):
     clean = [prose(i, 40 + i * 5) for i in range(30)]
     docs = documents(spark, [*clean, clean[3], clean[4] + " more", "junk", None])
