@@ -90,11 +90,18 @@ def _sample(ids: DataFrame, per_language: int) -> DataFrame:
     hashed = ids.withColumn("hash", F.xxhash64("doc_id")).withColumn("range", F.shiftright("hash", 52))
     lower = Window.partitionBy("lang").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = hashed.groupBy("lang", "range").agg(F.count("*").alias("n")).withColumn("before", F.coalesce(F.sum("n").over(lower), F.lit(0)))
-    near = hashed.join(ranges.where(F.col("before") < per_language).select("lang", "range"), ["lang", "range"])
+    near = hashed.join(F.broadcast(ranges.where(F.col("before") < per_language).select("lang", "range")), ["lang", "range"])
     place = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "doc_id"))
     return near.withColumn("place", place).where(F.col("place") <= per_language).select("doc_id", "lang")
 
 
+def _sample_texts(labelled: DataFrame, per_language: int) -> DataFrame:
+    """``doc_id, text, lang`` of the sample.  Its bounded ids go to the texts, which are never shuffled."""
+    rows = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
+    chosen = _sample(written(rows.select("doc_id", "lang"), "labelled-ids"), per_language)
+    return rows.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi")
+
+
 def fit(labelled: DataFrame, per_language: int = 2000) -> LanguageFilters:
     """Learn from ``doc_id, text, lang``, from at most ``per_language`` documents of each language.
 
@@ -113,9 +120,7 @@ def fit(labelled: DataFrame, per_language: int = 2000) -> LanguageFilters:
                 gram, n = np.unique(np.concatenate(grams), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array([name] * len(gram), pa.string()), pa.array(gram.view(np.int64)), pa.array(n)], ["lang", "gram", "n"])
 
-    rows = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    chosen = _sample(written(rows.select("doc_id", "lang"), "labelled-ids"), per_language)
-    counts = rows.join(chosen.select("doc_id"), "doc_id", "left_semi").mapInArrow(count, "lang string, gram long, n long")
+    counts = _sample_texts(labelled, per_language).mapInArrow(count, "lang string, gram long, n long")
     table = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).where("n > 2").toPandas()
     table["rate"] = table.n / table.groupby("lang").n.transform("sum")
     typical = table[table.rate >= table.groupby("gram").rate.transform("max") / 2]

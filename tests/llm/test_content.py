@@ -137,6 +137,19 @@ def test_language_sample_takes_the_smallest_hashes(spark):
     assert {(r.lang, r.doc_id) for r in language._sample(ids, 500).collect()} == want
 
 
+def test_language_sample_does_not_shuffle_texts(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the tables were large
+    try:
+        labelled = spark.range(40).selectExpr("id as doc_id", "concat('text ', id) as text", "'en' as lang")
+        plan = language._sample_texts(labelled, 5)
+        assert plan.count() == 5
+        text = plan._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin [doc_id" in text and "SortMergeJoin [doc_id" not in text
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_pipeline_keeps_columns_and_whole_texts(spark):
     clean = [prose(i, 40 + i * 5) for i in range(30)]
     docs = documents(spark, [*clean, clean[3], clean[4] + " more", "junk", None])
