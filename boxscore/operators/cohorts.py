@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
@@ -226,103 +227,188 @@ def _nearest(k: int, pairs: DataFrame) -> DataFrame:
     return scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
 
 
-ERA = 4  # seasons of an era, by which careers that overlap are found
+CELL = 10_000  # candidates that a cell holds on average
+SCALE = {f: math.sqrt(w) * (TS_PCT_SCALE if f == "ts_pct" else 1.0) for f, w in SIMILARITY_WEIGHTS.items()}
 
-# Coordinates of the search grid: the score terms that tell players apart most,
-# scaled so that the squared grid distance never exceeds the score.
-GRID_AXES = {"pts": 1.0, "per": math.sqrt(3.0), "ts_pct": math.sqrt(0.5) * TS_PCT_SCALE}
 
+def _points(players: pd.DataFrame) -> np.ndarray:
+    """Career means as points whose squared distance is the score."""
+    return players[list(SCALE)].to_numpy(float) * list(SCALE.values())
 
-def similar_players_exact(current: DataFrame, bios: DataFrame, k: int = 5, same_time: bool = False) -> DataFrame:
-    """The ``k`` nearest candidates of every player, with unrounded scores.
 
-    Columns: target, rank, player, similarity_score, ppg, rpg, apg.
+def _cell_centres(players: DataFrame, sample: int) -> np.ndarray:
+    """Centres of cells with about :data:`CELL` players each, fitted to at most ``sample`` of them by a few rounds of k-means."""
+    points = _points(players.orderBy(F.xxhash64("player"), "player").limit(sample).select(*SCALE).toPandas())
+    centres = points[: math.ceil(players.count() / CELL)]
+    for _ in range(8):
+        own = _own_cell(points, centres)
+        size = np.bincount(own, minlength=len(centres))[:, None]
+        sums = np.stack([np.bincount(own, x, len(centres)) for x in points.T], axis=1)
+        centres = np.where(size > 0, sums / np.maximum(size, 1), centres)
+    return centres
+
+
+def _away(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Squared distances of all points of ``a`` and ``b``, right up to :func:`_slack`."""
+    return (a**2).sum(axis=1)[:, None] - 2 * a @ b.T + (b**2).sum(axis=1)
+
+
+def _slack(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """More than the rounding error of :func:`_away` in each row."""
+    return 1e-12 * ((a**2).sum(axis=1) + (b**2).sum(axis=1).max(initial=0.0))[:, None]
+
+
+def _own_cell(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The cell of each point: that of its nearest centre."""
+    parts = np.array_split(points, len(points) // 1000 + 1)
+    return np.concatenate([_away(part, centres).argmin(axis=1) if len(part) else np.empty(0, int) for part in parts])
 
-    Candidates lie in grids of cubes over :data:`GRID_AXES`, keyed together
-    with their position key.  Each grid's cubes are twice as wide as those of
-    the one before; a single cube of the last holds everyone.  Every step is
-    an equi-join on (key, grid, cube), and each target uses the grids that
-    suit the density around it:
-
-    1. *Bound.*  In the finest grid where its own cube holds more than ``k``
-       candidates, a target scores that cube and its neighbours.  The
-       ``k``-th score ``d`` bounds the true ``k``-th score from above.
-    2. *Search.*  Every candidate that can beat ``d`` lies within ``sqrt(d)``
-       of the target on each axis.  In the finest grid with cubes at least
-       that wide, these are at most three cubes on each axis.
-
-    With ``same_time=True`` only candidates count whose career, from first to
-    last season, shares a year with the target's.  Every cube is then divided
-    by era, and both careers are listed in each era that they touch; a pair
-    counts in the first era they share.
-
-    The career features and the keyed candidates are checkpointed when the
-    function is called, since several steps read them.
+
+def _cells_in_reach(points: np.ndarray, bound: np.ndarray, centres: np.ndarray, probes: int | None) -> list[np.ndarray]:
+    """The cells where a candidate can lie whose squared distance from the point is at most ``bound``.
+
+    Candidates lie in the cell of their nearest centre.  So the way into
+    another cell is at least as long as that to the plane halfway between the
+    two centres.  With ``probes``, only so many of the nearest cells count,
+    except for a point without any bound.
     """
-    work_dir(current.sparkSession)  # registers a checkpoint folder where none is set
+    found = []
+    between = np.linalg.norm(centres[:, None] - centres, axis=2)
+    for at in range(0, len(points), 2000):
+        part, reach = points[at : at + 2000], np.sqrt(bound[at : at + 2000])[:, None]
+        away = _away(part, centres)
+        with np.errstate(invalid="ignore"):  # no distance times no bound
+            near = ~(away - away.min(axis=1, keepdims=True) > 2 * between[away.argmin(axis=1)] * reach + 2 * _slack(part, centres))
+        if probes is not None and probes < len(centres):
+            near &= (away <= np.partition(away, probes - 1)[:, probes - 1 : probes]) | np.isinf(reach)
+        found += [np.flatnonzero(row) for row in near]
+    return found
+
+
+def _best_in_cell(targets: pd.DataFrame, cands: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` best of ``cands`` for each target, among those that do not exceed its ``bound``.
+
+    Columns: target and cand (row numbers), similarity_score.
+    """
+    same = [c for c in cands.columns if c not in ("player", "positions")]
+    cands = cands.assign(kind=pd.factorize(cands["positions"].map(tuple))[0], at=np.arange(len(cands))).sort_values("player")
+    # Of players equal in everything but the name, only the first can be among the best.
+    cands = cands.groupby([*same, "kind"], dropna=False).head(k + 1)
+    found = [pd.DataFrame({"target": np.empty(0, int), "cand": np.empty(0, int), "similarity_score": np.empty(0)})]
+    kinds = cands.drop_duplicates("kind").set_index("kind")["positions"]
+    for key, rows in targets.assign(at=np.arange(len(targets))).groupby("position", dropna=False):
+        fits = cands if pd.isna(key) else cands[cands["kind"].isin([kind for kind, listed in kinds.items() if any(key in p for p in listed)])]
+        if fits.empty:
+            continue
+        c, names = _points(fits), pd.Index(fits["player"])
+        step = max(1, 2_000_000 // len(fits))
+        for part in (rows.iloc[i : i + step] for i in range(0, len(rows), step)):
+            t = _points(part)
+            away = _away(t, c)
+            itself = names.get_indexer(part["player"])
+            away[np.flatnonzero(itself >= 0), itself[itself >= 0]] = np.inf
+            if "first" in fits:
+                years = lambda df, which: df[which].to_numpy(float)
+                apart = (years(fits, "first") > years(part, "last")[:, None]) | (years(part, "first")[:, None] > years(fits, "last"))
+                away[apart] = np.inf
+            limit = part["bound"].to_numpy(float)[:, None]
+            if np.isinf(limit).any() and len(fits) > k:
+                limit = np.minimum(limit, np.partition(away, k - 1)[:, k - 1 : k])
+            i, j = np.nonzero((away <= limit + 2 * _slack(t, c)) & np.isfinite(away))
+            # The score itself, summed in the order of the weights.
+            score = 0.0
+            for f, weight in SIMILARITY_WEIGHTS.items():
+                diff = fits[f].to_numpy(float)[j] - part[f].to_numpy(float)[i]
+                score = score + (diff * TS_PCT_SCALE if f == "ts_pct" else diff) ** 2 * weight
+            best = pd.DataFrame({"target": part["at"].to_numpy()[i], "cand": fits["at"].to_numpy()[j], "similarity_score": score, "order": j})
+            found.append(best.sort_values(["target", "similarity_score", "order"]).groupby("target").head(k).drop(columns="order"))
+    return pd.concat(found, ignore_index=True)
+
+
+def _careers(current: DataFrame, bios: DataFrame, same_time: bool) -> DataFrame:
+    """Career means of every player, the first biography's position and the positions of all biographies."""
     span = [F.min("season").alias("first"), F.max("season").alias("last")] if same_time else []
-    kept = [*SIMILARITY_WEIGHTS, *(["first", "last"] if same_time else [])]
-    features = career_features(current, *span).select("player", *kept, "seasons").checkpoint()
-    targets, cands = _similarity_inputs(features, bios)
-    side = lambda p: [F.col(f).alias(f"{p}{f}") for f in kept]
-    c = cands.select("_filtered", "_key", "player", *side("c_")).checkpoint()
-    t = targets.filter(_complete()).select(F.col("player").alias("target"), "_filtered", "_key", *side("t_"))
-
-    at = lambda p, axis: F.col(f"{p}{axis}") * F.lit(GRID_AXES[axis])
-    extent = c.agg(
-        F.count_distinct("player").alias("n"),
-        *[f(at("c_", x)).alias(f"{name}_{x}") for x in GRID_AXES for name, f in (("min", F.min), ("max", F.max))],
-    ).first()
-    low = {x: extent[f"min_{x}"] or 0.0 for x in GRID_AXES}
-    width = max((extent[f"max_{x}"] or 0.0) - low[x] for x in GRID_AXES) + 1e-6
-    last = math.ceil(math.log2(max(extent["n"], 1)) * 2 / 3)  # finer cubes would rarely hold two players
-    cube_side = F.lit(width) * F.pow(F.lit(2.0), F.col("_grid") - last)
-
-    def cube(p: str, axis: str, shift: Column | float = 0.0) -> Column:
-        """Place of a player, moved by ``shift``, among the cubes of ``_grid``; those outside count as at the edge."""
-        inside = F.least(F.greatest(at(p, axis) + shift - low[axis], F.lit(0.0)), F.lit(width))
-        return F.least(F.floor(inside / cube_side), F.pow(F.lit(2.0), last - F.col("_grid")).cast("long") - 1)
-
-    cubes = [f"_{axis}" for axis in GRID_AXES]
-    where = ["_filtered", "_key", "_grid", *cubes, *(["_era"] if same_time else [])]
-    era = lambda c: F.floor(F.col(c) / ERA)
-    in_eras = lambda df, p: df.withColumn("_era", F.explode(F.sequence(era(f"{p}first"), era(f"{p}last")))) if same_time else df
-    in_grids = lambda df, p: df.withColumn("_grid", F.explode(F.sequence(F.lit(0), F.lit(last)))).withColumns(
-        {f"_{axis}": cube(p, axis) for axis in GRID_AXES}
-    )
-    placed = in_grids(in_eras(c, "c_"), "c_")
-    together = (
-        (F.col("c_first") <= F.col("t_last")) & (F.col("t_first") <= F.col("c_last")) & (F.col("_era") == F.greatest(era("c_first"), era("t_first")))
-        if same_time
-        else F.lit(True)
-    )
+    features = career_features(current, *span).select("player", *SIMILARITY_WEIGHTS, "seasons", *[c for c in ("first", "last") if same_time])
+    first = first_bios(bios).select(F.col("name").alias("player"), "position")
+    listed = bios.groupBy(F.col("name").alias("player")).agg(F.sort_array(F.collect_set("position")).alias("positions"))
+    return features.join(first.join(listed, "player"), "player", "left").checkpoint()
 
-    def scored(df: DataFrame, reach: Column) -> DataFrame:
-        """Top k of each target over the cubes within ``reach`` of it on every axis."""
-        for axis in GRID_AXES:
-            df = df.withColumn(f"_{axis}", F.explode(F.sequence(cube("t_", axis, -reach), cube("t_", axis, reach))))
-        return _nearest(k, in_eras(df, "t_").join(placed, where).filter(together))
-
-    # 1. Bound from the cubes around each target.
-    enough = 3 * k if same_time else k  # not all careers of an era overlap
-    crowded = placed.groupBy(*where).count().filter(F.col("count") > enough).select(*where)
-    whole = F.lit(last).alias("_grid")  # for cohorts too small for any grid
-    own = in_grids(in_eras(t, "t_"), "t_").join(crowded, where).select(*t.columns, "_grid").unionByName(t.select("*", whole))
-    first = scored(own.groupBy(*t.columns).agg(F.min("_grid").alias("_grid")), cube_side)
-    # 2. Search the cubes that must hold every candidate beating the bound.
-    bound = first.groupBy(*t.columns).agg(F.count("*").alias("_found"), F.max("similarity_score").alias("_bound"))
-    reach = F.when(F.col("_found") < k, F.lit(width)).otherwise(F.sqrt("_bound") * (1 + 1e-9) + 1e-9)
-    grid = F.least(F.greatest(F.ceil(F.log2(reach / width)) + last, F.lit(0)), F.lit(last)).cast("int")
-    todo = bound.withColumns({"_reach": reach, "_grid": grid})
-    return scored(todo, F.col("_reach")).select(
-        "target",
-        F.col("rank").cast("int").alias("rank"),
-        "player",
-        "similarity_score",
-        F.col("c_pts").alias("ppg"),
-        F.col("c_trb").alias("rpg"),
-        F.col("c_ast").alias("apg"),
+
+def _search(players: DataFrame, k: int, same_time: bool = False, probes: int | None = None, sample: int = 20_000) -> DataFrame:
+    """The ``k`` nearest candidates of every player of :func:`_careers`, with unrounded scores.
+
+    Columns: target, rank, player, similarity_score, ppg, rpg, apg.
+
+    Candidates are dealt into cells around fitted centres, each the
+    cell of its nearest centre, and every cell is searched by a task:
+
+    1. *Bound.*  A target is compared with the candidates of its own cell.  The
+       ``k``-th score bounds the true ``k``-th score from above.
+    2. *Search.*  It is then compared with the candidates of all cells that can
+       hold a better one, or of the nearest ``probes`` of them.
+
+    Only the best candidates of each cell leave it, so neither rows nor disk
+    grow with the number of pairs.
+    """
+    years = ["first", "last"] if same_time else []
+    means = list(SIMILARITY_WEIGHTS)
+    whole = players.filter(_complete())
+    if same_time:
+        whole = whole.filter("first is not null")
+    possible = whole.filter((F.col("seasons") >= MIN_CANDIDATE_SEASONS) & F.col("positions").isNotNull())
+    centres = _cell_centres(possible, sample)
+    tasks = max(1, len(centres))
+    types = dict(whole.dtypes)
+    schema = lambda columns: ", ".join(f"{c} {types[c]}" for c in columns)
+
+    def in_own_cell(batches):
+        for batch in batches:
+            if len(centres):
+                own = _own_cell(_points(batch.select(means).to_pandas()), centres)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(own)], [*batch.schema.names, "cell"])
+
+    def placed(df: DataFrame, columns: list[str]) -> DataFrame:
+        return df.select(*columns).mapInArrow(in_own_cell, f"{schema(columns)}, cell long").repartition(tasks, "cell")
+
+    def bounded(t: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
+        best = _best_in_cell(t.assign(bound=np.inf), c.drop(columns="cell"), k).groupby("target")["similarity_score"].agg(["size", "max"])
+        bound = np.full(len(t), np.inf)
+        full = best[best["size"] == k]
+        bound[full.index] = full["max"]
+        return t.drop(columns="cell").assign(bound=bound, cells=_cells_in_reach(_points(t), bound, centres, probes))
+
+    def searched(t: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
+        best = _best_in_cell(t, c.drop(columns="cell"), k)
+        cand = c.iloc[best["cand"]]
+        return pd.DataFrame(
+            {"target": t["player"].to_numpy()[best["target"]], "player": cand["player"].to_numpy(), "similarity_score": best["similarity_score"]}
+            | {name: cand[f].to_numpy() for name, f in (("ppg", "pts"), ("rpg", "trb"), ("apg", "ast"))}
+        )
+
+    asked = ["player", *means, *years, "position"]
+    # A player whose first biography has no position is compared with nobody; one without a biography with everybody.
+    targets = placed(whole.filter("positions is null or position is not null"), asked)
+    cands = placed(possible, ["player", *means, *years, "positions"])
+    near = targets.groupBy("cell").cogroup(cands.groupBy("cell")).applyInPandas(bounded, f"{schema(asked)}, bound double, cells array<long>")
+    sent = near.select(*asked, "bound", F.explode("cells").alias("cell")).repartition(tasks, "cell")
+    found = sent.groupBy("cell").cogroup(cands.groupBy("cell")).applyInPandas(
+        searched, "target string, player string, similarity_score double, ppg double, rpg double, apg double"
     )
+    order = W.partitionBy("target").orderBy("similarity_score", "player")
+    ranked = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    return ranked.select("target", "rank", "player", "similarity_score", "ppg", "rpg", "apg")
+
+
+def similar_players_exact(current: DataFrame, bios: DataFrame, k: int = 5, same_time: bool = False) -> DataFrame:
+    """The ``k`` nearest candidates of every player, with unrounded scores.
+
+    Columns: target, rank, player, similarity_score, ppg, rpg, apg.  With
+    ``same_time=True`` only candidates count whose career, from first to last
+    season, shares a year with the target's.  The career means are
+    checkpointed when the function is called, since several steps read them.
+    """
+    work_dir(current.sparkSession)  # registers a checkpoint folder where none is set
+    return _search(_careers(current, bios, same_time), k, same_time)
 
 
 def similar_players(current: DataFrame, bios: DataFrame, k: int = 5, same_time: bool = False) -> DataFrame:
@@ -339,7 +425,9 @@ def similar_players(current: DataFrame, bios: DataFrame, k: int = 5, same_time:
     ``Incomplete stats for {name}.``.  With ``same_time=True`` careers must
     overlap in time; a target without any season then has no similar players.
     """
-    return _rounded(similar_players_exact(current, bios, k, same_time=same_time)).unionByName(_incomplete(career_features(current)))
+    work_dir(current.sparkSession)  # registers a checkpoint folder where none is set
+    players = _careers(current, bios, same_time)
+    return _rounded(_search(players, k, same_time)).unionByName(_incomplete(players))
 
 
 def similar_to(current: DataFrame, bios: DataFrame, names: DataFrame, k: int = 5) -> DataFrame:
@@ -382,62 +470,14 @@ def _incomplete(feats: DataFrame) -> DataFrame:
     )
 
 
-def _cell_centres(players: DataFrame, sample: int, per_cell: int, most: int = 2048) -> np.ndarray:
-    """Centres of cells with about ``per_cell`` of the sampled players each, by a few rounds of k-means."""
-    rows = players.orderBy(F.xxhash64("player"), "player").limit(sample).select("_at").collect()
-    points = np.array([r[0] for r in rows]).reshape(len(rows), -1)
-    centres = points[: max(1, min(most, len(points) // per_cell))]
-    for _ in range(4):
-        own = _nearest_cells(points, centres, 1)[:, 0]
-        size = np.bincount(own, minlength=len(centres))[:, None]
-        sums = np.stack([np.bincount(own, x, len(centres)) for x in points.T], axis=1)
-        centres = np.where(size > 0, sums / np.maximum(size, 1), centres)
-    return centres
-
-
-def _nearest_cells(points: np.ndarray, centres: np.ndarray, n: int) -> np.ndarray:
-    """The ``n`` centres nearest to each point, the nearest first."""
-    parts = np.array_split(points, len(points) // 1000 + 1)
-    away = (((centres**2).sum(axis=1) - 2 * part @ centres.T) for part in parts)
-    return np.concatenate([np.argsort(a, axis=1)[:, :n] for a in away])
-
-
 def similar_players_approx(current: DataFrame, bios: DataFrame, k: int = 5, probes: int = 8, sample: int = 20_000) -> DataFrame:
     """Approximate ``k`` nearest candidates with exact scores.
 
-    Columns: target, rank, player, similarity_score.  The career means are
-    divided into cells around centres that are fitted to at most ``sample``
-    players.  Every candidate lies in the cell of its nearest centre, and a
-    target is scored against the candidates in the ``probes`` cells nearest
-    to it.  A few candidates of each position are scored against all its
-    targets, so that every target has a row whenever it can.
+    Columns: target, rank, player, similarity_score.  The search is that of
+    :func:`similar_players_exact`, but a target is scored against the
+    candidates in the ``probes`` nearest cells at most.  One that finds fewer
+    than ``k`` in its own cell looks everywhere, so that every target has a
+    row whenever it can.  The cells are fitted to at most ``sample`` players.
     """
     work_dir(current.sparkSession)  # registers a checkpoint folder where none is set
-    scale = {f: math.sqrt(w) * (TS_PCT_SCALE if f == "ts_pct" else 1.0) for f, w in SIMILARITY_WEIGHTS.items()}
-    features = career_features(current).select("player", *SIMILARITY_WEIGHTS, "seasons").filter(_complete())
-    features = features.withColumn("_at", F.array(*[F.col(f) * s for f, s in scale.items()])).checkpoint()
-    possible = features.filter(F.col("seasons") >= MIN_CANDIDATE_SEASONS)
-    centres = _cell_centres(possible, sample, per_cell=30)
-    if not len(centres):
-        return features.select(F.col("player").alias("target"), F.lit(1).alias("rank"), "player", F.lit(0.0).alias("similarity_score")).limit(0)
-
-    def cells(batches):
-        for batch in batches:
-            if len(batch):
-                points = batch.column("_at").flatten().to_numpy().reshape(len(batch), -1)
-                near = pa.array(_nearest_cells(points, centres, probes).tolist(), pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], near], [*batch.schema.names[:-1], "_cells"])
-
-    fields = ", ".join(f"{f} double" for f in SIMILARITY_WEIGHTS)
-    placed = features.mapInArrow(cells, f"player string, {fields}, seasons long, _cells array<long>").checkpoint()
-    targets, cands = _similarity_inputs(placed, bios)
-    side = lambda p: [F.col(f).alias(f"{p}{f}") for f in SIMILARITY_WEIGHTS]
-    t = targets.select(F.col("player").alias("target"), "_filtered", "_key", F.explode(F.array_append("_cells", F.lit(-1))).alias("_cell"), *side("t_"))
-    c = cands.select("_filtered", "_key", F.get("_cells", F.lit(0)).alias("_cell"), "player", *side("c_"))
-    some = W.partitionBy("_filtered", "_key").orderBy(F.xxhash64("player"), "player")
-    for_all = c.withColumn("_place", F.row_number().over(some)).filter(F.col("_place") <= k + 1).drop("_place").withColumn("_cell", F.lit(-1))
-    pairs = t.join(c.unionByName(for_all), ["_filtered", "_key", "_cell"]).filter(F.col("player") != F.col("target"))
-    # A candidate for all may also lie in a cell near the target: equal rows get the same rank, and one stays.
-    order = W.partitionBy("target").orderBy("similarity_score", "player")
-    ranked = pairs.withColumn("similarity_score", _score("c_", "t_")).withColumn("rank", F.dense_rank().over(order)).filter(F.col("rank") <= k)
-    return ranked.select("target", "rank", "player", "similarity_score").distinct()
+    return _search(_careers(current, bios, False), k, probes=probes, sample=sample).select("target", "rank", "player", "similarity_score")

@@ -62,6 +62,47 @@ def test_similarity_search_is_exact_among_clusters_and_outliers(spark):
     assert {tuple(r) for r in got} == want
 
 
+@pytest.mark.parametrize("same_time", [False, True])
+def test_similarity_search_over_many_cells_equals_brute_force(spark, monkeypatch, same_time):
+    """Cells of 15 players, with equal players, several biographies and players without one."""
+    monkeypatch.setattr(cohorts, "CELL", 15)
+    rng = random.Random(7)
+    stats = list(cohorts.SIMILARITY_WEIGHTS)
+    scale = lambda s: 0.01 if s == "ts_pct" else 1.0
+    means = [[rng.gauss(0, 3) * scale(s) for s in stats] for _ in range(240)] + [[1.0 * scale(s) for s in stats]] * 20
+    names = [f"p{i * 7 % 260:03d}" for i in range(260)]
+    first = [rng.randrange(1950, 2010) for _ in names]
+    rows = [(n, year + i * 4, *m) for n, year, m in zip(names, first, means) for i in range(3)]
+    blank = {c: F.lit(None).cast("double") for c in ["ws", "fg_pct", "fg3_pct", "ft_pct"]}
+    lines = spark.createDataFrame(rows, ["player", "season", *stats]).withColumns(blank)
+    listed = [[], ["G"], ["F", "G-F"], ["C"], ["F"]]
+    positions = [listed[i % 5] for i in range(260)]
+    bios = spark.createDataFrame([(n, p) for n, ps in zip(names, positions) for p in ps], "name string, position string").withColumns(
+        {c: F.lit(None).cast("string") for c in ["year_start", "year_end", "height", "weight", "college"]}
+    )
+    want = set()
+    for i, target in enumerate(names):
+        fits = [
+            j for j in range(260)
+            if j != i and positions[j] and (not positions[i] or any(positions[i][0] in p for p in positions[j]))
+            and (not same_time or abs(first[i] - first[j]) <= 8)
+        ]
+        score = lambda j: sum(w * ((means[i][n] - means[j][n]) / scale(s)) ** 2 for n, (s, w) in enumerate(cohorts.SIMILARITY_WEIGHTS.items()))
+        want |= {(target, rank, name) for rank, (_, name) in enumerate(sorted((round(score(j), 6), names[j]) for j in fits)[:5], 1)}
+    got = cohorts.similar_players_exact(lines, bios, 5, same_time=same_time)
+    assert {(r.target, r.rank, r.player) for r in got.collect()} == want
+    if not same_time:
+        near = cohorts.similar_players_approx(lines, bios, 5, probes=4).collect()
+        assert len({(r.target, r.rank, r.player) for r in near} & want) >= 0.9 * len(want)
+        assert {r.target for r in near} == {target for target, *_ in want}
+
+
+def test_similarity_search_makes_no_rows_of_pairs(spark, odd):
+    """Pairs of players are scored inside tasks: as rows of a join they would fill the disks."""
+    for search in (cohorts.similar_players_exact, cohorts.similar_players_approx):
+        assert "Join" not in search(*odd)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_similarity_top_k_is_prefix_of_top_k_plus_one(spark, odd):
     cur, bios = odd
     k3 = cohorts.similar_players_exact(cur, bios, 3).select("target", "rank", "player")
