@@ -19,8 +19,8 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 from boxscore.sources.tables import nan_to_null
 
-#: Neighbouring row_ids that share one state entry: fewer look-ups for bulk loads, and little to read for one row.
-ROWS_PER_ENTRY = 64
+#: State entries that all row_ids share by hash, however far apart they lie: a bulk load needs at most so many look-ups.
+ENTRIES = 1 << 16
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -37,7 +37,7 @@ def rocksdb_state(spark: SparkSession):
 
 
 class _NewestVersions(StatefulProcessor):
-    """Holds the newest version of up to ``ROWS_PER_ENTRY`` neighbouring row_ids."""
+    """Holds the newest version of every row_id of one state entry."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._lines = handle.getValueState("lines", "row_ids array<bigint>, versions array<bigint>, lines array<string>")
@@ -70,7 +70,7 @@ def line_changes(stream: DataFrame, columns: list[str]) -> DataFrame:
     """
     packed = T.StructType([stream.schema[c] for c in columns])
     lines = nan_to_null(stream).select(
-        F.floor(F.col("row_id") / ROWS_PER_ENTRY).alias("entry"),
+        F.pmod(F.xxhash64("row_id"), F.lit(ENTRIES)).alias("entry"),
         "row_id",
         F.coalesce(F.unix_micros("ingested_at"), F.lit(-(2**63))).alias("version"),
         F.to_json(F.struct(*columns)).alias("line"),

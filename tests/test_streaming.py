@@ -22,7 +22,7 @@ from boxscore.operators.evaluation import eval_case_scores
 from boxscore.plans.jobs import read_current_table
 from boxscore.plans.reference_sql import SEASON_LEADERS_STREAM_SQL
 from boxscore.sources.tables import current_lines, read_table
-from boxscore.streaming import evaluation, leaders, memory, seasons
+from boxscore.streaming import changes, evaluation, leaders, memory, seasons
 from boxscore.streaming.sources import read_stream
 from tests.conftest import data_dir, duck_for
 from tests.helpers import assert_same_rows
@@ -127,6 +127,16 @@ def test_career_stats_stream_survives_a_stop(spark, out, monkeypatch, written):
     assert means() == [("New Name", 1, 10.0)]
 
 
+def test_lines_with_distant_row_ids_share_state_entries(spark, out, monkeypatch):
+    monkeypatch.setattr(changes, "ENTRIES", 4)
+    inbox = tempfile.mkdtemp(prefix="distant-in-")
+    _write_lines(inbox, "first", [_FIRST | {"row_id": i * 10**9, "player": f"Player {i}"} for i in range(50)])
+    query = seasons.start_career_stats(read_stream(spark, inbox, "season_lines"), f"{out}/sums", f"{out}/chk")
+    query.awaitTermination()
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) <= 4
+    assert seasons.read_career_stats(spark, f"{out}/sums").count() == 50
+
+
 def test_career_stats_stream_writes_only_what_a_batch_changes(spark, out):
     inbox = tempfile.mkdtemp(prefix="small-in-")
     start = lambda: seasons.start_career_stats(
