@@ -3,8 +3,9 @@
 Spark's state store keeps the current version of every ``row_id``.  A newer
 version takes back the stored one (``sign`` -1) and adds itself (``sign`` +1);
 copies and late older versions change nothing.  Whatever can be added and
-taken away, such as sums and leaderboards, follows these changes without
-reading the lines again.
+taken away, such as sums, follows these changes without reading the lines
+again.  A job that knows by itself what a line was before needs only the
+newest versions (:func:`newest_lines`), which Spark keeps without Python.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
@@ -61,6 +62,21 @@ class _NewestVersions(StatefulProcessor):
         pass
 
 
+def _version() -> Column:
+    """Orders the versions of a line; a missing time is older than all others."""
+    return F.coalesce(F.unix_micros("ingested_at"), F.lit(-(2**63)))
+
+
+def newest_lines(stream: DataFrame, columns: list[str]) -> DataFrame:
+    """``row_id`` and ``columns`` of the current version of every line that a micro-batch delivers.
+
+    A line that comes with copies or older versions only is there as well,
+    unchanged.  NaN becomes NULL.
+    """
+    newest = nan_to_null(stream).groupBy("row_id").agg(F.max_by(F.struct(*columns), _version()).alias("line"))
+    return newest.select("row_id", "line.*")
+
+
 def line_changes(stream: DataFrame, columns: list[str]) -> DataFrame:
     """``sign, row_id`` and ``columns`` of every current line that a micro-batch adds or takes back.
 
@@ -72,7 +88,7 @@ def line_changes(stream: DataFrame, columns: list[str]) -> DataFrame:
     lines = nan_to_null(stream).select(
         F.pmod(F.xxhash64("row_id"), F.lit(ENTRIES)).alias("entry"),
         "row_id",
-        F.coalesce(F.unix_micros("ingested_at"), F.lit(-(2**63))).alias("version"),
+        _version().alias("version"),
         F.to_json(F.struct(*columns)).alias("line"),
     )
     changes = lines.groupBy("entry").transformWithState(

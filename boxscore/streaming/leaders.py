@@ -4,7 +4,10 @@ Each (season, position) keeps a reserve of more lines than are shown.  A
 correction that removes a leader lets the next one move up from the reserve.
 Lines below the reserve are only known to exist; when so many were taken away
 that the reserve could miss one of the leaders, it is filled again from the
-stored changes of that season.
+stored lines of that season.
+
+A delivered line first leaves every reserve that holds its row_id and is then
+placed anew, so the job needs no version but the newest one.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from boxscore.sources.storage import append_batch, read_latest
-from boxscore.streaming.changes import line_changes, rocksdb_state
+from boxscore.streaming.changes import newest_lines, rocksdb_state
 
 LEADERS = 10
 RESERVE = 30  # lines held for each season and position
@@ -44,37 +47,39 @@ def _first(lines: DataFrame, n: int) -> DataFrame:
 
 
 def _stored_lines(changes: DataFrame, boards: DataFrame, positions: DataFrame) -> DataFrame:
-    """All current lines of ``boards``, from the stored changes of their seasons only."""
+    """All current lines of ``boards``, from the stored lines of their seasons that have not moved to another one."""
     seasons = [row.season for row in boards.select("season").distinct().collect()]  # at most one value a year
-    changes = changes.filter(F.col("season").isin(seasons))
-    newest = W.partitionBy("season", "row_id").orderBy(F.desc("_batch"), F.desc("sign"))
-    current = changes.withColumn("_v", F.row_number().over(newest)).filter("_v = 1 and sign = 1")
+    inside = F.coalesce(F.col("season").isin(seasons), F.lit(False))
+    newest = W.partitionBy("row_id").orderBy(F.desc("_batch"))
+    latest = changes.filter(inside).withColumn("_v", F.row_number().over(newest)).filter("_v = 1")
+    elsewhere = changes.filter(~inside).select(F.col("row_id").alias("_moved"), F.col("_batch").alias("_then"))
+    current = latest.join(elsewhere, (F.col("row_id") == F.col("_moved")) & (F.col("_then") > F.col("_batch")), "left_anti")
     return current.join(positions, "player").join(boards.select(*_BOARD), _BOARD, "left_semi").select(*_BOARD, *_LINE)
 
 
 def _updated(changes: DataFrame, before: DataFrame | None, positions: DataFrame, stored: DataFrame, reserve: int) -> DataFrame:
     """The new reserves of all boards that ``changes`` touch; a board without lines gets one row without figures."""
-    moved = changes.join(positions, "player").select("sign", *_BOARD, *_LINE).checkpoint()
-    boards = moved.select(*_BOARD).distinct()
-    added = moved.filter("sign = 1").select(*_BOARD, *_LINE)
+    placed = changes.filter("season is not null").join(positions, "player").select(*_BOARD, *_LINE)
     if before is None:
-        tops = _first(added, reserve)
-    else:
-        held = before.join(boards, _BOARD, "left_semi").checkpoint()
-        # Below its last line a reserve that is not whole knows nothing, so new lines count only above it.
-        floors = held.filter("not whole").groupBy(*_BOARD).agg(F.max(_order()).alias("floor"))
-        left = held.filter("row_id is not null").join(moved.filter("sign = -1"), [*_BOARD, "row_id"], "left_anti")
-        known = (
-            left.select(*_BOARD, *_LINE).unionByName(added).join(floors, _BOARD, "left")
-            .filter(F.col("floor").isNull() | (_order() <= F.col("floor")))
-        )
-        tops = _first(known.drop("floor"), reserve).join(floors.select(*_BOARD, F.lit(True).alias("more")), _BOARD, "left")
-        tops = tops.withColumn("whole", F.col("whole") & F.col("more").isNull()).drop("more").checkpoint()
-        enough = tops.groupBy(*_BOARD).agg(F.count("*").alias("n")).filter(F.col("n") >= LEADERS)
-        short = floors.select(*_BOARD).join(enough, _BOARD, "left_anti").checkpoint()
-        if not short.isEmpty():
-            refill = _first(_stored_lines(stored, short, positions), reserve)
-            tops = tops.join(short, _BOARD, "left_anti").unionByName(refill)
+        return _first(placed, reserve)
+    placed, before = placed.checkpoint(), before.checkpoint()
+    again = before.join(changes.select("row_id"), "row_id", "left_semi").select(*_BOARD, "row_id").checkpoint()
+    boards = placed.select(*_BOARD).unionByName(again.select(*_BOARD)).distinct()
+    held = before.join(boards, _BOARD, "left_semi").checkpoint()
+    # Below its last line a reserve that is not whole knows nothing, so new lines count only above it.
+    floors = held.filter("not whole").groupBy(*_BOARD).agg(F.max(_order()).alias("floor"))
+    left = held.filter("row_id is not null").join(again, [*_BOARD, "row_id"], "left_anti")
+    known = (
+        left.select(*_BOARD, *_LINE).unionByName(placed).join(floors, _BOARD, "left")
+        .filter(F.col("floor").isNull() | (_order() <= F.col("floor")))
+    )
+    tops = _first(known.drop("floor"), reserve).join(floors.select(*_BOARD, F.lit(True).alias("more")), _BOARD, "left")
+    tops = tops.withColumn("whole", F.col("whole") & F.col("more").isNull()).drop("more").checkpoint()
+    enough = tops.groupBy(*_BOARD).agg(F.count("*").alias("n")).filter(F.col("n") >= LEADERS)
+    short = floors.select(*_BOARD).join(enough, _BOARD, "left_anti").checkpoint()
+    if not short.isEmpty():
+        refill = _first(_stored_lines(stored, short, positions), reserve)
+        tops = tops.join(short, _BOARD, "left_anti").unionByName(refill)
     return boards.join(tops, _BOARD, "left").withColumn("whole", F.coalesce("whole", F.lit(True)))
 
 
@@ -85,7 +90,7 @@ def start_leaders(
     """Keep the leaders of every season and position right as lines and corrections arrive.
 
     ``bios`` is fixed: a line takes part once for each biography of its player
-    that lists the position.  Each micro-batch stores its changes by season
+    that lists the position.  Each micro-batch stores its lines by season
     and then appends the new reserves of the boards it touches.  A batch that
     is replayed after a stop starts from the reserves before it.
     """
@@ -95,7 +100,7 @@ def start_leaders(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.filter("player is not null and season is not null").withColumn("_batch", F.lit(batch_id).cast("bigint"))
+        rows = batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
         # Rows of a season lie together, and a season with very many lines is spread over several files.
         by_season = rows.hint("rebalance", "season").sortWithinPartitions("_batch", "season")
         by_season.write.mode("append").partitionBy("_batch").parquet(changes_path)
@@ -104,7 +109,7 @@ def start_leaders(
         before = read_latest(spark, leaders_path, _BOARD, before_batch=batch_id) if batch_id else None
         append_batch(_updated(changes, before, positions, stored, reserve), leaders_path, batch_id)
 
-    changes = line_changes(stream, ["season", *_SHOWN])
+    changes = newest_lines(stream, ["season", *_SHOWN])
     writer = changes.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     with rocksdb_state(stream.sparkSession):

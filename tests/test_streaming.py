@@ -239,3 +239,17 @@ def test_latency_stream_equals_batch_hours(spark, out):
     want = evaluation.hourly_latency(responses)
     assert_same_rows(got.select(*want.columns).collect(), [tuple(r) for r in want.collect()], want.columns)
     assert got.filter(F.col("responses") <= 0).count() == 0
+
+
+def test_leaders_stream_keeps_its_lines_without_python(spark, out):
+    """Ten thousand lines come as one bulk load; the state holds each of them once."""
+    inbox = tempfile.mkdtemp(prefix="bulk-in-")
+    bios = spark.createDataFrame([("Player", "G")], "name string, position string")
+    _write_lines(inbox, "first", [_FIRST | {"row_id": i * 10**9, "player": "Player", "pts": float(i)} for i in range(10_000)])
+    stream = read_stream(spark, inbox, "season_lines")
+    query = leaders.start_leaders(stream, bios, f"{out}/changes", f"{out}/leaders", f"{out}/chk")
+    query.awaitTermination()
+    states = [state for p in query.recentProgress for state in p["stateOperators"]]
+    assert {state["operatorName"] for state in states} == {"stateStoreSave"}
+    assert max(state["numRowsTotal"] for state in states) == 10_000
+    assert [r.pts for r in leaders.read_leaders(spark, f"{out}/leaders").orderBy("rank").collect()] == [9999.0 - i for i in range(10)]
