@@ -45,7 +45,8 @@ def career_features(current: DataFrame, *more: Column) -> DataFrame:
     """
     return current.groupBy("player").agg(
         *[F.avg(c).alias(c) for c in CAREER_FEATURES],
-        F.countDistinct("season").alias("seasons"),
+        # A distinct count would shuffle nearly every line once more than a set does.
+        F.size(F.collect_set("season")).cast("long").alias("seasons"),
         *more,
     )
 

@@ -4,10 +4,12 @@ no row-at-a-time Python, and scans read only the columns a query needs."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from boxscore.operators import careers
 from boxscore.operators.conversations import chat_turns_dedupe
 from boxscore.plans import queries as q
-from boxscore.sources.tables import read_table
+from boxscore.sources.tables import current_lines, read_table
 from tests.conftest import data_dir
 
 
@@ -55,3 +57,10 @@ def test_name_search_pushes_the_fragment_to_the_scan(spark):
     df = q.season_log_search_mc(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "StringContains(name,Mc)" in plan
+
+
+def test_career_means_shuffle_lines_only_by_row_id_and_player(spark):
+    """A distinct count of the seasons would shuffle nearly every line a third time."""
+    for query in (q.career_features_all, lambda s, f: careers.career_features(current_lines(read_table(s, f, "season_lines")), F.min("season"))):
+        plan = query(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning(") == 2
