@@ -89,7 +89,7 @@ def _pct(player: Column, base: Column) -> Column:
     return F.when(base != 0, (player / base - F.lit(1.0)) * F.lit(100.0))
 
 
-def player_strengths(current: DataFrame, bios: DataFrame, names: DataFrame) -> DataFrame:
+def player_strengths(current: DataFrame, bios: DataFrame, names: DataFrame, features: DataFrame | None = None) -> DataFrame:
     """Strengths and weaknesses of every requested name against its position cohort.
 
     Columns: player, position, strengths, weaknesses, then ``_player``,
@@ -99,11 +99,12 @@ def player_strengths(current: DataFrame, bios: DataFrame, names: DataFrame) -> D
     below -15 % a weakness; defense is the mean of the steal and block
     percentages.  A name without a biography or with a NULL position gets
     ``No position data found for {name}.``; else one without lines gets
-    ``No stats found for {name}.``.
+    ``No stats found for {name}.``.  ``features`` are the players'
+    :func:`career_features`, where the caller has them already.
     """
     wanted = names.select(F.col("name").alias("player")).distinct()
     first = first_bios(bios).select(F.col("name").alias("player"), "position", F.lit(True).alias("_bio"))
-    feats = career_features(current).withColumn("_stats", F.lit(True))
+    feats = (career_features(current) if features is None else features).withColumn("_stats", F.lit(True))
     base = position_baselines(current, bios)
     df = (
         wanted.join(first, "player", "left")
@@ -325,10 +326,12 @@ def _best_in_cell(targets: pd.DataFrame, cands: pd.DataFrame, k: int) -> pd.Data
     return pd.concat(found, ignore_index=True)
 
 
-def _careers(current: DataFrame, bios: DataFrame, same_time: bool) -> DataFrame:
+def _careers(current: DataFrame, bios: DataFrame, same_time: bool, features: DataFrame | None = None) -> DataFrame:
     """Career means of every player, the first biography's position and the positions of all biographies."""
     span = [F.min("season").alias("first"), F.max("season").alias("last")] if same_time else []
-    features = career_features(current, *span).select("player", *SIMILARITY_WEIGHTS, "seasons", *[c for c in ("first", "last") if same_time])
+    if features is None or same_time:
+        features = career_features(current, *span)
+    features = features.select("player", *SIMILARITY_WEIGHTS, "seasons", *[c for c in ("first", "last") if same_time])
     first = first_bios(bios).select(F.col("name").alias("player"), "position")
     listed = bios.groupBy(F.col("name").alias("player")).agg(F.sort_array(F.collect_set("position")).alias("positions"))
     return features.join(first.join(listed, "player"), "player", "left").checkpoint()
@@ -399,19 +402,25 @@ def _search(players: DataFrame, k: int, same_time: bool = False, probes: int | N
     return ranked.select("target", "rank", "player", "similarity_score", "ppg", "rpg", "apg")
 
 
-def similar_players_exact(current: DataFrame, bios: DataFrame, k: int = 5, same_time: bool = False) -> DataFrame:
+def similar_players_exact(
+    current: DataFrame, bios: DataFrame, k: int = 5, same_time: bool = False, features: DataFrame | None = None
+) -> DataFrame:
     """The ``k`` nearest candidates of every player, with unrounded scores.
 
     Columns: target, rank, player, similarity_score, ppg, rpg, apg.  With
     ``same_time=True`` only candidates count whose career, from first to last
     season, shares a year with the target's.  The career means are
     checkpointed when the function is called, since several steps read them.
+    ``features`` are the players' :func:`career_features`, where the caller has
+    them already; ``same_time=True`` needs more and computes its own.
     """
     work_dir(current.sparkSession)  # registers a checkpoint folder where none is set
-    return _search(_careers(current, bios, same_time), k, same_time)
+    return _search(_careers(current, bios, same_time, features), k, same_time)
 
 
-def similar_players(current: DataFrame, bios: DataFrame, k: int = 5, same_time: bool = False) -> DataFrame:
+def similar_players(
+    current: DataFrame, bios: DataFrame, k: int = 5, same_time: bool = False, features: DataFrame | None = None
+) -> DataFrame:
     """The ``k`` most similar players of every player with stats.
 
     Columns: target, rank, player, similarity_score, ppg, rpg, apg, error.
@@ -424,19 +433,21 @@ def similar_players(current: DataFrame, bios: DataFrame, k: int = 5, same_time:
     one.  A target with a NULL career mean gets one row with
     ``Incomplete stats for {name}.``.  With ``same_time=True`` careers must
     overlap in time; a target without any season then has no similar players.
+    ``features`` is as in :func:`similar_players_exact`.
     """
     work_dir(current.sparkSession)  # registers a checkpoint folder where none is set
-    players = _careers(current, bios, same_time)
+    players = _careers(current, bios, same_time, features)
     return _rounded(_search(players, k, same_time)).unionByName(_incomplete(players))
 
 
-def similar_to(current: DataFrame, bios: DataFrame, names: DataFrame, k: int = 5) -> DataFrame:
+def similar_to(current: DataFrame, bios: DataFrame, names: DataFrame, k: int = 5, features: DataFrame | None = None) -> DataFrame:
     """The rows of :func:`similar_players` for the few players in ``names``.
 
     Each name is scored against its whole cohort in one pass, without a
-    search grid.  Names without lines have no rows.
+    search grid.  Names without lines have no rows.  ``features`` is as in
+    :func:`similar_players_exact`.
     """
-    feats = career_features(current)
+    feats = career_features(current) if features is None else features
     targets, cands = _similarity_inputs(feats.select("player", *SIMILARITY_WEIGHTS, "seasons"), bios)
     asked = targets.join(names.select(F.col("name").alias("player")).distinct(), "player", "left_semi")
     side = lambda p: [F.col(f).alias(f"{p}{f}") for f in SIMILARITY_WEIGHTS]

@@ -118,10 +118,12 @@ def similar_to_top_scorer(spark: SparkSession, folder: str) -> DataFrame:
 def compare_with_most_similar(spark: SparkSession, folder: str) -> DataFrame:
     """Every player compared with its single most similar player."""
     cur, bios = _current(spark, folder), _bios(spark, folder)
-    nearest = cohorts.similar_players_exact(cur, bios, k=1).select(
+    work_dir(spark)  # registers a checkpoint folder where none is set
+    features = careers.career_features(cur).checkpoint()
+    nearest = cohorts.similar_players_exact(cur, bios, k=1, features=features).select(
         F.col("target").alias("player1"), F.col("player").alias("player2")
     )
-    return careers.compare_players(careers.career_features(cur), bios, nearest)
+    return careers.compare_players(features, bios, nearest)
 
 
 def strength_label_counts_all(spark: SparkSession, folder: str) -> DataFrame:
