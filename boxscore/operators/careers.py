@@ -157,7 +157,7 @@ def player_profile(bios: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def season_progression(current: DataFrame, names: DataFrame) -> DataFrame:
+def season_progression(current: DataFrame, names: DataFrame, restrict: bool = True) -> DataFrame:
     """Every line of every requested player, numbered in year order.
 
     Columns: player, seq, season, team, games, ppg, rpg, apg, spg, bpg,
@@ -168,8 +168,9 @@ def season_progression(current: DataFrame, names: DataFrame) -> DataFrame:
 
     Numbered lines never pass through a join that keeps a player's lines
     together, so one with very many of them is spread over many tasks.
+    ``restrict=False`` numbers the lines of all players, named or not.
     """
-    lines = _restrict(current, names)
+    lines = _restrict(current, names, restrict)
     numbered = number_in_order(
         lines,
         "player",

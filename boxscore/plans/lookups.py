@@ -37,6 +37,13 @@ FUNCTIONS = [
 ]
 
 
+#: What the analyses read of the season lines.
+LINE_COLUMNS = [
+    "row_id", "player", "season", "team", "games", "pts", "trb", "ast", "stl", "blk",
+    "fg_pct", "fg3_pct", "ft_pct", "ts_pct", "per", "ws",
+]
+
+
 def _names(calls: DataFrame, fn: str) -> DataFrame:
     return calls.filter(F.col("function") == fn).select(F.col("player1").alias("name")).distinct()
 
@@ -58,9 +65,9 @@ def _error_or(obj, error_col: str = "error"):
     )
 
 
-def _similar_in_bulk(current: DataFrame, bios: DataFrame, names: DataFrame, k: int) -> DataFrame:
+def _similar_in_bulk(current: DataFrame, bios: DataFrame, names: DataFrame, k: int, features: DataFrame) -> DataFrame:
     """Search for all players at once, which pays when the batch names many of them."""
-    return similar_players(current, bios, k).join(names.select(F.col("name").alias("target")), "target", "left_semi")
+    return similar_players(current, bios, k, features=features).join(names.select(F.col("name").alias("target")), "target", "left_semi")
 
 
 def _without_name() -> Column:
@@ -80,7 +87,8 @@ def _without_name() -> Column:
 
 
 def answer_calls(
-    current: DataFrame, bios: DataFrame, calls: DataFrame, k: int = 5, functions: list[str] = FUNCTIONS, similar=_similar_in_bulk
+    current: DataFrame, bios: DataFrame, calls: DataFrame, k: int = 5, functions: list[str] = FUNCTIONS, similar=_similar_in_bulk,
+    features: DataFrame | None = None, restrict: bool = True,
 ) -> DataFrame:
     """Answer a batch of tool calls.
 
@@ -89,8 +97,12 @@ def answer_calls(
     answer (a JSON document).  Calls to an unknown function get an error.
     Only the analyses in ``functions`` are planned; ``similar`` searches for
     similar players (:func:`boxscore.operators.cohorts.similar_to` suits a
-    batch with few names).
+    batch with few names).  A batch about (nearly) all players can give their
+    checkpointed ``features`` (:func:`boxscore.operators.careers.career_features`),
+    which four of the analyses read, and spare the search for the named
+    players' lines with ``restrict=False``.
     """
+    features = career_features(current) if features is None else features
     answers = []
 
     if "get_player_profile" in functions:
@@ -104,7 +116,7 @@ def answer_calls(
 
     if "get_player_career_stats" in functions:
         names = _names(calls, "get_player_career_stats")
-        cs = career_stats(current, names)
+        cs = career_stats(current, names, restrict)
         stats_cols = ["player", "seasons", "ppg", "rpg", "apg", "fg_pct", "fg3_pct", "ft_pct", "win_shares"]
         answers.append(
             cs.select(
@@ -116,7 +128,7 @@ def answer_calls(
 
     if "get_player_season_progression" in functions:
         names = _names(calls, "get_player_season_progression")
-        prog = season_progression(current, names)
+        prog = season_progression(current, names, restrict)
         season_cols = ["season", "team", "games", "ppg", "rpg", "apg", "spg", "bpg",
                        "fg_pct", "fg3_pct", "ft_pct", "per", "win_shares"]
         prog_grouped = prog.groupBy("player").agg(
@@ -137,7 +149,7 @@ def answer_calls(
 
     if "find_similar_players" in functions:
         names = _names(calls, "find_similar_players")
-        sim = similar(current, bios, names, k)
+        sim = similar(current, bios, names, k, features)
         sim_grouped = sim.groupBy("target").agg(
             F.first("error", ignorenulls=True).alias("error"),
             F.array_sort(
@@ -146,7 +158,7 @@ def answer_calls(
                 )
             ).alias("_rows"),
         )
-        feats = career_features(current).select(F.col("player").alias("target"), F.lit(True).alias("_has"))
+        feats = features.select(F.col("player").alias("target"), F.lit(True).alias("_has"))
         sim_all = names.select(F.col("name").alias("target")).join(sim_grouped, "target", "left").join(
             feats, "target", "left"
         )
@@ -168,7 +180,7 @@ def answer_calls(
 
     if "analyze_player_strengths" in functions:
         names = _names(calls, "analyze_player_strengths")
-        st = player_strengths(current, bios, names)
+        st = player_strengths(current, bios, names, features)
         vs = F.struct(
             *[
                 F.struct(
@@ -193,7 +205,7 @@ def answer_calls(
 
     if "compare_players" in functions:
         pairs = calls.filter(F.col("function") == "compare_players").select("player1", "player2").distinct()
-        cmp = compare_players(career_features(current), bios, pairs)
+        cmp = compare_players(features, bios, pairs)
         cmp_grouped = cmp.groupBy("player1", "player2", "position1", "position2").agg(
             F.map_from_entries(
                 F.collect_list(

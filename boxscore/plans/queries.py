@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from boxscore.operators import archetypes, careers, cohorts, conversations, evaluation, league, mentions, preview, quality, reports
 from boxscore.plans import jobs, lookups, templates
 from boxscore.sources import ingest
-from boxscore.sources.storage import new_folder, work_dir
+from boxscore.sources.storage import new_folder, publish, read_published, work_dir
 from boxscore.sources.tables import (
     current_lines,
     read_table,
@@ -196,8 +196,13 @@ def template_position_leaders(spark: SparkSession, folder: str) -> DataFrame:
 
 def tool_call_answers(spark: SparkSession, folder: str) -> DataFrame:
     """Answers to a batch of tool calls: every name gets the five single-player
-    tools, and consecutive names are compared."""
-    cur, bios = _current(spark, folder), _bios(spark, folder)
+    tools, and consecutive names are compared.
+
+    All analyses read the same current lines, so these are found once and written."""
+    root, bios = new_folder(spark, "answers"), _bios(spark, folder)
+    publish(_current(spark, folder).select(*lookups.LINE_COLUMNS), root, "lines")
+    cur = read_published(spark, root, "lines")
+    features = careers.career_features(cur).checkpoint()
     names = requested_names(bios, cur)
     singles = names.select(
         F.explode(F.array(*[F.lit(f) for f in lookups.FUNCTIONS if f != "compare_players"])).alias("function"),
@@ -207,7 +212,7 @@ def tool_call_answers(spark: SparkSession, folder: str) -> DataFrame:
     pairs = careers.consecutive_pairs(names, "name").select(
         F.lit("compare_players").alias("function"), "player1", "player2"
     )
-    return lookups.answer_calls(cur, bios, singles.unionByName(pairs))
+    return lookups.answer_calls(cur, bios, singles.unionByName(pairs), features=features, restrict=False)
 
 
 # --- league ----------------------------------------------------------------

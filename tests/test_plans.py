@@ -66,7 +66,7 @@ def test_career_means_shuffle_lines_only_by_row_id_and_player(spark):
         assert plan.count("Exchange hashpartitioning(") == 2
 
 
-@pytest.mark.parametrize("query", [q.compare_with_most_similar], ids=lambda f: f.__name__)
+@pytest.mark.parametrize("query", [q.compare_with_most_similar, q.tool_call_answers], ids=lambda f: f.__name__)
 def test_source_lines_are_read_before_the_analyses_that_share_them(spark, query):
     plan = query(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "season_lines.parquet" not in plan
