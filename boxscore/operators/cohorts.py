@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from boxscore.functions.rounding import r1, r2
 from boxscore.functions.text import substrings
 from boxscore.operators.careers import career_features
-from boxscore.sources.storage import work_dir
+from boxscore.sources.storage import delete_folder, new_folder, work_dir, write_step
 from boxscore.sources.tables import first_bios
 
 BASELINE_STATS = ["pts", "trb", "ast", "stl", "blk", "ts_pct", "per"]
@@ -327,14 +327,29 @@ def _best_in_cell(targets: pd.DataFrame, cands: pd.DataFrame, k: int) -> pd.Data
 
 
 def _careers(current: DataFrame, bios: DataFrame, same_time: bool, features: DataFrame | None = None) -> DataFrame:
-    """Career means of every player, the first biography's position and the positions of all biographies."""
-    span = [F.min("season").alias("first"), F.max("season").alias("last")] if same_time else []
-    if features is None or same_time:
-        features = career_features(current, *span)
-    features = features.select("player", *SIMILARITY_WEIGHTS, "seasons", *[c for c in ("first", "last") if same_time])
-    first = first_bios(bios).select(F.col("name").alias("player"), "position")
+    """Career means of every player, the first biography's position and the positions of all biographies, as a written table.
+
+    Finding the current lines and averaging them each shuffle all season lines.
+    The lines are written in between, so that the disk holds one of the two shuffles at a time.
+    """
+    spark = current.sparkSession
+    # Only the columns that settle the position of the first biography.
+    first = first_bios(bios.select("name", "year_start", "year_end", "position")).select(F.col("name").alias("player"), "position")
     listed = bios.groupBy(F.col("name").alias("player")).agg(F.sort_array(F.collect_set("position")).alias("positions"))
-    return features.join(first.join(listed, "player"), "player", "left").checkpoint()
+    span = [F.min("season").alias("first"), F.max("season").alias("last")] if same_time else []
+
+    def written(features: DataFrame) -> DataFrame:
+        features = features.select("player", *SIMILARITY_WEIGHTS, "seasons", *[c for c in ("first", "last") if same_time])
+        return write_step(features.join(first.join(listed, "player"), "player", "left"), new_folder(spark, "careers"))
+
+    if features is not None and not same_time:
+        return written(features)
+    folder = new_folder(spark, "lines")
+    try:
+        lines = write_step(current.select("player", "season", *SIMILARITY_WEIGHTS), folder)
+        return written(career_features(lines.withColumn("ws", F.lit(None).cast("double")), *span))  # win shares do not count here
+    finally:
+        delete_folder(spark, folder)
 
 
 def _search(players: DataFrame, k: int, same_time: bool = False, probes: int | None = None, sample: int = 20_000) -> DataFrame:
@@ -409,8 +424,8 @@ def similar_players_exact(
 
     Columns: target, rank, player, similarity_score, ppg, rpg, apg.  With
     ``same_time=True`` only candidates count whose career, from first to last
-    season, shares a year with the target's.  The career means are
-    checkpointed when the function is called, since several steps read them.
+    season, shares a year with the target's.  The career means are written to
+    the work folder when the function is called, since several steps read them.
     ``features`` are the players' :func:`career_features`, where the caller has
     them already; ``same_time=True`` needs more and computes its own.
     """

@@ -17,12 +17,14 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 _POINTER = "_LATEST"  # prefix of the pointer files naming a published version
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -56,6 +58,28 @@ def delete_folder(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
+@contextmanager
+def _shuffles_removed(spark: SparkSession):
+    """Tables written in this block leave no shuffle files behind."""
+    before = spark.conf.get(_CLEANUP, None)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_CLEANUP) if before is None else spark.conf.set(_CLEANUP, before)
+
+
+def write_step(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as Parquet into the unused ``folder`` and read it back.
+
+    The shuffle files behind ``df`` are removed as soon as it is written, so
+    the disk holds those of one step at a time.
+    """
+    with _shuffles_removed(df.sparkSession):
+        df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of table ``root/name`` and point readers at it.
 

@@ -107,7 +107,7 @@ def first_bios(bios: DataFrame) -> DataFrame:
     values gives the NULLs-last order in one partial aggregation per name.
     """
     payload = [c for c in bios.columns if c != "name"]
-    order = BIO_ORDER + [c for c in payload if c not in BIO_ORDER]
+    order = [c for c in BIO_ORDER if c in payload] + [c for c in payload if c not in BIO_ORDER]
     packed = F.struct(*_nulls_last_key(order), F.struct(*payload).alias("_bio"))
     return (
         bios.groupBy("name")

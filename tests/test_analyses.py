@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import math
 import random
+import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from boxscore.operators import careers, cohorts, league, preview
 from boxscore.plans import queries as q
 from boxscore.plans.lookups import FUNCTIONS, PlayerLookup, answer_calls
 from boxscore.plans.templates import run_template
-from boxscore.sources.tables import current_lines, read_table, resolved_lines
+from boxscore.sources.tables import BIO_ORDER, current_lines, latest_per_row_id, read_table, resolved_lines
 from tests.conftest import data_dir
 
 
@@ -103,6 +105,28 @@ def test_similarity_search_makes_no_rows_of_pairs(spark, odd):
         assert "Join" not in search(*odd)._jdf.queryExecution().executedPlan().toString()
 
 
+def test_career_means_of_the_search_leave_no_shuffle_files(spark):
+    """Shuffles of all season lines would otherwise fill the disks until the search ends."""
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    work = Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))
+    shuffles = lambda: {f.name for folder in disk.localDirsString() for f in Path(folder).rglob("shuffle_*.data")}
+    player = F.concat(F.lit("p"), F.col("id") % 50)
+    lines = spark.range(1000).select(
+        F.col("id").alias("row_id"), F.lit(0).alias("ingested_at"), player.alias("player"), (2000 + F.col("id") % 7).cast("int").alias("season"),
+        *[F.col("id").cast("double").alias(c) for c in careers.CAREER_FEATURES],
+    )
+    bios = spark.range(50).select(player.alias("name"), *[F.lit("G").alias(c) for c in BIO_ORDER])
+    before, tables = shuffles(), set(work.glob("lines-*"))
+    careers_table = cohorts._careers(latest_per_row_id(lines), bios, same_time=True)
+    for _ in range(50):  # the files go in the background
+        if not shuffles() - before:
+            break
+        time.sleep(0.2)
+    assert not shuffles() - before
+    assert set(work.glob("lines-*")) == tables
+    assert careers_table.filter("positions = array('G') and last - first = 6").count() == 50
+
+
 def test_similarity_top_k_is_prefix_of_top_k_plus_one(spark, odd):
     cur, bios = odd
     k3 = cohorts.similar_players_exact(cur, bios, 3).select("target", "rank", "player")
